@@ -1,0 +1,219 @@
+"""Reference SQL (DuckDB dialect) stating what several queries return.
+
+Each constant computes, over views named like the input tables, the same
+rows as the query of the same name in :mod:`wayfarer.plans.queries`.  The
+tests run both and compare; the SQL is a statement of the semantics, not a
+second engine.  DuckDB's regular expressions lack look-around and Unicode
+properties such as White_Space, so tokens are taken as word-character runs
+that must consist of a-z only, and white space is spelled out.
+"""
+
+WS = r"[\t\n\x0B\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+UPPER = r"[\p{Lu}\x{2160}-\x{216F}\x{24B6}-\x{24CF}\x{1F130}-\x{1F149}\x{1F150}-\x{1F169}\x{1F170}-\x{1F189}]"
+
+
+def _clean(col: str) -> str:
+    return f"lower(regexp_replace({col}, '^{WS}+|{WS}+$', '', 'g'))"
+
+
+def _grade(col: str) -> str:
+    return f"(CASE {col} WHEN 'A' THEN 4 WHEN 'B' THEN 3 WHEN 'C' THEN 2 WHEN 'D' THEN 1 ELSE 2 END)"
+
+
+def _decimal(col: str) -> str:
+    s = f"regexp_replace({col}, '^{WS}+|{WS}+$', '', 'g')"
+    return f"(CASE WHEN regexp_full_match({s}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST({s} AS DOUBLE) END)"
+
+
+# Every review row with a row identity, its tokens and its eight text features.
+REVIEW_FEATURES_CTE = f"""
+base AS (
+  SELECT row_number() OVER () AS rid, r.*,
+         list_filter(regexp_extract_all(lower(coalesce(review, '')), '[\\p{{L}}\\p{{N}}_]+'),
+                     lambda t: regexp_full_match(t, '[a-z]+')) AS tokens
+  FROM reviews r
+),
+lex AS (
+  SELECT word,
+         max(CASE polarity WHEN 'negation' THEN 3 WHEN 'positive' THEN 2 WHEN 'negative' THEN 1 ELSE 0 END) AS pol,
+         bool_or(polarity = 'intensifier') AS inten
+  FROM lexicon GROUP BY word
+),
+toks AS (
+  SELECT rid, unnest(tokens) AS tok, unnest(range(1, len(tokens) + 1)) AS pos FROM base
+),
+coded AS (
+  SELECT t.rid, t.pos, t.tok, coalesce(l.pol, 0) AS pol, coalesce(l.inten, false) AS inten
+  FROM toks t LEFT JOIN lex l ON l.word = t.tok
+),
+walked AS (
+  SELECT rid, pol,
+         lag(pol) OVER (PARTITION BY rid ORDER BY pos) AS prev_pol,
+         lag(inten) OVER (PARTITION BY rid ORDER BY pos) AS prev_inten
+  FROM coded
+),
+signed AS (
+  SELECT rid,
+         (CASE pol WHEN 2 THEN 1.0 WHEN 1 THEN -1.0 ELSE 0.0 END)
+         * (CASE WHEN coalesce(prev_inten, false) THEN 1.5 ELSE 1.0 END)
+         * (CASE WHEN prev_pol = 3 THEN -1.0 ELSE 1.0 END) AS s
+  FROM walked
+),
+senti AS (
+  SELECT rid, sum(s) AS net, sum(abs(s)) AS tot FROM signed GROUP BY rid
+),
+hits AS (
+  SELECT rid,
+         count(DISTINCT CASE WHEN tok IN (SELECT word FROM lexicon WHERE polarity = 'positive') THEN tok END) AS pw,
+         count(DISTINCT CASE WHEN tok IN (SELECT word FROM lexicon WHERE polarity = 'negative') THEN tok END) AS nw
+  FROM toks GROUP BY rid
+),
+features AS (
+  SELECT b.rid, b.review_id, b.destination, b.district, b.review, b.posted_at, b.ingested_at,
+         CASE WHEN coalesce(s.tot, 0) > 0 THEN s.net / s.tot ELSE 0.0 END AS sentiment_score,
+         CAST(coalesce(h.pw, 0) AS INTEGER) AS positive_word_count,
+         CAST(coalesce(h.nw, 0) AS INTEGER) AS negative_word_count,
+         CAST(coalesce(length(b.review), 0) AS INTEGER) AS review_length,
+         CAST(coalesce(len(list_filter(regexp_split_to_array(b.review, '{WS}+'), lambda x: x <> '')), 0) AS INTEGER) AS word_count,
+         CAST(coalesce(length(b.review) - length(replace(b.review, '!', '')), 0) AS INTEGER) AS exclamation_count,
+         CAST(coalesce(length(b.review) - length(replace(b.review, '?', '')), 0) AS INTEGER) AS question_count,
+         coalesce(CAST(len(regexp_extract_all(b.review, '{UPPER}')) AS DOUBLE) / greatest(length(b.review), 1), 0.0) AS caps_ratio,
+         {_clean('b.district')} AS district_clean
+  FROM base b LEFT JOIN senti s ON s.rid = b.rid LEFT JOIN hits h ON h.rid = b.rid
+)"""
+
+REVIEW_SENTIMENT_SQL = f"WITH {REVIEW_FEATURES_CTE} SELECT review_id, sentiment_score FROM features"
+LEXICON_HITS_SQL = f"WITH {REVIEW_FEATURES_CTE} SELECT review_id, positive_word_count, negative_word_count FROM features"
+TEXT_LENGTHS_SQL = f"WITH {REVIEW_FEATURES_CTE} SELECT review_id, review_length, word_count FROM features"
+REVIEW_STYLE_SQL = f"WITH {REVIEW_FEATURES_CTE} SELECT review_id, exclamation_count, question_count, caps_ratio FROM features"
+SENTIMENT_SUMMARY_SQL = f"""WITH {REVIEW_FEATURES_CTE}
+SELECT min(sentiment_score) AS min_sentiment, max(sentiment_score) AS max_sentiment,
+       avg(sentiment_score) AS mean_sentiment, count(*) AS reviews FROM features"""
+REVIEW_TOKENS_SQL = f"""WITH {REVIEW_FEATURES_CTE}
+SELECT b.review_id, CAST(t.pos AS INTEGER) AS pos, t.tok AS token FROM toks t JOIN base b ON b.rid = t.rid"""
+
+ENRICHED_CTE = f"""{REVIEW_FEATURES_CTE},
+enriched AS (SELECT * FROM features WHERE district_clean IS NULL OR strpos(district_clean, '"') = 0)"""
+
+ENRICHED_REVIEWS_SQL = f"""WITH {ENRICHED_CTE}
+SELECT review_id, destination, district, review, posted_at, ingested_at, district_clean, sentiment_score,
+       positive_word_count, negative_word_count, review_length, word_count, exclamation_count, question_count, caps_ratio
+FROM enriched"""
+
+REVIEW_STATS_CTE = f"""{ENRICHED_CTE},
+stats AS (
+  SELECT destination, district_clean AS district,
+         avg(sentiment_score) AS avg_sentiment, coalesce(stddev_samp(sentiment_score), 0) AS sentiment_std,
+         min(sentiment_score) AS min_sentiment, max(sentiment_score) AS max_sentiment, count(*) AS review_count,
+         avg(positive_word_count) AS avg_positive_words, CAST(sum(positive_word_count) AS BIGINT) AS total_positive_words,
+         avg(negative_word_count) AS avg_negative_words, CAST(sum(negative_word_count) AS BIGINT) AS total_negative_words,
+         avg(review_length) AS avg_review_length, coalesce(stddev_samp(review_length), 0) AS review_length_std,
+         avg(word_count) AS avg_word_count, avg(exclamation_count) AS avg_exclamation,
+         avg(question_count) AS avg_question, avg(caps_ratio) AS avg_caps_ratio
+  FROM enriched WHERE destination IS NOT NULL AND district_clean IS NOT NULL
+  GROUP BY destination, district_clean
+)"""
+
+DESTINATION_REVIEW_STATS_SQL = f"WITH {REVIEW_STATS_CTE} SELECT * FROM stats"
+
+SENTIMENT_INDICATORS_SQL = f"""WITH {REVIEW_STATS_CTE}
+SELECT destination, district, 1 - least(greatest(sentiment_std, 0), 1) AS sentiment_consistency,
+       (total_positive_words + 1.0) / (total_negative_words + 1.0) AS sentiment_ratio FROM stats"""
+
+ACCOMMODATION_STATS_SQL = f"""
+SELECT district, count(Name) AS num_accommodations, coalesce(sum(Rooms), 0) AS total_rooms,
+       coalesce(avg(Rooms), 0) AS avg_rooms_per_hotel, coalesce(stddev_samp(Rooms), 0) AS rooms_std,
+       coalesce(avg(g), 0) AS avg_accommodation_grade, coalesce(stddev_samp(g), 0) AS grade_std,
+       count(DISTINCT Type) AS accommodation_diversity
+FROM (SELECT {_clean('District')} AS district, Name, Type, Rooms, {_grade('Grade')} AS g FROM accommodations)
+WHERE district IS NOT NULL GROUP BY district"""
+
+PLACE_PROFILE_SQL = f"""
+SELECT district, count(Name) AS total_places, avg(g) AS avg_place_grade, coalesce(stddev_samp(g), 0) AS place_grade_std,
+       count(*) FILTER (WHERE Type = 'Cafes') AS places_cafes,
+       count(*) FILTER (WHERE Type = 'Craft Shops') AS places_craft_shops,
+       count(*) FILTER (WHERE Type = 'Dive Centres') AS places_dive_centres,
+       count(*) FILTER (WHERE Type = 'Night Markets') AS places_night_markets,
+       count(*) FILTER (WHERE Type = 'Restaurants') AS places_restaurants,
+       count(*) FILTER (WHERE Type = 'Spa & Wellness') AS places_spa_and_wellness,
+       count(*) FILTER (WHERE Type = 'Tour Operators') AS places_tour_operators
+FROM (SELECT {_clean('District')} AS district, Name, Type, {_grade('Grade')} AS g FROM places)
+WHERE district IS NOT NULL GROUP BY district"""
+
+LISTING_NUMBERS_SQL = f"""
+SELECT listing_id, roomType, {_decimal('stars')} AS stars_value, {_decimal('numberOfGuests')} AS guests_value FROM listings"""
+
+ARRIVAL_MONTHS_CTE = """
+months AS (
+  SELECT *, CASE lower(month) WHEN 'january' THEN 1 WHEN 'february' THEN 2 WHEN 'march' THEN 3 WHEN 'april' THEN 4
+    WHEN 'may' THEN 5 WHEN 'june' THEN 6 WHEN 'july' THEN 7 WHEN 'august' THEN 8 WHEN 'september' THEN 9
+    WHEN 'october' THEN 10 WHEN 'november' THEN 11 WHEN 'december' THEN 12 END AS month_num
+  FROM arrivals
+)"""
+
+NATIONAL_CONTEXT_SQL = f"""WITH {ARRIVAL_MONTHS_CTE},
+lst AS ({LISTING_NUMBERS_SQL}),
+rent AS (SELECT avg(stars_value) AS rental_avg_rating, count(*) AS rental_total_listings, avg(guests_value) AS rental_avg_guests,
+                stddev_samp(stars_value) AS rental_rating_std, coalesce(sum(guests_value), 0) AS rental_total_capacity FROM lst),
+ym AS (SELECT year, month, coalesce(sum(totalCount), 0) AS t FROM arrivals GROUP BY year, month),
+mm AS (SELECT month_num, coalesce(sum(totalCount), 0) AS t FROM months WHERE month_num IS NOT NULL GROUP BY month_num),
+idx AS (SELECT avg(t) / 100000.0 AS national_tourism_index FROM ym),
+sea AS (SELECT stddev_samp(t) / avg(t) AS tourism_seasonality FROM mm),
+rate AS (SELECT avg(dollarRate) AS avg_exchange_rate FROM arrivals)
+SELECT rental_avg_rating, rental_total_listings, rental_avg_guests, rental_rating_std, rental_total_capacity,
+       national_tourism_index, tourism_seasonality, avg_exchange_rate
+FROM rent, idx, sea, rate"""
+
+SCORED_CTE = f"""{REVIEW_STATS_CTE},
+acc AS ({ACCOMMODATION_STATS_SQL}),
+pl AS ({PLACE_PROFILE_SQL}),
+wide AS (
+  SELECT s.*, 1 - least(greatest(s.sentiment_std, 0), 1) AS sentiment_consistency,
+         (s.total_positive_words + 1.0) / (s.total_negative_words + 1.0) AS sentiment_ratio,
+         coalesce(a.num_accommodations, 0) AS num_accommodations, coalesce(a.total_rooms, 0) AS total_rooms,
+         coalesce(a.avg_rooms_per_hotel, 0) AS avg_rooms_per_hotel, coalesce(a.rooms_std, 0) AS rooms_std,
+         coalesce(a.avg_accommodation_grade, 0) AS avg_accommodation_grade, coalesce(a.grade_std, 0) AS grade_std,
+         coalesce(a.accommodation_diversity, 0) AS accommodation_diversity,
+         coalesce(p.total_places, 0) AS total_places, coalesce(p.avg_place_grade, 0) AS avg_place_grade,
+         coalesce(p.place_grade_std, 0) AS place_grade_std,
+         coalesce(p.places_cafes, 0) AS places_cafes, coalesce(p.places_craft_shops, 0) AS places_craft_shops,
+         coalesce(p.places_dive_centres, 0) AS places_dive_centres, coalesce(p.places_night_markets, 0) AS places_night_markets,
+         coalesce(p.places_restaurants, 0) AS places_restaurants, coalesce(p.places_spa_and_wellness, 0) AS places_spa_and_wellness,
+         coalesce(p.places_tour_operators, 0) AS places_tour_operators
+  FROM stats s LEFT JOIN acc a ON a.district = s.district LEFT JOIN pl p ON p.district = s.district
+),
+f AS (
+  SELECT *, avg_sentiment AS f1, least(review_count, 500) AS f2, num_accommodations AS f3,
+         avg_accommodation_grade AS f4, total_places AS f5, sentiment_consistency AS f6 FROM wide
+),
+b AS (SELECT min(f1) l1, max(f1) h1, min(f2) l2, max(f2) h2, min(f3) l3, max(f3) h3,
+             min(f4) l4, max(f4) h4, min(f5) l5, max(f5) h5, min(f6) l6, max(f6) h6 FROM f),
+sc AS (
+  SELECT f.*,
+    0.45 * (CASE WHEN h1 = l1 THEN 0.5 ELSE (f1 - l1) / (h1 - l1) END)
+  + 0.15 * (CASE WHEN h2 = l2 THEN 0.5 ELSE (f2 - l2) / (h2 - l2) END)
+  + 0.15 * (CASE WHEN h3 = l3 THEN 0.5 ELSE (f3 - l3) / (h3 - l3) END)
+  + 0.10 * (CASE WHEN h4 = l4 THEN 0.5 ELSE (f4 - l4) / (h4 - l4) END)
+  + 0.10 * (CASE WHEN h5 = l5 THEN 0.5 ELSE (f5 - l5) / (h5 - l5) END)
+  + 0.05 * (CASE WHEN h6 = l6 THEN 0.5 ELSE (f6 - l6) / (h6 - l6) END) AS experience_score
+  FROM f, b
+),
+scored AS (
+  SELECT destination, district, experience_score,
+         CASE WHEN experience_score >= 0.65 THEN 'Excellent' WHEN experience_score >= 0.45 THEN 'Good'
+              WHEN experience_score >= 0.25 THEN 'Average' ELSE 'Poor' END AS experience_category,
+         CASE WHEN experience_score >= 0.65 THEN 3 WHEN experience_score >= 0.45 THEN 2
+              WHEN experience_score >= 0.25 THEN 1 ELSE 0 END AS experience_class,
+         avg_sentiment, review_count, num_accommodations, total_places, avg_accommodation_grade, sentiment_std
+  FROM sc
+)"""
+
+EXPERIENCE_CLASSES_SQL = f"WITH {SCORED_CTE} SELECT destination, district, experience_score, experience_category, experience_class FROM scored"
+
+DESTINATION_DISTRICT_FEATURES_SQL = f"""WITH {REVIEW_STATS_CTE},
+acc AS ({ACCOMMODATION_STATS_SQL}),
+pl AS ({PLACE_PROFILE_SQL})
+SELECT s.destination, s.district, coalesce(a.num_accommodations, 0) AS num_accommodations,
+       coalesce(a.avg_accommodation_grade, 0) AS avg_accommodation_grade, coalesce(p.total_places, 0) AS total_places,
+       a.district IS NOT NULL AS has_accommodations, p.district IS NOT NULL AS has_places
+FROM stats s LEFT JOIN acc a ON a.district = s.district LEFT JOIN pl p ON p.district = s.district"""
