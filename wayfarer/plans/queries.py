@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfarer.operators import features as feat
-from wayfarer.operators import scoring
+from wayfarer.operators import advisor, planner, reports, scoring
 from wayfarer.plans import preprocess
 from wayfarer.plans.preprocess import ScoringInputs, load_lexicon
 from wayfarer.sources.tables import RAW_INPUTS, read_csv_table, read_input, write_table
@@ -216,3 +216,240 @@ def scored_csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     path = output_dir(spark, "scored_csv")
     write_table(scored, path, fmt="csv")
     return read_csv_table(spark, path, scored.schema)
+
+
+# Reports, search and advice -------------------------------------------------
+
+def category_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return preprocess.class_distribution(scored_table(spark, root))
+
+
+def category_by_district(spark: SparkSession, root: str) -> DataFrame:
+    return reports.category_by_district(scored_table(spark, root))
+
+
+def score_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.score_summary(scored_table(spark, root))
+
+
+def score_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return reports.score_histogram(scored_table(spark, root))
+
+
+def overview_kpis(spark: SparkSession, root: str) -> DataFrame:
+    enriched = feat.enrich_reviews(_reviews(spark, root), load_lexicon(spark, root))
+    return reports.overview_kpis(scored_table(spark, root), enriched)
+
+
+def dashboard_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return reports.dashboard_kpis(scored_table(spark, root))
+
+
+def district_performance(spark: SparkSession, root: str) -> DataFrame:
+    return reports.district_performance(scored_table(spark, root))
+
+
+def district_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return reports.district_scorecard(scored_table(spark, root))
+
+
+def distinct_districts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.distinct_values(scored_table(spark, root))
+
+
+def destination_search(spark: SparkSession, root: str) -> DataFrame:
+    return reports.search_destinations(scored_table(spark, root))
+
+
+def destination_lookup(spark: SparkSession, root: str) -> DataFrame:
+    return reports.lookup_destinations(scored_table(spark, root))
+
+
+def needs_attention(spark: SparkSession, root: str) -> DataFrame:
+    return reports.needs_attention(scored_table(spark, root))
+
+
+def select_exemplars(spark: SparkSession, root: str) -> DataFrame:
+    return reports.select_exemplars(scored_table(spark, root))
+
+
+def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.feature_matrix(scored_table(spark, root))
+
+
+def cohort_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    return advisor.cohort_benchmark(scored_table(spark, root))
+
+
+def gap_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return advisor.gap_recommendations(scored_table(spark, root))
+
+
+def attention_actions(spark: SparkSession, root: str) -> DataFrame:
+    scored = scored_table(spark, root)
+    return advisor.attention_actions(reports.needs_attention(scored), advisor.gap_recommendations(scored))
+
+
+def district_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return advisor.district_gaps(scored_table(spark, root))
+
+
+# Tagging and trip planning --------------------------------------------------
+
+_PLANS: dict[tuple[str, str], object] = {}
+
+
+def _taxonomy(spark: SparkSession, root: str):
+    from wayfarer.operators.planner import Taxonomy
+
+    return Taxonomy.from_table(read_input(spark, root, "taxonomy"))
+
+
+def trip_plan(spark: SparkSession, root: str):
+    """All planning tables for the trip requests of ``root`` (built once per session)."""
+    key = _key(spark, root)
+    if key not in _PLANS:
+        _PLANS[key] = planner.plan_trips(scored_table(spark, root), read_input(spark, root, "trip_requests"), _taxonomy(spark, root))
+    return _PLANS[key]
+
+
+def destination_tags(spark: SparkSession, root: str) -> DataFrame:
+    return planner.destination_tags(scored_table(spark, root), _taxonomy(spark, root))
+
+
+def district_zones(spark: SparkSession, root: str) -> DataFrame:
+    return planner.district_zones(scored_table(spark, root), _taxonomy(spark, root))
+
+
+def trip_candidates(spark: SparkSession, root: str) -> DataFrame:
+    plan = trip_plan(spark, root)
+    return plan.requests.select("request_id", "profile_id").join(plan.candidates, "profile_id").select(
+        "request_id", "destination", "district", "by_interest"
+    )
+
+
+def hidden_gems(spark: SparkSession, root: str) -> DataFrame:
+    plan = trip_plan(spark, root)
+    return (
+        plan.requests.where(F.col("hidden_gems"))
+        .select("request_id", "profile_id")
+        .join(plan.gems, "profile_id")
+        .select("request_id", "destination", "district", "is_gem")
+    )
+
+
+def stop_budget(spark: SparkSession, root: str) -> DataFrame:
+    plan = trip_plan(spark, root)
+    return plan.requests.select("request_id", "candidates", F.col("n").alias("stops_target"))
+
+
+def diverse_stops(spark: SparkSession, root: str) -> DataFrame:
+    plan = trip_plan(spark, root)
+    return plan.per_request(plan.diverse).select("request_id", "pick_no", "destination", "district", "zone")
+
+
+def gem_backfill(spark: SparkSession, root: str) -> DataFrame:
+    plan = trip_plan(spark, root)
+    return plan.per_request(plan.stops).select("request_id", "pick_no", "destination", "district", "zone", "source")
+
+
+def ordered_stops(spark: SparkSession, root: str) -> DataFrame:
+    plan = trip_plan(spark, root)
+    return plan.per_request(plan.stops).select("request_id", "stop_no", "pick_no", "destination", "district", "zone")
+
+
+def _stop_days(plan) -> DataFrame:
+    counts = plan.stops.groupBy("plan_id").agg(F.count(F.lit(1)).cast("int").alias("m"))
+    per = plan.requests.select("request_id", "plan_id", "days").join(counts, "plan_id")
+    alloc = per.select("request_id", "plan_id", F.posexplode(planner.allocate_days(F.col("days"), F.col("m"))).alias("i", "a"))
+    return alloc.select(
+        "request_id", (F.col("i") + 1).cast("int").alias("stop_no"),
+        F.col("a.start").alias("start_day"), F.col("a.end").alias("end_day"),
+        F.col("a.nights").alias("nights"), F.col("a.overflow").alias("overflow"),
+    )
+
+
+def day_allocation(spark: SparkSession, root: str) -> DataFrame:
+    return _stop_days(trip_plan(spark, root))
+
+
+def stop_annotations(spark: SparkSession, root: str) -> DataFrame:
+    plan = trip_plan(spark, root)
+    tax = _taxonomy(spark, root)
+    return plan.per_request(plan.stops).select(
+        "request_id", "stop_no",
+        planner.sentiment_label(F.col("avg_sentiment")).alias("sentiment_label"),
+        planner.activity_list(F.col("tags"), tax).alias("activities"),
+        planner.grade_letter(F.col("avg_accommodation_grade")).alias("grade_letter"),
+    )
+
+
+def _legs(plan, tax) -> DataFrame:
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("plan_id").orderBy("stop_no")
+    legs = plan.stops.select(
+        "plan_id", "stop_no", "zone",
+        F.lead("stop_no").over(w).alias("next_stop_no"), F.lead("zone").over(w).alias("next_zone"),
+    ).where(F.col("next_stop_no").isNotNull())
+    return legs.withColumn("travel_time", planner.travel_time(F.col("zone"), F.col("next_zone"), tax.hub))
+
+
+def travel_legs(spark: SparkSession, root: str) -> DataFrame:
+    plan = trip_plan(spark, root)
+    return plan.per_request(_legs(plan, _taxonomy(spark, root))).select(
+        "request_id", "stop_no", F.col("next_stop_no").cast("int"), "travel_time"
+    )
+
+
+def route_changes(spark: SparkSession, root: str) -> DataFrame:
+    plan = trip_plan(spark, root)
+    legs = _legs(plan, _taxonomy(spark, root))
+    changes = legs.groupBy("plan_id").agg(F.count_if(F.col("zone") != F.col("next_zone")).cast("int").alias("zone_changes"))
+    planned = plan.stops.select("plan_id").distinct().join(changes, "plan_id", "left")
+    planned = planned.select("plan_id", F.coalesce("zone_changes", F.lit(0)).cast("int").alias("zone_changes"))
+    return plan.per_request(planned).select("request_id", "zone_changes")
+
+
+def trip_summary(spark: SparkSession, root: str) -> DataFrame:
+    plan = trip_plan(spark, root)
+    per = plan.stops.groupBy("plan_id").agg(
+        F.count(F.lit(1)).alias("stops"), F.avg("experience_score").alias("mean_score"), F.count_distinct("zone").alias("zones")
+    )
+    return plan.per_request(per).select("request_id", "days", "stops", "mean_score", "zones")
+
+
+def trip_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    from pyspark.sql import Window
+
+    plan = trip_plan(spark, root)
+    tags = plan.stops.select("plan_id", "stop_no", F.posexplode("tags").alias("i", "label")).select(
+        "plan_id", F.lit("tag").alias("kind"), "label", (F.col("stop_no") * 1000 + F.col("i")).alias("seen")
+    )
+    zones = plan.stops.select("plan_id", F.lit("zone").alias("kind"), F.col("zone").alias("label"), (F.col("stop_no") * 1000).alias("seen"))
+    counts = tags.unionByName(zones).groupBy("plan_id", "kind", "label").agg(F.count(F.lit(1)).alias("stops"), F.min("seen").alias("seen"))
+    w = Window.partitionBy("plan_id", "kind").orderBy(F.desc("stops"), F.asc("seen"))
+    ranked = counts.withColumn("position", F.row_number().over(w).cast("int"))
+    return plan.per_request(ranked).select("request_id", "kind", "position", "label", "stops")
+
+
+def trip_budget(spark: SparkSession, root: str) -> DataFrame:
+    return planner.trip_budget(read_input(spark, root, "trip_requests"))
+
+
+def trip_plans(spark: SparkSession, root: str) -> DataFrame:
+    """One row per planned stop with its days, annotations, next leg and the trip budget."""
+    plan = trip_plan(spark, root)
+    tax = _taxonomy(spark, root)
+    stops = plan.per_request(plan.stops).select(
+        "request_id", "stop_no", "pick_no", "destination", "district", "zone", "source", "experience_score",
+        planner.sentiment_label(F.col("avg_sentiment")).alias("sentiment_label"),
+        planner.activity_list(F.col("tags"), tax).alias("activities"),
+        planner.grade_letter(F.col("avg_accommodation_grade")).alias("grade_letter"),
+    )
+    legs = plan.per_request(_legs(plan, tax)).select("request_id", "stop_no", "travel_time")
+    return (
+        stops.join(_stop_days(plan), ["request_id", "stop_no"])
+        .join(legs, ["request_id", "stop_no"], "left")
+        .join(planner.trip_budget(read_input(spark, root, "trip_requests")), "request_id")
+    )
