@@ -453,3 +453,124 @@ def trip_plans(spark: SparkSession, root: str) -> DataFrame:
         .join(legs, ["request_id", "stop_no"], "left")
         .join(planner.trip_budget(read_input(spark, root, "trip_requests")), "request_id")
     )
+
+
+# Models ---------------------------------------------------------------------
+
+# Search size of the shared training run: MLlib boosting costs about half a
+# second per round whatever the data size, so the registered queries search
+# a few settings; the library defaults follow the full 50 x 5 search.
+SEARCH_SETTINGS = 3
+SEARCH_FOLDS = 3
+
+_TRAINED: dict[tuple[str, str], object] = {}
+
+
+def trained(spark: SparkSession, root: str):
+    """Split, search, fitted models and predictions for ``root``, trained once per session
+    and saved under the output folder."""
+    from wayfarer.plans import training
+
+    key = _key(spark, root)
+    if key not in _TRAINED:
+        _TRAINED[key] = training.train_models(
+            scored_table(spark, root), n_iter=SEARCH_SETTINGS, k=SEARCH_FOLDS, output=output_dir(spark, "training")
+        )
+    return _TRAINED[key]
+
+
+def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    from wayfarer.operators import ml
+
+    return ml.stratified_split(scored_table(spark, root))
+
+
+def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
+    from wayfarer.operators import ml
+
+    return ml.stratified_folds(ml.stratified_split(scored_table(spark, root)), k=5, seed=42, rows=("train",))
+
+
+def random_search(spark: SparkSession, root: str) -> DataFrame:
+    return trained(spark, root).search
+
+
+def tuning_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    return trained(spark, root).leaderboard
+
+
+def train_classifier(spark: SparkSession, root: str) -> DataFrame:
+    return trained(spark, root).predictions.select(
+        "destination", "district", "split", "label", "prediction", "p_poor", "p_average", "p_good", "p_excellent", "confidence"
+    )
+
+
+def train_regressor(spark: SparkSession, root: str) -> DataFrame:
+    return trained(spark, root).predictions.select("destination", "district", "split", "score", "predicted_score")
+
+
+def cross_validate(spark: SparkSession, root: str) -> DataFrame:
+    from wayfarer.plans import training
+
+    t = trained(spark, root)
+    return training.cross_validate(scored_table(spark, root), t.split, t.bundle.setting, k=5)
+
+
+def predict_destinations(spark: SparkSession, root: str) -> DataFrame:
+    """Loads the saved bundle (models and feature order) and scores the scored table."""
+    from wayfarer.operators import ml
+
+    t = trained(spark, root)
+    bundle = ml.ModelBundle.load(f"{t.path}/models")
+    return ml.predict(bundle, scored_table(spark, root)).select(
+        "destination", "district", "prediction", "prediction_label", *ml.PROB_COLS, "confidence", "predicted_score"
+    )
+
+
+def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
+    from wayfarer.operators import ml
+
+    return ml.classification_metrics(trained(spark, root).predictions)
+
+
+def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
+    from wayfarer.operators import ml
+
+    return ml.regression_metrics(trained(spark, root).predictions)
+
+
+def classification_report(spark: SparkSession, root: str) -> DataFrame:
+    from wayfarer.operators import ml
+
+    return ml.classification_report(trained(spark, root).predictions.where(F.col("split") == "test"))
+
+
+def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
+    from wayfarer.operators import ml
+
+    return ml.confusion_matrix(trained(spark, root).predictions.where(F.col("split") == "test"))
+
+
+def prediction_residuals(spark: SparkSession, root: str) -> DataFrame:
+    p = trained(spark, root).predictions.where(F.col("split") == "test")
+    resid = F.col("score") - F.col("predicted_score")
+    return p.select(
+        "destination", "district", F.col("score").alias("actual"), F.col("predicted_score").alias("predicted"),
+        resid.alias("residual"), (F.abs(resid) <= 0.1).alias("within_band"),
+    )
+
+
+def scenario_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Predictions for the valid scenarios; rejected scenarios are written with their reason."""
+    from wayfarer.operators import ml, whatif
+
+    feats, rejected = whatif.scenario_features(read_input(spark, root, "scenarios"))
+    write_table(rejected, output_dir(spark, "rejected_scenarios"))
+    bundle = trained(spark, root).bundle
+    return ml.predict(bundle, feats).select("scenario_id", "prediction", "prediction_label", *ml.PROB_COLS, "confidence", "predicted_score")
+
+
+def experience_model_training(spark: SparkSession, root: str) -> DataFrame:
+    """Runs the whole training stage (search, fits, evaluation, saved bundle and tables)
+    and returns its metrics per split."""
+    return trained(spark, root).metrics
