@@ -574,3 +574,67 @@ def experience_model_training(spark: SparkSession, root: str) -> DataFrame:
     """Runs the whole training stage (search, fits, evaluation, saved bundle and tables)
     and returns its metrics per split."""
     return trained(spark, root).metrics
+
+
+# Explanations ---------------------------------------------------------------
+
+_EXPLAINED: dict[tuple[str, str], object] = {}
+
+
+def explained(spark: SparkSession, root: str):
+    from wayfarer.plans import explanations
+
+    key = _key(spark, root)
+    if key not in _EXPLAINED:
+        t = trained(spark, root)
+        _EXPLAINED[key] = explanations.explain_models(scored_table(spark, root), t.bundle, f"{t.path}/models")
+    return _EXPLAINED[key]
+
+
+def shap_values(spark: SparkSession, root: str) -> DataFrame:
+    return explained(spark, root).attributions
+
+
+def shap_importance(spark: SparkSession, root: str) -> DataFrame:
+    return explained(spark, root).shap_importance
+
+
+def shap_dependence(spark: SparkSession, root: str) -> DataFrame:
+    return explained(spark, root).dependence
+
+
+def shap_waterfall(spark: SparkSession, root: str) -> DataFrame:
+    return explained(spark, root).waterfall
+
+
+def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
+    return explained(spark, root).permutation
+
+
+def importance_table(spark: SparkSession, root: str) -> DataFrame:
+    return explained(spark, root).importance
+
+
+def partial_dependence(spark: SparkSession, root: str) -> DataFrame:
+    return explained(spark, root).partial_dependence
+
+
+def ice_curves(spark: SparkSession, root: str) -> DataFrame:
+    return explained(spark, root).ice
+
+
+def target_correlations(spark: SparkSession, root: str) -> DataFrame:
+    return explained(spark, root).correlations
+
+
+def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return explained(spark, root).correlation_matrix
+
+
+def model_explanations(spark: SparkSession, root: str) -> DataFrame:
+    """Runs and saves every explanation table; returns the importance table."""
+    from wayfarer.plans import explanations
+
+    e = explained(spark, root)
+    explanations.save_explanations(e, output_dir(spark, "explanations"))
+    return e.importance
