@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -42,7 +43,15 @@ def odd() -> str:
     return os.path.join(data_root(), "odd")
 
 
+DUCK_TYPES = {
+    "BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean",
+    "DATE": "date", "TIMESTAMP WITH TIME ZONE": "timestamp", "VARCHAR[]": "array<string>",
+}
+
+
 def duckdb_query(root: str, sql: str):
+    """Result of ``sql`` over views named like the tables of ``root``; the frame carries the
+    Spark spelling of each column type in ``attrs['types']``."""
     import duckdb
 
     con = duckdb.connect()
@@ -50,7 +59,11 @@ def duckdb_query(root: str, sql: str):
     for f in os.listdir(root):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(root, f)}')")
-    return con.execute(sql).df()
+    rel = con.sql(sql)
+    types = [DUCK_TYPES.get(str(t), str(t)) for t in rel.types]
+    pdf = rel.df()
+    pdf.attrs["types"] = types
+    return pdf
 
 
 def _norm(v):
@@ -61,11 +74,16 @@ def _norm(v):
             return None
         return round(v, 6) + 0.0
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_norm(x) for x in v.tolist())
+        listed = v.tolist()
+        if isinstance(listed, list):
+            return tuple(_norm(x) for x in listed)
+        return _norm(listed)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        v = datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         v = v.replace(tzinfo=None)
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -88,6 +106,9 @@ def assert_same_rows(spark_df, duck_pdf, tol: float = 1e-6):
     """Order-insensitive comparison of a Spark result and a DuckDB result, doubles within ``tol``."""
     columns = spark_df.columns
     assert list(duck_pdf.columns) == columns, (list(duck_pdf.columns), columns)
+    if "types" in duck_pdf.attrs:
+        spark_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
+        assert spark_types == duck_pdf.attrs["types"], (spark_types, duck_pdf.attrs["types"])
     left = sorted(rows_of(spark_df.toPandas(), columns), key=repr)
     right = sorted(rows_of(duck_pdf, columns), key=repr)
     assert len(left) == len(right), (len(left), len(right))

@@ -50,3 +50,35 @@ def global_row_number(
         .withColumn(name, (F.col("__offset") + F.col("__rn")).cast("int"))
         .drop("__part", "__rn", "__offset")
     )
+
+
+def max_before(
+    df: DataFrame,
+    order: Sequence[Column],
+    value: str,
+    name: str,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Adds ``name`` = the largest ``value`` over all rows strictly before each row in
+    ``order`` (NULL for the first row), without a single-partition window.
+
+    Rows are range-partitioned on the order; each partition computes its own
+    running maximum, and the maximum of all earlier partitions comes from a
+    table with one row per partition.
+    """
+    from wayfarer.plans.preprocess import materialize
+
+    tagged = materialize(
+        df.repartitionByRange(_partitions(df, partitions), *order).withColumn("__part", F.spark_partition_id())
+    )
+    per_part = tagged.groupBy("__part").agg(F.max(value).alias("__pmax"))
+    earlier = per_part.select(
+        "__part", F.max("__pmax").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)).alias("__earlier")
+    )
+    inside = F.max(value).over(Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        tagged.withColumn("__inside", inside)
+        .join(F.broadcast(earlier), "__part")
+        .withColumn(name, F.greatest("__inside", "__earlier"))
+        .drop("__part", "__inside", "__earlier")
+    )

@@ -638,3 +638,48 @@ def model_explanations(spark: SparkSession, root: str) -> DataFrame:
     e = explained(spark, root)
     explanations.save_explanations(e, output_dir(spark, "explanations"))
     return e.importance
+
+
+# Monitoring -----------------------------------------------------------------
+
+def _cleaned_features(spark: SparkSession, root: str) -> DataFrame:
+    enriched = feat.enrich_reviews(_reviews(spark, root), load_lexicon(spark, root))
+    return enriched.where(F.col("district_clean").isNotNull())
+
+
+def destination_monthly_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    from wayfarer.operators import monitoring
+
+    return monitoring.destination_monthly_sentiment(_cleaned_features(spark, root))
+
+
+def duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
+    from wayfarer.operators import monitoring
+
+    return monitoring.duplicate_reviews(_reviews(spark, root))
+
+
+def approx_destinations_per_district(spark: SparkSession, root: str) -> DataFrame:
+    from wayfarer.operators import monitoring
+
+    return monitoring.approx_destinations_per_district(feat.cleaned_reviews(_reviews(spark, root)))
+
+
+def review_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from wayfarer.functions.text import char_count
+    from wayfarer.operators import monitoring
+
+    cleaned = feat.cleaned_reviews(_reviews(spark, root)).withColumn("review_length", char_count("review"))
+    return monitoring.review_length_quantiles(cleaned)
+
+
+def heavy_hitter_destinations(spark: SparkSession, root: str) -> DataFrame:
+    from wayfarer.operators import monitoring
+
+    return monitoring.heavy_hitter_destinations(feat.cleaned_reviews(_reviews(spark, root)))
+
+
+def late_review_audit(spark: SparkSession, root: str) -> DataFrame:
+    from wayfarer.operators import monitoring
+
+    return monitoring.late_review_audit(_reviews(spark, root))

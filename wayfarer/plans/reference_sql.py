@@ -217,3 +217,223 @@ SELECT s.destination, s.district, coalesce(a.num_accommodations, 0) AS num_accom
        coalesce(a.avg_accommodation_grade, 0) AS avg_accommodation_grade, coalesce(p.total_places, 0) AS total_places,
        a.district IS NOT NULL AS has_accommodations, p.district IS NOT NULL AS has_places
 FROM stats s LEFT JOIN acc a ON a.district = s.district LEFT JOIN pl p ON p.district = s.district"""
+
+CLEAN_DISTRICTS_SQL = f"""
+WITH raw AS (
+  SELECT 'reviews' AS source, district AS district_raw FROM reviews
+  UNION ALL SELECT 'accommodations', District FROM accommodations
+  UNION ALL SELECT 'places', District FROM places
+)
+SELECT source, district_raw, {_clean('district_raw')} AS district_clean,
+       strpos({_clean('district_raw')}, '"') > 0 AS malformed, count(*) AS rows
+FROM raw WHERE district_raw IS NOT NULL GROUP BY source, district_raw"""
+
+GRADE_CODES_SQL = f"""
+WITH raw AS (SELECT 'accommodations' AS source, Grade AS grade FROM accommodations
+             UNION ALL SELECT 'places', Grade FROM places)
+SELECT source, grade, CAST({_grade('grade')} AS INTEGER) AS grade_numeric, count(*) AS rows FROM raw GROUP BY source, grade"""
+
+ARRIVAL_MONTHS_SQL = f"WITH {ARRIVAL_MONTHS_CTE} SELECT originCountry, year, month, CAST(month_num AS INTEGER) AS month_num FROM months"
+
+ARRIVAL_MONTHLY_TOTALS_SQL = """
+SELECT year, month, CAST(coalesce(sum(totalCount), 0) AS BIGINT) AS total_arrivals, count(DISTINCT originCountry) AS countries
+FROM arrivals GROUP BY year, month"""
+
+ARRIVAL_TOTALS_SQL = """
+SELECT CAST(coalesce(sum(totalCount), 0) AS BIGINT) AS total_arrivals, avg(dollarRate) AS avg_dollar_rate,
+       avg(apparent_temperature_mean_celcius) AS avg_temperature FROM arrivals"""
+
+TOURIST_BY_COUNTRY_SQL = """
+SELECT originCountry AS country, CAST(coalesce(sum(totalCount), 0) AS BIGINT) AS total_tourists,
+       avg(totalCount) AS avg_monthly_tourists, avg(consumerPriceIndex) AS home_cpi
+FROM arrivals WHERE originCountry IS NOT NULL GROUP BY originCountry"""
+
+TOP_SOURCE_COUNTRIES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total_tourists DESC, country) AS INTEGER) AS rank, country, total_tourists
+FROM ({TOURIST_BY_COUNTRY_SQL}) ORDER BY total_tourists DESC, country LIMIT 5"""
+
+ARRIVAL_SEASONALITY_SQL = f"""WITH {ARRIVAL_MONTHS_CTE},
+mm AS (SELECT CAST(month_num AS INTEGER) AS month_num, CAST(coalesce(sum(totalCount), 0) AS BIGINT) AS arrivals
+       FROM months WHERE month_num IS NOT NULL GROUP BY month_num)
+SELECT month_num, arrivals, (SELECT stddev_samp(arrivals) / avg(arrivals) FROM mm) AS seasonality FROM mm"""
+
+LISTING_STATS_BY_ROOM_TYPE_SQL = f"""
+SELECT roomType, avg(stars_value) AS avg_stars, count(stars_value) AS rated_listings, avg(guests_value) AS avg_guests,
+       coalesce(sum(guests_value), 0) AS total_guests
+FROM ({LISTING_NUMBERS_SQL}) WHERE roomType IS NOT NULL GROUP BY roomType"""
+
+PLACE_TYPE_COUNTS_SQL = f"""
+SELECT district, places_cafes, places_craft_shops, places_dive_centres, places_night_markets, places_restaurants,
+       places_spa_and_wellness, places_tour_operators FROM ({PLACE_PROFILE_SQL})"""
+
+DATASET_PROFILE_SQL = """
+WITH t AS (
+  SELECT 'reviews' AS table_name, (SELECT count(*) FROM reviews) AS rows,
+         (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = 'reviews') AS columns
+  UNION ALL SELECT 'accommodations', (SELECT count(*) FROM accommodations),
+         (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = 'accommodations')
+  UNION ALL SELECT 'places', (SELECT count(*) FROM places),
+         (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = 'places')
+  UNION ALL SELECT 'listings', (SELECT count(*) FROM listings),
+         (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = 'listings')
+  UNION ALL SELECT 'arrivals', (SELECT count(*) FROM arrivals),
+         (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = 'arrivals')
+)
+SELECT table_name, rows, columns FROM t
+UNION ALL SELECT 'total', CAST(sum(rows) AS BIGINT), CAST(NULL AS INTEGER) FROM t"""
+
+DESTINATION_MONTHLY_SENTIMENT_SQL = f"""WITH {ENRICHED_CTE}
+SELECT destination, district_clean AS district, CAST(date_trunc('month', posted_at AT TIME ZONE 'UTC') AS DATE) AS month,
+       count(*) AS reviews, avg(sentiment_score) AS mean_sentiment
+FROM enriched WHERE district_clean IS NOT NULL AND destination IS NOT NULL AND posted_at IS NOT NULL
+GROUP BY destination, district_clean, month"""
+
+DUPLICATE_REVIEWS_SQL = f"""
+WITH d AS (SELECT review_id, count(*) AS deliveries FROM reviews GROUP BY review_id),
+t AS (SELECT DISTINCT review_id, review FROM reviews WHERE review IS NOT NULL AND NOT regexp_full_match(review, '{WS}*')),
+c AS (SELECT review, count(DISTINCT review_id) AS copies FROM t GROUP BY review),
+rc AS (SELECT t.review_id, max(c.copies) AS copies FROM t JOIN c USING (review) GROUP BY t.review_id)
+SELECT d.review_id, d.deliveries, coalesce(rc.copies, 1) AS copies
+FROM d LEFT JOIN rc USING (review_id) WHERE d.deliveries > 1 OR coalesce(rc.copies, 1) > 1"""
+
+HEAVY_HITTER_DESTINATIONS_SQL = f"""
+WITH c AS (SELECT destination FROM reviews
+           WHERE {_clean('district')} IS NOT NULL AND strpos({_clean('district')}, '"') = 0 AND destination IS NOT NULL)
+SELECT destination, count(*) / (SELECT count(*) FROM c) AS share FROM c GROUP BY destination
+HAVING count(*) / (SELECT count(*) FROM c) >= 0.01"""
+
+LATE_REVIEW_AUDIT_SQL = """
+WITH r AS (
+  SELECT * EXCLUDE (k) FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY ingested_at) AS k FROM reviews)
+  WHERE k = 1 AND posted_at IS NOT NULL
+),
+w AS (
+  SELECT *, max(posted_at) OVER (ORDER BY ingested_at, review_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            - INTERVAL 7 DAY AS watermark
+  FROM r
+)
+SELECT review_id, destination, district, posted_at, ingested_at, watermark,
+       (epoch_us(ingested_at) - epoch_us(posted_at)) / 3.6e9 AS delay_hours
+FROM w WHERE posted_at < watermark"""
+
+# Reports over the scored table.
+
+CATEGORY_DISTRIBUTION_SQL = f"""WITH {SCORED_CTE},
+cats AS (SELECT * FROM (VALUES ('Excellent', 3), ('Good', 2), ('Average', 1), ('Poor', 0)) v(experience_category, experience_class))
+SELECT c.experience_category, CAST(c.experience_class AS INTEGER) AS experience_class,
+       count(s.destination) AS destinations,
+       count(s.destination) * 100.0 / (SELECT count(*) FROM scored) AS percent
+FROM cats c LEFT JOIN scored s ON s.experience_category = c.experience_category
+GROUP BY c.experience_category, c.experience_class"""
+
+CATEGORY_BY_DISTRICT_SQL = f"""WITH {SCORED_CTE}
+SELECT district, experience_category, count(*) AS destinations,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY district) AS percent
+FROM scored GROUP BY district, experience_category"""
+
+SCORE_SUMMARY_SQL = f"""WITH {SCORED_CTE}
+SELECT count(*) AS destinations, count(DISTINCT district) AS districts, avg(experience_score) AS mean_score,
+       stddev_samp(experience_score) AS std_score, min(experience_score) AS min_score, max(experience_score) AS max_score
+FROM scored"""
+
+SCORE_HISTOGRAM_SQL = f"""WITH {SCORED_CTE},
+bins AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 26)),
+c AS (SELECT CAST(least(greatest(floor(experience_score * 25) + 1, 1), 25) AS INTEGER) AS bin, count(*) AS n FROM scored GROUP BY 1)
+SELECT b.bin, (b.bin - 1) / 25.0 AS bin_low, b.bin / 25.0 AS bin_high, coalesce(c.n, 0) AS destinations
+FROM bins b LEFT JOIN c USING (bin)"""
+
+OVERVIEW_KPIS_SQL = f"""WITH {SCORED_CTE}
+SELECT (SELECT count(*) FROM scored) AS destinations, (SELECT count(DISTINCT district) FROM scored) AS districts,
+       (SELECT count(*) FROM scored WHERE experience_class = 3) AS excellent,
+       (SELECT count(*) FROM enriched) AS cleaned_reviews"""
+
+DASHBOARD_KPIS_SQL = f"""WITH {SCORED_CTE}
+SELECT count(*) AS destinations, avg(experience_score) AS mean_score, avg(avg_sentiment) AS mean_sentiment,
+       CAST(coalesce(sum(review_count), 0) AS BIGINT) AS total_reviews FROM scored"""
+
+DISTRICT_PERFORMANCE_SQL = f"""WITH {SCORED_CTE},
+d AS (SELECT district, avg(experience_score) AS mean_score, count(*) AS destinations, avg(avg_sentiment) AS mean_sentiment
+      FROM scored GROUP BY district)
+SELECT CAST(row_number() OVER (ORDER BY mean_score DESC, district) AS INTEGER) AS position, district, mean_score, destinations, mean_sentiment
+FROM d"""
+
+DISTRICT_SCORECARD_SQL = f"""WITH {SCORED_CTE}
+SELECT district, count(*) AS destinations, avg(experience_score) AS mean_score,
+       count(*) FILTER (WHERE experience_class = 3) * 100.0 / count(*) AS excellent_percent,
+       count(*) FILTER (WHERE experience_class = 0) AS poor
+FROM scored GROUP BY district"""
+
+DISTINCT_DISTRICTS_SQL = f"""WITH {SCORED_CTE},
+v AS (SELECT DISTINCT 'district' AS kind, district AS value FROM scored WHERE district IS NOT NULL
+      UNION SELECT DISTINCT 'destination', destination FROM scored WHERE destination IS NOT NULL)
+SELECT kind, value, CAST(row_number() OVER (PARTITION BY kind ORDER BY value COLLATE "C") AS INTEGER) AS position FROM v"""
+
+DESTINATION_SEARCH_SQL = f"""WITH {SCORED_CTE},
+m AS (SELECT * FROM scored WHERE destination IS NOT NULL AND regexp_matches(lower(destination), 'lagoon'))
+SELECT CAST(row_number() OVER (ORDER BY experience_score DESC, destination COLLATE "C", district COLLATE "C") AS INTEGER) AS position,
+       destination, district, experience_category, experience_score, avg_sentiment, review_count,
+       (SELECT count(*) FROM m) AS matches
+FROM m ORDER BY position LIMIT 50"""
+
+DESTINATION_LOOKUP_SQL = f"""WITH {SCORED_CTE},
+r AS (SELECT *, row_number() OVER (PARTITION BY destination ORDER BY district COLLATE "C") AS k,
+             count(*) OVER (PARTITION BY destination) AS districts FROM scored WHERE destination IS NOT NULL)
+SELECT destination, district, experience_category, experience_score, avg_sentiment, review_count, districts FROM r WHERE k = 1"""
+
+NEEDS_ATTENTION_SQL = f"""WITH {SCORED_CTE},
+r AS (SELECT district, destination, experience_score, experience_category,
+             row_number() OVER (PARTITION BY district ORDER BY experience_score, destination COLLATE "C") AS position
+      FROM scored WHERE experience_class <= 1)
+SELECT district, CAST(position AS INTEGER) AS position, destination, experience_score, experience_category FROM r WHERE position <= 5"""
+
+SELECT_EXEMPLARS_SQL = f"""WITH {SCORED_CTE},
+o AS (SELECT *, row_number() OVER (ORDER BY destination COLLATE "C", district COLLATE "C") AS k, count(*) OVER () AS n FROM scored)
+SELECT 'excellent' AS role, destination, district, experience_category FROM o
+WHERE k = coalesce((SELECT min(k) FROM o WHERE experience_category = 'Excellent'), 1)
+UNION ALL
+SELECT 'poor', destination, district, experience_category FROM o
+WHERE k = coalesce((SELECT min(k) FROM o WHERE experience_category = 'Poor'), (SELECT max(k) FROM o))"""
+
+GAP_RECOMMENDATIONS_SQL = f"""WITH {SCORED_CTE},
+bench AS (SELECT count(*) AS n, avg(avg_sentiment) AS bs, avg(num_accommodations) AS ba, avg(total_places) AS bp,
+             avg(avg_accommodation_grade) AS bg, avg(review_count) AS br, avg(sentiment_std) AS bd
+      FROM scored WHERE experience_category = 'Excellent'),
+fired AS (
+  SELECT s.destination, s.district, 1 AS rule_no, 'avg_sentiment' AS area,
+         CASE WHEN b.bs - s.avg_sentiment > 0.3 THEN 'High' ELSE 'Medium' END AS priority,
+         CAST(s.avg_sentiment AS DOUBLE) AS current_value, b.bs AS target_value, b.bs - s.avg_sentiment AS gap
+  FROM scored s, bench b WHERE b.n > 0 AND s.avg_sentiment < b.bs
+  UNION ALL SELECT s.destination, s.district, 2, 'num_accommodations', 'High', s.num_accommodations, b.ba,
+         trunc(b.ba - s.num_accommodations) FROM scored s, bench b WHERE b.n > 0 AND s.num_accommodations < b.ba
+  UNION ALL SELECT s.destination, s.district, 3, 'total_places', 'Medium', s.total_places, b.bp,
+         trunc(b.bp - s.total_places) FROM scored s, bench b WHERE b.n > 0 AND s.total_places < b.bp
+  UNION ALL SELECT s.destination, s.district, 4, 'avg_accommodation_grade', 'Medium', s.avg_accommodation_grade, b.bg,
+         b.bg - s.avg_accommodation_grade FROM scored s, bench b WHERE b.n > 0 AND s.avg_accommodation_grade < b.bg
+  UNION ALL SELECT s.destination, s.district, 5, 'review_count', 'Medium', s.review_count, b.br,
+         trunc(b.br - s.review_count) FROM scored s, bench b WHERE b.n > 0 AND s.review_count < 0.5 * b.br
+  UNION ALL SELECT s.destination, s.district, 6, 'sentiment_std', 'Low', s.sentiment_std, b.bd, NULL
+         FROM scored s, bench b WHERE b.n > 0 AND s.sentiment_std > b.bd + 0.1
+),
+rest AS (
+  SELECT s.destination, s.district,
+         CASE WHEN b.n = 0 THEN 0 ELSE 7 END AS rule_no,
+         CASE WHEN b.n = 0 THEN 'insufficient_data' ELSE 'maintenance' END AS area,
+         CASE WHEN b.n = 0 THEN NULL ELSE 'Low' END AS priority,
+         CAST(NULL AS DOUBLE) AS current_value, CAST(NULL AS DOUBLE) AS target_value, CAST(NULL AS DOUBLE) AS gap
+  FROM scored s, bench b
+  WHERE b.n = 0 OR NOT EXISTS (SELECT 1 FROM fired f WHERE f.destination = s.destination AND f.district = s.district)
+)
+SELECT destination, district, CAST(rule_no AS INTEGER) AS rule_no, area, priority,
+       CAST(current_value AS DOUBLE) AS current_value, CAST(target_value AS DOUBLE) AS target_value, CAST(gap AS DOUBLE) AS gap
+FROM (SELECT * FROM fired UNION ALL SELECT * FROM rest)"""
+
+DISTRICT_GAPS_SQL = f"""WITH {SCORED_CTE},
+bench AS (SELECT count(*) AS n, avg(avg_sentiment) AS bs, avg(num_accommodations) AS ba, avg(total_places) AS bp
+      FROM scored WHERE experience_category = 'Excellent'),
+d AS (SELECT district, avg(avg_sentiment) AS mean_sentiment, avg(num_accommodations) AS mean_accommodations,
+             avg(total_places) AS mean_places FROM scored GROUP BY district)
+SELECT d.district, d.mean_sentiment, d.mean_accommodations, d.mean_places,
+       coalesce(b.n > 0 AND d.mean_sentiment < b.bs - 0.1, false) AS sentiment_gap,
+       coalesce(b.n > 0 AND d.mean_accommodations < 0.7 * b.ba, false) AS infrastructure_gap,
+       coalesce(b.n > 0 AND d.mean_places < 0.7 * b.bp, false) AS facilities_gap
+FROM d, bench b"""
