@@ -95,28 +95,40 @@ def sentiment_score(tokens: Column | str, lexicon: Lexicon) -> Column:
 
     A negation scores nothing and flips the next token only; a token after
     an intensifier weighs 1.5.  The flag is set only by the token right
-    before, so each token is scored from itself and its predecessor.
+    before, so one left-to-right ``aggregate`` whose accumulator carries the
+    previous token's code scores the whole review in a single pass.
     """
     toks = _col(tokens)
     codes = lexicon.codes()
     if not codes:
         return F.lit(0.0)
-    lookup = F.create_map(*[x for w, c in sorted(codes.items()) for x in (F.lit(w), F.lit(c))])
-    info = F.transform(toks, lambda t: F.coalesce(F.try_element_at(lookup, t), F.lit(_NONE)))
-    prev = F.concat(F.array(F.lit(_NONE)), F.slice(info, 1, F.greatest(F.size(info) - 1, F.lit(0))))
-
-    def signed(t: Column, p: Column) -> Column:
-        t = F.coalesce(t, F.lit(_NONE))
-        pol = t % 4
+    by_code: dict[int, list[str]] = {}
+    for w, c in codes.items():
+        by_code.setdefault(c, []).append(w)
+    known = sorted(codes)
+    start = F.struct(F.lit(_NONE).alias("prev"), F.lit(0.0).alias("net"), F.lit(0.0).alias("total"))
+
+    def code_of(tok: Column) -> Column:
+        # IN-lists of more than a few literals become hash-set lookups.
+        expr = None
+        for c, ws in sorted(by_code.items()):
+            cond = tok.isin(sorted(ws))
+            expr = F.when(cond, F.lit(c)) if expr is None else expr.when(cond, F.lit(c))
+        return F.when(tok.isin(known), expr.otherwise(F.lit(_NONE))).otherwise(F.lit(_NONE))
+
+    def step(acc: Column, tok: Column) -> Column:
+        code = code_of(tok)
+        pol, prev = code % 4, acc["prev"]
         base = F.when(pol == _POSITIVE, 1.0).when(pol == _NEGATIVE, -1.0).otherwise(0.0)
-        weight = F.when(p >= _INTENSIFIER, 1.5).otherwise(1.0)
-        flip = F.when(p % 4 == _NEGATION, -1.0).otherwise(1.0)
-        return base * weight * flip
-
-    contributions = F.zip_with(info, prev, signed)
-    net = F.aggregate(contributions, F.lit(0.0), lambda acc, x: acc + x)
-    total = F.aggregate(contributions, F.lit(0.0), lambda acc, x: acc + F.abs(x))
-    return F.when(total > 0, net / total).otherwise(F.lit(0.0))
+        weight = F.when(prev >= _INTENSIFIER, 1.5).otherwise(1.0)
+        flip = F.when(prev % 4 == _NEGATION, -1.0).otherwise(1.0)
+        signed = base * weight * flip
+        return F.struct(code.alias("prev"), (acc["net"] + signed).alias("net"), (acc["total"] + F.abs(signed)).alias("total"))
+
+    def finish(acc: Column) -> Column:
+        return F.when(acc["total"] > 0, acc["net"] / acc["total"]).otherwise(F.lit(0.0))
+
+    return F.aggregate(toks, start, step, finish)
 
 
 def lexicon_hits(tokens: Column | str, words: Iterable[str]) -> Column:
