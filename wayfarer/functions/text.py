@@ -21,7 +21,7 @@ from wayfarer.functions.cleaning import WHITE_SPACE
 TOKEN_PATTERN = r"(?<![\p{L}\p{N}_])[a-z]+(?![\p{L}\p{N}_])"
 # A word for word counts: a run of anything but white space.
 WORD_PATTERN = "[^" + WHITE_SPACE[1:] + "+"
-UPPERCASE_PATTERN = r"\p{IsUppercase}"
+NOT_UPPERCASE_PATTERN = r"[^\p{IsUppercase}]"
 
 # Polarity codes packed into one int per token: low two bits the polarity,
 # +4 when the word is also an intensifier.
@@ -116,8 +116,7 @@ def sentiment_score(tokens: Column | str, lexicon: Lexicon) -> Column:
             expr = F.when(cond, F.lit(c)) if expr is None else expr.when(cond, F.lit(c))
         return F.when(tok.isin(known), expr.otherwise(F.lit(_NONE))).otherwise(F.lit(_NONE))
 
-    def step(acc: Column, tok: Column) -> Column:
-        code = code_of(tok)
+    def step(acc: Column, code: Column) -> Column:
         pol, prev = code % 4, acc["prev"]
         base = F.when(pol == _POSITIVE, 1.0).when(pol == _NEGATIVE, -1.0).otherwise(0.0)
         weight = F.when(prev >= _INTENSIFIER, 1.5).otherwise(1.0)
@@ -128,7 +127,8 @@ def sentiment_score(tokens: Column | str, lexicon: Lexicon) -> Column:
     def finish(acc: Column) -> Column:
         return F.when(acc["total"] > 0, acc["net"] / acc["total"]).otherwise(F.lit(0.0))
 
-    return F.aggregate(toks, start, step, finish)
+    # Look each token up once, then walk the small integer codes.
+    return F.aggregate(F.transform(toks, code_of), start, step, finish)
 
 
 def lexicon_hits(tokens: Column | str, words: Iterable[str]) -> Column:
@@ -146,16 +146,20 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(_col(text), F.lit(WORD_PATTERN)), F.lit(0)).cast("int")
 
 
+def _occurrences(text: Column, ch: str) -> Column:
+    return F.coalesce(F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit(""))), F.lit(0)).cast("int")
+
+
 def exclamation_count(text: Column | str) -> Column:
-    return F.coalesce(F.regexp_count(_col(text), F.lit("!")), F.lit(0)).cast("int")
+    return _occurrences(_col(text), "!")
 
 
 def question_count(text: Column | str) -> Column:
-    return F.coalesce(F.regexp_count(_col(text), F.lit(r"\?")), F.lit(0)).cast("int")
+    return _occurrences(_col(text), "?")
 
 
 def caps_ratio(text: Column | str) -> Column:
     """Code points with the Unicode Uppercase property over max(length, 1); NULL gives 0."""
     t = _col(text)
-    upper = F.regexp_count(t, F.lit(UPPERCASE_PATTERN)).cast("double")
+    upper = F.length(F.regexp_replace(t, NOT_UPPERCASE_PATTERN, "")).cast("double")
     return F.coalesce(upper / F.greatest(F.length(t), F.lit(1)), F.lit(0.0))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfarer.sources.tables import spread_small_input
 from wayfarer.functions.cleaning import clean_key, grade_code, is_malformed_key, month_number, parse_decimal
 from wayfarer.functions.text import (
     Lexicon,
@@ -57,7 +58,7 @@ def _zero(c: Column) -> Column:
 
 def with_text_features(reviews: DataFrame, lexicon: Lexicon, text: str = "review") -> DataFrame:
     """Append the eight text features of each review, sharing one token column."""
-    tok = reviews.withColumn("__tokens", tokenize(text))
+    tok = spread_small_input(reviews).withColumn("__tokens", tokenize(text))
     return tok.withColumns(
         {
             "sentiment_score": sentiment_score("__tokens", lexicon),

@@ -130,3 +130,39 @@ def load_outputs(spark: SparkSession, root: str, optional: Iterable[str] = ("imp
         fs = p.getFileSystem(conf)
         out[name] = spark.read.parquet(str(p)) if fs.exists(p) else None
     return out
+
+
+SMALL_INPUT_BYTES = 1 << 30
+
+
+def input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files behind ``df`` (None when it reads no files)."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path  # type: ignore[union-attr]
+    conf = spark.sparkContext._jsc.hadoopConfiguration()  # type: ignore[union-attr]
+    total = 0
+    for f in files:
+        p = jvm_path(f)
+        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+    return total
+
+
+def spread_small_input(df: DataFrame, max_bytes: int = SMALL_INPUT_BYTES) -> DataFrame:
+    """Round-robin a small input over all cores before CPU-heavy row work.
+
+    A file with a single row group is read by one task whatever the split
+    size, which leaves the other cores idle during text scoring.  Only inputs
+    under ``max_bytes`` held in fewer files than cores are redistributed;
+    large inputs already arrive in many splits and are never reshuffled.
+    """
+    files = df.inputFiles()
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if not files or len(files) >= cores:
+        return df
+    size = input_bytes(df)
+    if size is None or size > max_bytes:
+        return df
+    return df.repartition(cores)
