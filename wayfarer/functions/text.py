@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from wayfarer.functions.cleaning import WHITE_SPACE
 
 # A token: a run of a-z that touches no other letter, digit or underscore.
-TOKEN_PATTERN = r"(?<![\p{L}\p{N}_])[a-z]+(?![\p{L}\p{N}_])"
+# The class repeats one letter from outside the Basic Multilingual Plane
+# (U+1D41A, already covered by \p{L}): a pattern holding such a character
+# makes Java's look-behind step back over whole code points, so a letter
+# written as a surrogate pair before a token is seen as a letter.
+TOKEN_PATTERN = "(?<![\\p{L}\\p{N}_\U0001D41A])[a-z]+(?![\\p{L}\\p{N}_])"
 # A word for word counts: a run of anything but white space.
 WORD_PATTERN = "[^" + WHITE_SPACE[1:] + "+"
 NOT_UPPERCASE_PATTERN = r"[^\p{IsUppercase}]"

@@ -60,7 +60,8 @@ class Taxonomy:
             raise ValueError("taxonomy is configuration and must stay small")
 
         def ordered(kind: str) -> list[tuple[int, str, str]]:
-            return sorted((r["rank"], r["label"], r["keyword"]) for r in rows if r["kind"] == kind and r["label"] is not None)
+            picked = [(r["rank"], r["label"], r["keyword"]) for r in rows if r["kind"] == kind and r["label"] is not None]
+            return sorted(picked, key=lambda t: (t[0], t[1], t[2] is None, t[2] or ""))
 
         def grouped(kind: str) -> tuple[tuple[str, tuple[str, ...]], ...]:
             out: dict[str, list[str]] = {}
