@@ -18,9 +18,13 @@ SORTABLE = ("experience_score", "avg_sentiment", "review_count")
 
 
 def category_by_district(scored: DataFrame) -> DataFrame:
+    """Counts and shares per district and occurring category (district totals by aggregation,
+    so a very large district is never one window partition)."""
     counts = scored.groupBy("district", "experience_category").agg(F.count(F.lit(1)).alias("destinations"))
-    share = F.col("destinations") * 100.0 / F.sum("destinations").over(Window.partitionBy("district"))
-    return counts.withColumn("percent", share)
+    totals = scored.groupBy("district").agg(F.count(F.lit(1)).alias("__total"))
+    return counts.join(totals, "district").select(
+        "district", "experience_category", "destinations", (F.col("destinations") * 100.0 / F.col("__total")).alias("percent")
+    )
 
 
 def score_summary(scored: DataFrame) -> DataFrame:

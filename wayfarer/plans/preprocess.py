@@ -56,9 +56,11 @@ class ScoringInputs:
         )
 
 
-def wide_features(inputs: ScoringInputs, place_types: list[str] | None = None) -> DataFrame:
-    """The zero-filled feature table, one row per (destination, clean district)."""
-    enriched = feat.enrich_reviews(inputs.reviews, inputs.lexicon)
+def wide_features(inputs: ScoringInputs, place_types: list[str] | None = None, enriched: DataFrame | None = None) -> DataFrame:
+    """The zero-filled feature table, one row per (destination, clean district).
+    ``enriched`` reuses an already enriched review table instead of scoring the text again."""
+    if enriched is None:
+        enriched = feat.enrich_reviews(inputs.reviews, inputs.lexicon)
     stats = feat.destination_review_stats(enriched)
     acc = feat.accommodation_stats(inputs.accommodations)
     places = feat.place_profile(inputs.places, place_types)
@@ -66,9 +68,11 @@ def wide_features(inputs: ScoringInputs, place_types: list[str] | None = None) -
     return scoring.wide_feature_table(stats, acc, places, national)
 
 
-def score_destinations(inputs: ScoringInputs, place_types: list[str] | None = None, cut_lineage: bool = True) -> DataFrame:
+def score_destinations(
+    inputs: ScoringInputs, place_types: list[str] | None = None, cut_lineage: bool = True, enriched: DataFrame | None = None
+) -> DataFrame:
     """The scored destination table: features, experience score, category and class."""
-    wide = wide_features(inputs, place_types)
+    wide = wide_features(inputs, place_types, enriched)
     if cut_lineage:
         wide = materialize(wide)
     return scoring.experience_classes(wide)
@@ -110,7 +114,8 @@ def run_preprocessing(spark: SparkSession, input_root: str, output_root: str | N
         "class_distribution": f"{root}/class_distribution",
     }
     write_table(feat.enrich_reviews(inputs.reviews, inputs.lexicon), paths["enriched_reviews"])
-    scored = score_destinations(inputs)
+    enriched = spark.read.parquet(paths["enriched_reviews"])
+    scored = score_destinations(inputs, enriched=enriched)
     write_table(scored, paths["scored"])
     scored = spark.read.parquet(paths["scored"])
     write_table(scored, paths["scored_csv"], fmt="csv")
