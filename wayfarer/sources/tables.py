@@ -50,6 +50,9 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
 # The five raw inputs of the scoring stage, in the order they are profiled.
 RAW_INPUTS = ("reviews", "accommodations", "places", "listings", "arrivals")
 
+# What the CSV parser substitutes for an unquoted empty field when reading typed tables.
+CSV_NULL_MARKER = "\u0000"
+
 # Text markers that pandas-style CSV readers turn into missing values.
 NULL_MARKERS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "n/a", "<NA>")
 
@@ -89,10 +92,16 @@ def read_csv_table(
     reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
     reader = reader.option("mode", "FAILFAST")
     if schema is not None:
-        # Text columns keep empty strings apart from NULL; see write_table.
-        reader = reader.schema(schema).option("nullValue", "\u0000").option("emptyValue", "")
-        df = reader.csv(path)
-        return df
+        # Unquoted empty fields are NULL and quoted ones empty strings (see write_table): the
+        # parser hands an unquoted empty field over as the null marker, a quoted one as "".
+        reader = (
+            reader.schema(schema)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("nullValue", CSV_NULL_MARKER)
+            .option("emptyValue", "")
+        )
+        return reader.csv(path)
     df = clean_headers(reader.csv(path))
     markers = list(null_markers)
     return df.select(
@@ -101,17 +110,17 @@ def read_csv_table(
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists") -> str:
-    """Write a stage output.  CSV is headered, quotes every text field and keeps
+    """Write a stage output.  CSV is headered, keeps outer white space and keeps
     NULL apart from the empty string, so that a read with the declared schema
     gives back exactly the same rows."""
     writer = df.write.mode(mode)
     if fmt == "csv":
+        # NULL is an unquoted empty field, the empty string a quoted one; outer white space is kept.
         writer = (
             writer.option("header", True)
             .option("escape", '"')
-            .option("quoteAll", True)
-            .option("nullValue", "\u0000")
-            .option("emptyValue", "")
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
         )
         writer.csv(path)
     else:
