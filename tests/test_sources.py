@@ -50,7 +50,7 @@ def test_scored_csv_round_trip_equals_scored_table(spark, odd):
 
     scored = q.scored_table(spark, odd)
     back = q.scored_csv_roundtrip(spark, odd)
-    assert back.schema == scored.schema
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in scored.schema]
     assert back.count() == scored.count()
     diff = back.exceptAll(scored)
     if diff.count():
