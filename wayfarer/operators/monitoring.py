@@ -39,17 +39,22 @@ def destination_monthly_sentiment(enriched: DataFrame) -> DataFrame:
 def duplicate_reviews(reviews: DataFrame) -> DataFrame:
     """Review ids delivered more than once or whose exact text also appears under another id.
 
-    Texts are first grouped by a SHA-256 digest, so only digests shared by
-    several ids move their full text through a second, exact grouping.
+    Only SHA-256 digests of the texts are shuffled to find texts shared by
+    several ids; the full text of just those candidate rows then goes through
+    an exact grouping, so a digest collision can never merge two texts.
     """
     deliveries = reviews.groupBy("review_id").agg(F.count(F.lit(1)).alias("deliveries"))
     texts = reviews.select("review_id", "review").where(
         F.col("review").isNotNull() & ~F.col("review").rlike(f"^{WHITE_SPACE}*$")
-    ).distinct()
-    digests = texts.withColumn("__h", F.sha2("review", 256))
-    shared = digests.groupBy("__h").agg(F.count_distinct("review_id").alias("__ids")).where(F.col("__ids") > 1)
-    candidates = digests.join(shared.select("__h"), "__h", "left_semi")
-    exact = candidates.groupBy("review").agg(F.count_distinct("review_id").alias("copies"))
+    ).withColumn("__h", F.sha2("review", 256))
+    shared = (
+        texts.select("review_id", "__h").distinct()
+        .groupBy("__h").agg(F.count(F.lit(1)).alias("__ids"))
+        .where(F.col("__ids") > 1)
+        .select("__h")
+    )
+    candidates = texts.join(shared, "__h", "left_semi").select("review_id", "review").distinct()
+    exact = candidates.groupBy("review").agg(F.count(F.lit(1)).alias("copies"))
     copies = candidates.join(exact, "review").groupBy("review_id").agg(F.max("copies").alias("copies"))
     j = deliveries.join(copies, "review_id", "left").withColumn("copies", F.coalesce("copies", F.lit(1)).cast("bigint"))
     return j.where((F.col("deliveries") > 1) | (F.col("copies") > 1)).select("review_id", "deliveries", "copies")
