@@ -59,3 +59,16 @@ def test_scored_csv_round_trip_equals_scored_table(spark, odd):
         assert j.count() == scored.count()
         worst = j.agg(F.max(F.abs(F.col("a.experience_score") - F.col("b.experience_score")))).first()[0]
         assert worst < 1e-12
+
+
+def test_load_outputs_after_preprocessing(spark, sf0001):
+    from wayfarer.plans import preprocess
+    from wayfarer.sources.tables import load_outputs
+
+    out = tempfile.mkdtemp(prefix="wayfarer-stage-") + "/pre"
+    preprocess.run_preprocessing(spark, sf0001, out)
+    loaded = load_outputs(spark, out, explanations_dir=out + "/none")
+    assert loaded["scored"].count() > 0
+    assert loaded["reviews"] is not None and loaded["arrivals"] is not None
+    assert loaded["importance"] is None
+    assert loaded["arrivals"].count() == read_input(spark, sf0001, "arrivals").where("originCountry IS NOT NULL").select("originCountry").distinct().count()

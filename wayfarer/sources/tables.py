@@ -128,16 +128,32 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "err
     return path
 
 
-def load_outputs(spark: SparkSession, root: str, optional: Iterable[str] = ("importance", "arrivals", "reviews")) -> dict[str, DataFrame | None]:
-    """Load the stage outputs the dashboards read: the scored table is required,
-    the others give ``None`` when their folder is absent."""
-    out: dict[str, DataFrame | None] = {"scored": spark.read.parquet(f"{root.rstrip('/')}/scored")}
+COUNTRY_SCHEMA = T.StructType(
+    [T.StructField("country", S), T.StructField("total_tourists", L), T.StructField("avg_monthly_tourists", D), T.StructField("home_cpi", D)]
+)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path  # type: ignore[union-attr]
     conf = spark.sparkContext._jsc.hadoopConfiguration()  # type: ignore[union-attr]
-    for name in optional:
-        p = jvm_path(f"{root.rstrip('/')}/{name}")
-        fs = p.getFileSystem(conf)
-        out[name] = spark.read.parquet(str(p)) if fs.exists(p) else None
+    p = jvm_path(path)
+    return bool(p.getFileSystem(conf).exists(p))
+
+
+def load_outputs(spark: SparkSession, preprocess_dir: str, explanations_dir: str | None = None) -> dict[str, DataFrame | None]:
+    """Load what the dashboards read from the stage outputs.
+
+    The scored table is required.  The enriched reviews, the country table
+    (CSV) and the importance table are optional: a missing folder gives
+    ``None``, any other error is raised.
+    """
+    root = preprocess_dir.rstrip("/")
+    out: dict[str, DataFrame | None] = {"scored": spark.read.parquet(f"{root}/scored")}
+    out["reviews"] = spark.read.parquet(f"{root}/enriched_reviews") if _exists(spark, f"{root}/enriched_reviews") else None
+    countries = f"{root}/tourist_by_country"
+    out["arrivals"] = read_csv_table(spark, countries, COUNTRY_SCHEMA) if _exists(spark, countries) else None
+    importance = f"{explanations_dir.rstrip('/')}/importance" if explanations_dir else None
+    out["importance"] = spark.read.parquet(importance) if importance and _exists(spark, importance) else None
     return out
 
 
