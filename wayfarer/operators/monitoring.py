@@ -100,3 +100,26 @@ def late_review_audit(reviews: DataFrame, slack: str = LATE_SLACK) -> DataFrame:
     late = seen.withColumn("watermark", mark).where(F.col("posted_at") < F.col("watermark"))
     delay = (F.unix_micros("ingested_at") - F.unix_micros("posted_at")) / 3.6e9
     return late.select("review_id", "destination", "district", "posted_at", "ingested_at", "watermark", delay.alias("delay_hours"))
+
+
+def district_sentiment_drift(enriched: DataFrame, threshold: float = 2.0) -> DataFrame:
+    """Monthly mean sentiment per clean district, its change from the district's previous
+    reported month, and a flag for drops larger than ``threshold`` sample standard deviations
+    of that district's month-to-month changes.
+
+    The windows run per district over monthly aggregates, so each holds at
+    most one row per month whatever the review volume.
+    """
+    from pyspark.sql import Window
+
+    rows = enriched.where(F.col("district_clean").isNotNull() & F.col("posted_at").isNotNull())
+    monthly = rows.groupBy(F.col("district_clean").alias("district"), utc_month(F.col("posted_at")).alias("month")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("sentiment_score").alias("mean_sentiment")
+    )
+    by_month = Window.partitionBy("district").orderBy("month")
+    changed = monthly.withColumn("change", F.col("mean_sentiment") - F.lag("mean_sentiment").over(by_month))
+    spread = F.stddev_samp("change").over(Window.partitionBy("district"))
+    return changed.withColumn("__sd", spread).select(
+        "district", "month", "reviews", "mean_sentiment", "change",
+        F.coalesce((F.col("__sd") > 0) & (F.col("change") < -threshold * F.col("__sd")), F.lit(False)).alias("drop_flag"),
+    )

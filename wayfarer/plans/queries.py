@@ -689,3 +689,9 @@ def reset_cache() -> None:
     """Forget the tables and models built for earlier folders in this process."""
     for cache in (_SCORED, _PLANS, _TRAINED, _EXPLAINED):
         cache.clear()
+
+
+def district_sentiment_drift(spark: SparkSession, root: str) -> DataFrame:
+    from wayfarer.operators import monitoring
+
+    return monitoring.district_sentiment_drift(_cleaned_features(spark, root))

@@ -437,3 +437,13 @@ SELECT d.district, d.mean_sentiment, d.mean_accommodations, d.mean_places,
        coalesce(b.n > 0 AND d.mean_accommodations < 0.7 * b.ba, false) AS infrastructure_gap,
        coalesce(b.n > 0 AND d.mean_places < 0.7 * b.bp, false) AS facilities_gap
 FROM d, bench b"""
+
+DISTRICT_SENTIMENT_DRIFT_SQL = f"""WITH {ENRICHED_CTE},
+m AS (
+  SELECT district_clean AS district, CAST(date_trunc('month', posted_at AT TIME ZONE 'UTC') AS DATE) AS month,
+         count(*) AS reviews, avg(sentiment_score) AS mean_sentiment
+  FROM enriched WHERE district_clean IS NOT NULL AND posted_at IS NOT NULL GROUP BY 1, 2
+),
+c AS (SELECT *, mean_sentiment - lag(mean_sentiment) OVER (PARTITION BY district ORDER BY month) AS change FROM m),
+s AS (SELECT *, stddev_samp(change) OVER (PARTITION BY district) AS sd FROM c)
+SELECT district, month, reviews, mean_sentiment, change, coalesce(sd > 0 AND change < -2.0 * sd, false) AS drop_flag FROM s"""
