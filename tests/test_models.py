@@ -137,3 +137,23 @@ def test_model_reports_are_consistent(spark, sf001, name):
     if name == "tuning_leaderboard":
         for r in rows:
             assert abs(sum(r["fold_scores"]) / len(r["fold_scores"]) - r["mean_test"]) < 1e-12
+
+
+def test_correlations_match_numpy(spark, sf001):
+    scored = q.scored_table(spark, sf001)
+    feats = feature_columns(scored)
+    pdf = scored.select(*feats, "experience_score").toPandas().astype(float)
+    y = pdf["experience_score"].to_numpy()
+    want = {}
+    for f in feats:
+        x = pdf[f].to_numpy()
+        want[f] = None if x.std() == 0 else abs(float(np.corrcoef(x, y)[0, 1]))
+    got = q.target_correlations(spark, sf001).orderBy("rank").collect()
+    ranked = sorted(want.items(), key=lambda kv: (kv[1] is None, -(kv[1] or 0), kv[0]))[:10]
+    assert [r["feature"] for r in got] == [k for k, _ in ranked]
+    for r, (_, v) in zip(got, ranked):
+        assert (r["abs_correlation"] is None and v is None) or abs(r["abs_correlation"] - v) < 1e-9
+    mat = {(r["x"], r["y"]): r["correlation"] for r in q.correlation_matrix(spark, sf001).collect()}
+    assert len(mat) == 121
+    for (x, yname), v in mat.items():
+        assert mat[(yname, x)] == v or abs(mat[(yname, x)] - v) < 1e-12

@@ -578,65 +578,114 @@ def experience_model_training(spark: SparkSession, root: str) -> DataFrame:
 
 # Explanations ---------------------------------------------------------------
 
-_EXPLAINED: dict[tuple[str, str], object] = {}
+_EXPLAINED: dict[tuple[str, str, str], DataFrame] = {}
 
 
-def explained(spark: SparkSession, root: str):
-    from wayfarer.plans import explanations
+def _explanation(spark: SparkSession, root: str, part: str, build) -> DataFrame:
+    """One explanation table, built on first use and kept for the session."""
+    from wayfarer.plans.preprocess import materialize
 
-    key = _key(spark, root)
+    key = (*_key(spark, root), part)
     if key not in _EXPLAINED:
-        t = trained(spark, root)
-        _EXPLAINED[key] = explanations.explain_models(scored_table(spark, root), t.bundle, f"{t.path}/models")
+        _EXPLAINED[key] = materialize(build())
     return _EXPLAINED[key]
 
 
 def shap_values(spark: SparkSession, root: str) -> DataFrame:
-    return explained(spark, root).attributions
+    from wayfarer.plans import explanations
+
+    def build():
+        t = trained(spark, root)
+        return explanations.attributions(scored_table(spark, root), t.bundle, f"{t.path}/models/regressor")
+
+    return _explanation(spark, root, "attributions", build)
 
 
 def shap_importance(spark: SparkSession, root: str) -> DataFrame:
-    return explained(spark, root).shap_importance
+    from wayfarer.operators import explain
+
+    return _explanation(spark, root, "shap_importance", lambda: explain.shap_importance(shap_values(spark, root)))
 
 
 def shap_dependence(spark: SparkSession, root: str) -> DataFrame:
-    return explained(spark, root).dependence
+    from wayfarer.operators import explain
+
+    return explain.shap_dependence(shap_values(spark, root), shap_importance(spark, root), 6)
 
 
 def shap_waterfall(spark: SparkSession, root: str) -> DataFrame:
-    return explained(spark, root).waterfall
+    from wayfarer.operators import explain
+
+    return explain.shap_waterfall(shap_values(spark, root), reports.select_exemplars(scored_table(spark, root)))
 
 
 def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
-    return explained(spark, root).permutation
+    from wayfarer.operators import explain, ml
+
+    def build():
+        bundle = trained(spark, root).bundle
+        return explain.permutation_importance(
+            scored_table(spark, root), bundle.features, lambda d: ml.class_probabilities(d, bundle.classifiers, bundle.features)
+        )
+
+    return _explanation(spark, root, "permutation", build)
 
 
 def importance_table(spark: SparkSession, root: str) -> DataFrame:
-    return explained(spark, root).importance
+    from wayfarer.operators import explain
+
+    return explain.importance_table(shap_importance(spark, root), permutation_importance(spark, root))
+
+
+def _top_features(spark: SparkSession, root: str, k: int = 6) -> list[str]:
+    return [r["feature"] for r in shap_importance(spark, root).where(F.col("rank") <= k).orderBy("rank").collect()]
+
+
+def _grid(spark: SparkSession, root: str) -> DataFrame:
+    from wayfarer.operators import explain
+
+    return _explanation(spark, root, "grid", lambda: explain.dependence_grid(scored_table(spark, root), _top_features(spark, root)))
 
 
 def partial_dependence(spark: SparkSession, root: str) -> DataFrame:
-    return explained(spark, root).partial_dependence
+    from wayfarer.operators import explain, ml
+
+    bundle = trained(spark, root).bundle
+    return explain.partial_dependence(
+        scored_table(spark, root), _grid(spark, root), _top_features(spark, root), lambda d: ml.regress(d, bundle.regressor, bundle.features)
+    )
 
 
 def ice_curves(spark: SparkSession, root: str) -> DataFrame:
-    return explained(spark, root).ice
+    from wayfarer.operators import explain, ml
+
+    bundle = trained(spark, root).bundle
+    return explain.ice_curves(
+        scored_table(spark, root), _grid(spark, root), _top_features(spark, root), lambda d: ml.regress(d, bundle.regressor, bundle.features)
+    )
 
 
 def target_correlations(spark: SparkSession, root: str) -> DataFrame:
-    return explained(spark, root).correlations
+    from wayfarer.operators import explain
+
+    scored = scored_table(spark, root)
+    return _explanation(spark, root, "correlations", lambda: explain.target_correlations(scored, scoring.feature_columns(scored)))
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return explained(spark, root).correlation_matrix
+    from wayfarer.operators import explain
+
+    top = [r["feature"] for r in target_correlations(spark, root).orderBy("rank").collect()]
+    return explain.correlation_matrix(scored_table(spark, root), top + ["experience_score"])
 
 
 def model_explanations(spark: SparkSession, root: str) -> DataFrame:
-    """Runs and saves every explanation table; returns the importance table."""
+    """Runs the whole explanation stage and saves its tables; returns the importance table."""
     from wayfarer.plans import explanations
 
-    e = explained(spark, root)
-    explanations.save_explanations(e, output_dir(spark, "explanations"))
+    t = trained(spark, root)
+    out = output_dir(spark, "explanations")
+    e = explanations.explain_models(scored_table(spark, root), t.bundle, f"{t.path}/models", output=out)
     return e.importance
 
 
