@@ -88,15 +88,41 @@ def upsert_sink(store: SnapshotStore, keys: list[str], table: str = "result"):
     return apply
 
 
-def start_monitor(result: DataFrame, keys: list[str], store_path: str, checkpoint: str, available_now: bool = True, query_name: str | None = None):
+def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None):
+    """Start a streaming query whose stateful operators use ``state_partitions`` partitions.
+
+    The number is fixed in the checkpoint when a query first starts, so it is
+    applied only while starting and the session setting is restored after.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def start_monitor(
+    result: DataFrame,
+    keys: list[str],
+    store_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+    query_name: str | None = None,
+    state_partitions: int | None = None,
+):
     """Start a monitor in update mode with an upserting sink; ``available_now`` processes what
-    has landed and stops, otherwise it keeps running on new files."""
+    has landed and stops, otherwise it keeps running on new files.  Size ``state_partitions``
+    to the state (keys held), not to the input volume."""
     store = SnapshotStore(result.sparkSession, store_path)
     writer = result.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(upsert_sink(store, keys))
     if query_name:
         writer = writer.queryName(query_name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_state_partitions(writer, result.sparkSession, state_partitions)
 
 
 def read_monitor(spark: SparkSession, store_path: str) -> DataFrame | None:
