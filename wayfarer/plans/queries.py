@@ -458,10 +458,13 @@ def trip_plans(spark: SparkSession, root: str) -> DataFrame:
 # Models ---------------------------------------------------------------------
 
 # Search size of the shared training run: MLlib boosting costs about half a
-# second per round whatever the data size, so the registered queries search
-# a few settings; the library defaults follow the full 50 x 5 search.
+# second per round whatever the data size, so the ready-made queries search a
+# few settings unless the session asks for more; ``training.train_models``
+# defaults to the full 50 x 5 search.
 SEARCH_SETTINGS = 3
 SEARCH_FOLDS = 3
+SEARCH_SETTINGS_CONF = "spark.wayfarer.search.settings"
+SEARCH_FOLDS_CONF = "spark.wayfarer.search.folds"
 
 _TRAINED: dict[tuple[str, str], object] = {}
 
@@ -473,9 +476,9 @@ def trained(spark: SparkSession, root: str):
 
     key = _key(spark, root)
     if key not in _TRAINED:
-        _TRAINED[key] = training.train_models(
-            scored_table(spark, root), n_iter=SEARCH_SETTINGS, k=SEARCH_FOLDS, output=output_dir(spark, "training")
-        )
+        n_iter = int(spark.conf.get(SEARCH_SETTINGS_CONF, str(SEARCH_SETTINGS)))
+        k = int(spark.conf.get(SEARCH_FOLDS_CONF, str(SEARCH_FOLDS)))
+        _TRAINED[key] = training.train_models(scored_table(spark, root), n_iter=n_iter, k=k, output=output_dir(spark, "training"))
     return _TRAINED[key]
 
 
