@@ -167,14 +167,14 @@ class ModelBundle:
 
     def save(self, path: str) -> str:
         for c, m in enumerate(self.classifiers):
-            m.write().overwrite().save(f"{path}/classifier_{c}")
+            m.write().save(f"{path}/classifier_{c}")
         if self.regressor is not None:
-            self.regressor.write().overwrite().save(f"{path}/regressor")
+            self.regressor.write().save(f"{path}/regressor")
         meta = {"features": self.features, "setting": self.setting.as_dict(), "metrics": self.metrics, "classes": len(self.classifiers)}
         from pyspark.sql import SparkSession
 
         active = SparkSession.getActiveSession()
-        active.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+        active.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(f"{path}/meta")
         return path
 
     @classmethod

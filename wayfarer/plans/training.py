@@ -88,12 +88,12 @@ def train_models(
 
 def save_training(result: TrainingResult, output: str) -> str:
     result.bundle.save(f"{output}/models")
-    write_table(result.leaderboard, f"{output}/tuning_leaderboard", mode="overwrite")
-    write_table(result.search, f"{output}/search", mode="overwrite")
-    write_table(result.metrics, f"{output}/metrics", mode="overwrite")
+    write_table(result.leaderboard, f"{output}/tuning_leaderboard")
+    write_table(result.search, f"{output}/search")
+    write_table(result.metrics, f"{output}/metrics")
     spark = result.split.sparkSession
     params = spark.createDataFrame([(json.dumps(result.bundle.setting.as_dict()),)], "best_parameters string")
-    write_table(params, f"{output}/best_parameters", mode="overwrite")
+    write_table(params, f"{output}/best_parameters")
     result.path = output
     return output
 

@@ -101,12 +101,13 @@ class ScoredRefresher:
             batch = batch.where(F.col("ingested_at") <= F.lit(self.cutoff))
         partials = batch_partials(feat.enrich_reviews(batch, self.lexicon))
         state = merge_partials(self.store.read("state"), partials)
-        state_path = self.store.table_path(batch_id, "state")
-        state.write.mode("overwrite").parquet(state_path)
+        attempt = self.store.new_attempt()
+        state_path = self.store.table_path(batch_id, "state", attempt)
+        state.write.parquet(state_path)
         state = batch.sparkSession.read.parquet(state_path)
         wide = scoring.wide_feature_table(stats_from_partials(state), self.acc, self.places, self.national)
         scored = scoring.experience_classes(wide)
-        self.store.write(batch_id, {"scored": scored})
+        self.store.write(batch_id, {"scored": scored}, attempt)
 
     def scored(self) -> DataFrame | None:
         return self.store.read("scored")

@@ -2,14 +2,18 @@
 ``foreachBatch``.
 
 Version ``n`` holds the tables written for micro-batch ``n``; it becomes
-visible only when its marker ``_commits/n`` exists.  A batch that Spark
-replays after a restart finds its marker and is skipped, so every batch is
-applied exactly once.  File operations go through Hadoop's FileSystem, so
+visible only when its marker ``_commits/n`` exists.  Each attempt writes to a
+folder of its own and the marker names the attempt that won, so a retried
+batch never has to delete what a failed attempt left behind.  A batch that
+Spark replays after a restart finds its marker and is skipped, so every batch
+is applied exactly once.  File operations go through Hadoop's FileSystem, so
 the store works on any cluster file system.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,8 +31,25 @@ class SnapshotStore:
     def _marker(self, version: int):
         return self._Path(f"{self.path}/_commits/{version:012d}")
 
-    def table_path(self, version: int, table: str) -> str:
-        return f"{self.path}/version-{version:012d}/{table}"
+    def new_attempt(self) -> str:
+        return uuid.uuid4().hex
+
+    def table_path(self, version: int, table: str, attempt: str | None = None) -> str:
+        """Folder of ``table`` in ``version``: of the committed attempt unless one is named."""
+        if attempt is None:
+            attempt = self._committed_attempt(version)
+        return f"{self.path}/version-{version:012d}/{attempt}/{table}"
+
+    def _committed_attempt(self, version: int) -> str:
+        m = self._marker(version)
+        stream = self._fs(m).open(m)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(  # type: ignore[union-attr]
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")  # type: ignore[union-attr]
+            )
+            return reader.readLine().strip()
+        finally:
+            stream.close()
 
     def committed(self) -> list[int]:
         d = self._Path(f"{self.path}/_commits")
@@ -51,10 +72,15 @@ class SnapshotStore:
             return None
         return self.spark.read.parquet(self.table_path(v, table))
 
-    def write(self, version: int, tables: dict[str, DataFrame]) -> None:
-        """Write all tables of a version, then its marker (the commit point)."""
+    def write(self, version: int, tables: dict[str, DataFrame], attempt: str | None = None) -> None:
+        """Write all tables of a version into a fresh attempt folder, then the marker naming
+        that attempt (the commit point)."""
+        attempt = attempt or self.new_attempt()
         for name, df in tables.items():
-            df.write.mode("overwrite").parquet(self.table_path(version, name))
+            df.write.parquet(self.table_path(version, name, attempt))
         m = self._marker(version)
-        out = self._fs(m).create(m, True)
-        out.close()
+        out = self._fs(m).create(m, False)
+        try:
+            out.write(bytearray(attempt.encode("utf-8")))
+        finally:
+            out.close()
