@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""Expected-result SQL (DuckDB dialect) stating what several queries return.
 
 Each constant computes, over views named like the input tables, the same
 rows as the query of the same name in :mod:`wayfarer.plans.queries`.  The

@@ -85,3 +85,10 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """A Hadoop ``Path`` and its file system, for listing, existence checks and markers."""
+    sc = spark.sparkContext
+    p = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(sc._jsc.hadoopConfiguration())

@@ -134,10 +134,10 @@ COUNTRY_SCHEMA = T.StructType(
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path  # type: ignore[union-attr]
-    conf = spark.sparkContext._jsc.hadoopConfiguration()  # type: ignore[union-attr]
-    p = jvm_path(path)
-    return bool(p.getFileSystem(conf).exists(p))
+    from wayfarer.session import hadoop_path
+
+    p, fs = hadoop_path(spark, path)
+    return bool(fs.exists(p))
 
 
 def load_outputs(spark: SparkSession, preprocess_dir: str, explanations_dir: str | None = None) -> dict[str, DataFrame | None]:
@@ -165,13 +165,12 @@ def input_bytes(df: DataFrame) -> int | None:
     files = df.inputFiles()
     if not files:
         return None
-    spark = df.sparkSession
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path  # type: ignore[union-attr]
-    conf = spark.sparkContext._jsc.hadoopConfiguration()  # type: ignore[union-attr]
+    from wayfarer.session import hadoop_path
+
     total = 0
     for f in files:
-        p = jvm_path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
+        p, fs = hadoop_path(df.sparkSession, f)
+        total += fs.getFileStatus(p).getLen()
     return total
 
 

@@ -2,8 +2,8 @@
 ``foreachBatch``.
 
 Version ``n`` holds the tables written for micro-batch ``n``; it becomes
-visible only when its marker ``_commits/n`` exists.  Each attempt writes to a
-folder of its own and the marker names the attempt that won, so a retried
+visible only when its marker ``_commits/<n>.<attempt>`` exists.  Each attempt
+writes to a folder of its own and the marker names the attempt that won, so a retried
 batch never has to delete what a failed attempt left behind.  A batch that
 Spark replays after a restart finds its marker and is skipped, so every batch
 is applied exactly once.  File operations go through Hadoop's FileSystem, so
@@ -16,20 +16,28 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wayfarer.session import hadoop_path
+
 
 class SnapshotStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def _fs(self, p):
-        return p.getFileSystem(self._conf)
+    def _hadoop(self, path: str):
+        return hadoop_path(self.spark, path)
 
-    def _marker(self, version: int):
-        return self._Path(f"{self.path}/_commits/{version:012d}")
+    def _markers(self) -> dict[int, str]:
+        """Committed versions and their attempts, from marker names ``<version>.<attempt>``."""
+        d, fs = self._hadoop(f"{self.path}/_commits")
+        if not fs.exists(d):
+            return {}
+        out: dict[int, str] = {}
+        for st in fs.listStatus(d):
+            version, _, attempt = st.getPath().getName().partition(".")
+            if version.isdigit() and attempt:
+                out.setdefault(int(version), attempt)
+        return out
 
     def new_attempt(self) -> str:
         return uuid.uuid4().hex
@@ -37,30 +45,14 @@ class SnapshotStore:
     def table_path(self, version: int, table: str, attempt: str | None = None) -> str:
         """Folder of ``table`` in ``version``: of the committed attempt unless one is named."""
         if attempt is None:
-            attempt = self._committed_attempt(version)
+            attempt = self._markers()[version]
         return f"{self.path}/version-{version:012d}/{attempt}/{table}"
 
-    def _committed_attempt(self, version: int) -> str:
-        m = self._marker(version)
-        stream = self._fs(m).open(m)
-        try:
-            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(  # type: ignore[union-attr]
-                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")  # type: ignore[union-attr]
-            )
-            return reader.readLine().strip()
-        finally:
-            stream.close()
-
     def committed(self) -> list[int]:
-        d = self._Path(f"{self.path}/_commits")
-        fs = self._fs(d)
-        if not fs.exists(d):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(d) if s.getPath().getName().isdigit())
+        return sorted(self._markers())
 
     def is_committed(self, version: int) -> bool:
-        m = self._marker(version)
-        return bool(self._fs(m).exists(m))
+        return version in self._markers()
 
     def latest(self) -> int | None:
         versions = self.committed()
@@ -78,9 +70,5 @@ class SnapshotStore:
         attempt = attempt or self.new_attempt()
         for name, df in tables.items():
             df.write.parquet(self.table_path(version, name, attempt))
-        m = self._marker(version)
-        out = self._fs(m).create(m, False)
-        try:
-            out.write(bytearray(attempt.encode("utf-8")))
-        finally:
-            out.close()
+        m, fs = self._hadoop(f"{self.path}/_commits/{version:012d}.{attempt}")
+        fs.create(m, False).close()
