@@ -123,3 +123,33 @@ def district_sentiment_drift(enriched: DataFrame, threshold: float = 2.0) -> Dat
         "district", "month", "reviews", "mean_sentiment", "change",
         F.coalesce((F.col("__sd") > 0) & (F.col("change") < -threshold * F.col("__sd")), F.lit(False)).alias("drop_flag"),
     )
+
+
+def utc_week(ts: Column) -> Column:
+    """Monday of the UTC calendar week of an instant."""
+    day = utc_day(ts)
+    return F.date_sub(day, (F.dayofweek(day) + 5) % 7)
+
+
+def destination_review_velocity(enriched: DataFrame, weeks: int = 8) -> DataFrame:
+    """Reviews per destination and UTC posting week, the mean of the previous ``weeks``
+    calendar weeks (weeks without reviews count as 0) and their ratio, to spot sudden
+    surges or silences.  The window is a range over week numbers per destination, so it
+    holds at most one row per week."""
+    from pyspark.sql import Window
+
+    rows = enriched.where(F.col("district_clean").isNotNull() & F.col("destination").isNotNull() & F.col("posted_at").isNotNull())
+    weekly = rows.groupBy("destination", F.col("district_clean").alias("district"), utc_week(F.col("posted_at")).alias("week")).agg(
+        F.count(F.lit(1)).alias("reviews")
+    )
+    index = F.floor(F.datediff("week", F.lit("1970-01-05").cast("date")) / 7)
+    w = Window.partitionBy("destination", "district").orderBy("__w").rangeBetween(-weeks, -1)
+    trailing = F.coalesce(F.sum("reviews").over(w), F.lit(0)) / float(weeks)
+    return (
+        weekly.withColumn("__w", index)
+        .withColumn("trailing_mean", trailing)
+        .select(
+            "destination", "district", "week", "reviews", "trailing_mean",
+            F.when(F.col("trailing_mean") > 0, F.col("reviews") / F.col("trailing_mean")).alias("ratio"),
+        )
+    )

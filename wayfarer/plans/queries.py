@@ -747,3 +747,9 @@ def district_sentiment_drift(spark: SparkSession, root: str) -> DataFrame:
     from wayfarer.operators import monitoring
 
     return monitoring.district_sentiment_drift(_cleaned_features(spark, root))
+
+
+def destination_review_velocity(spark: SparkSession, root: str) -> DataFrame:
+    from wayfarer.operators import monitoring
+
+    return monitoring.destination_review_velocity(_cleaned_features(spark, root))

@@ -447,3 +447,17 @@ m AS (
 c AS (SELECT *, mean_sentiment - lag(mean_sentiment) OVER (PARTITION BY district ORDER BY month) AS change FROM m),
 s AS (SELECT *, stddev_samp(change) OVER (PARTITION BY district) AS sd FROM c)
 SELECT district, month, reviews, mean_sentiment, change, coalesce(sd > 0 AND change < -2.0 * sd, false) AS drop_flag FROM s"""
+
+DESTINATION_REVIEW_VELOCITY_SQL = f"""WITH {ENRICHED_CTE},
+w AS (
+  SELECT destination, district_clean AS district, CAST(date_trunc('week', posted_at AT TIME ZONE 'UTC') AS DATE) AS week,
+         count(*) AS reviews
+  FROM enriched WHERE district_clean IS NOT NULL AND destination IS NOT NULL AND posted_at IS NOT NULL GROUP BY 1, 2, 3
+),
+t AS (
+  SELECT *, coalesce(sum(reviews) OVER (PARTITION BY destination, district ORDER BY (week - DATE '1970-01-05') // 7
+                                        RANGE BETWEEN 8 PRECEDING AND 1 PRECEDING), 0) / 8.0 AS trailing_mean
+  FROM w
+)
+SELECT destination, district, week, reviews, trailing_mean,
+       CASE WHEN trailing_mean > 0 THEN reviews / trailing_mean END AS ratio FROM t"""
