@@ -8,15 +8,21 @@ models start from it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from wayfarer.functions.cleaning import clean_key, grade_code, is_malformed_key
+from wayfarer.functions.text import char_count
+from wayfarer.operators import advisor, explain, ml, monitoring, planner, reports, scoring, whatif
 from wayfarer.operators import features as feat
-from wayfarer.operators import advisor, planner, reports, scoring
-from wayfarer.plans import preprocess
-from wayfarer.plans.preprocess import ScoringInputs, load_lexicon
-from wayfarer.sources.tables import RAW_INPUTS, read_csv_table, read_input, write_table
+from wayfarer.operators.planner import Taxonomy
+from wayfarer.plans import explanations, preprocess, training
+from wayfarer.plans.preprocess import ScoringInputs, load_lexicon, materialize
 from wayfarer.session import output_dir
+from wayfarer.sources.tables import RAW_INPUTS, read_csv_table, read_input, write_table
 
 _SCORED: dict[tuple[str, str], DataFrame] = {}
 
@@ -83,10 +89,6 @@ def enriched_reviews(spark: SparkSession, root: str) -> DataFrame:
 # Cleaning ------------------------------------------------------------------
 
 def clean_districts(spark: SparkSession, root: str) -> DataFrame:
-    from functools import reduce
-
-    from wayfarer.functions.cleaning import clean_key, is_malformed_key
-
     parts = [
         read_input(spark, root, name).select(F.lit(name).alias("source"), F.col(col).alias("district_raw"))
         for name, col in (("reviews", "district"), ("accommodations", "District"), ("places", "District"))
@@ -102,10 +104,6 @@ def clean_districts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def grade_codes(spark: SparkSession, root: str) -> DataFrame:
-    from functools import reduce
-
-    from wayfarer.functions.cleaning import grade_code
-
     parts = [read_input(spark, root, n).select(F.lit(n).alias("source"), F.col("Grade").alias("grade")) for n in ("accommodations", "places")]
     counted = reduce(DataFrame.unionByName, parts).groupBy("source", "grade").agg(F.count(F.lit(1)).alias("rows"))
     return counted.select("source", "grade", grade_code("grade").alias("grade_numeric"), "rows")
@@ -173,8 +171,6 @@ def tourist_by_country(spark: SparkSession, root: str) -> DataFrame:
     path = output_dir(spark, "tourist_by_country")
     write_table(feat.tourist_by_country(read_input(spark, root, "arrivals")), path, fmt="csv")
     schema = "country string, total_tourists bigint, avg_monthly_tourists double, home_cpi double"
-    from pyspark.sql import types as T
-
     return read_csv_table(spark, path, T._parse_datatype_string(schema))
 
 
@@ -300,8 +296,6 @@ _PLANS: dict[tuple[str, str], object] = {}
 
 
 def _taxonomy(spark: SparkSession, root: str):
-    from wayfarer.operators.planner import Taxonomy
-
     return Taxonomy.from_table(read_input(spark, root, "taxonomy"))
 
 
@@ -385,8 +379,6 @@ def stop_annotations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _legs(plan, tax) -> DataFrame:
-    from pyspark.sql import Window
-
     w = Window.partitionBy("plan_id").orderBy("stop_no")
     legs = plan.stops.select(
         "plan_id", "stop_no", "zone",
@@ -420,8 +412,6 @@ def trip_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trip_breakdown(spark: SparkSession, root: str) -> DataFrame:
-    from pyspark.sql import Window
-
     plan = trip_plan(spark, root)
     tags = plan.stops.select("plan_id", "stop_no", F.posexplode("tags").alias("i", "label")).select(
         "plan_id", F.lit("tag").alias("kind"), "label", (F.col("stop_no") * 1000 + F.col("i")).alias("seen")
@@ -472,8 +462,6 @@ _TRAINED: dict[tuple[str, str], object] = {}
 def trained(spark: SparkSession, root: str):
     """Split, search, fitted models and predictions for ``root``, trained once per session
     and saved under the output folder."""
-    from wayfarer.plans import training
-
     key = _key(spark, root)
     if key not in _TRAINED:
         n_iter = int(spark.conf.get(SEARCH_SETTINGS_CONF, str(SEARCH_SETTINGS)))
@@ -483,14 +471,10 @@ def trained(spark: SparkSession, root: str):
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import ml
-
     return ml.stratified_split(scored_table(spark, root))
 
 
 def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import ml
-
     return ml.stratified_folds(ml.stratified_split(scored_table(spark, root)), k=5, seed=42, rows=("train",))
 
 
@@ -513,16 +497,12 @@ def train_regressor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cross_validate(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.plans import training
-
     t = trained(spark, root)
     return training.cross_validate(scored_table(spark, root), t.split, t.bundle.setting, k=5)
 
 
 def predict_destinations(spark: SparkSession, root: str) -> DataFrame:
     """Loads the saved bundle (models and feature order) and scores the scored table."""
-    from wayfarer.operators import ml
-
     t = trained(spark, root)
     bundle = ml.ModelBundle.load(f"{t.path}/models")
     return ml.predict(bundle, scored_table(spark, root)).select(
@@ -531,26 +511,18 @@ def predict_destinations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import ml
-
     return ml.classification_metrics(trained(spark, root).predictions)
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import ml
-
     return ml.regression_metrics(trained(spark, root).predictions)
 
 
 def classification_report(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import ml
-
     return ml.classification_report(trained(spark, root).predictions.where(F.col("split") == "test"))
 
 
 def confusion_matrix(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import ml
-
     return ml.confusion_matrix(trained(spark, root).predictions.where(F.col("split") == "test"))
 
 
@@ -565,8 +537,6 @@ def prediction_residuals(spark: SparkSession, root: str) -> DataFrame:
 
 def scenario_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Predictions for the valid scenarios; rejected scenarios are written with their reason."""
-    from wayfarer.operators import ml, whatif
-
     feats, rejected = whatif.scenario_features(read_input(spark, root, "scenarios"))
     write_table(rejected, output_dir(spark, "rejected_scenarios"))
     bundle = trained(spark, root).bundle
@@ -586,8 +556,6 @@ _EXPLAINED: dict[tuple[str, str, str], DataFrame] = {}
 
 def _explanation(spark: SparkSession, root: str, part: str, build) -> DataFrame:
     """One explanation table, built on first use and kept for the session."""
-    from wayfarer.plans.preprocess import materialize
-
     key = (*_key(spark, root), part)
     if key not in _EXPLAINED:
         _EXPLAINED[key] = materialize(build())
@@ -595,8 +563,6 @@ def _explanation(spark: SparkSession, root: str, part: str, build) -> DataFrame:
 
 
 def shap_values(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.plans import explanations
-
     def build():
         t = trained(spark, root)
         return explanations.attributions(scored_table(spark, root), t.bundle, f"{t.path}/models/regressor")
@@ -605,26 +571,18 @@ def shap_values(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shap_importance(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import explain
-
     return _explanation(spark, root, "shap_importance", lambda: explain.shap_importance(shap_values(spark, root)))
 
 
 def shap_dependence(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import explain
-
     return explain.shap_dependence(shap_values(spark, root), shap_importance(spark, root), 6)
 
 
 def shap_waterfall(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import explain
-
     return explain.shap_waterfall(shap_values(spark, root), reports.select_exemplars(scored_table(spark, root)))
 
 
 def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import explain, ml
-
     def build():
         bundle = trained(spark, root).bundle
         return explain.permutation_importance(
@@ -635,8 +593,6 @@ def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def importance_table(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import explain
-
     return explain.importance_table(shap_importance(spark, root), permutation_importance(spark, root))
 
 
@@ -645,14 +601,10 @@ def _top_features(spark: SparkSession, root: str, k: int = 6) -> list[str]:
 
 
 def _grid(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import explain
-
     return _explanation(spark, root, "grid", lambda: explain.dependence_grid(scored_table(spark, root), _top_features(spark, root)))
 
 
 def partial_dependence(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import explain, ml
-
     bundle = trained(spark, root).bundle
     return explain.partial_dependence(
         scored_table(spark, root), _grid(spark, root), _top_features(spark, root), lambda d: ml.regress(d, bundle.regressor, bundle.features)
@@ -660,8 +612,6 @@ def partial_dependence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ice_curves(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import explain, ml
-
     bundle = trained(spark, root).bundle
     return explain.ice_curves(
         scored_table(spark, root), _grid(spark, root), _top_features(spark, root), lambda d: ml.regress(d, bundle.regressor, bundle.features)
@@ -669,23 +619,17 @@ def ice_curves(spark: SparkSession, root: str) -> DataFrame:
 
 
 def target_correlations(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import explain
-
     scored = scored_table(spark, root)
     return _explanation(spark, root, "correlations", lambda: explain.target_correlations(scored, scoring.feature_columns(scored)))
 
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import explain
-
     top = [r["feature"] for r in target_correlations(spark, root).orderBy("rank").collect()]
     return explain.correlation_matrix(scored_table(spark, root), top + ["experience_score"])
 
 
 def model_explanations(spark: SparkSession, root: str) -> DataFrame:
     """Runs the whole explanation stage and saves its tables; returns the importance table."""
-    from wayfarer.plans import explanations
-
     t = trained(spark, root)
     out = output_dir(spark, "explanations")
     e = explanations.explain_models(scored_table(spark, root), t.bundle, f"{t.path}/models", output=out)
@@ -700,40 +644,27 @@ def _cleaned_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def destination_monthly_sentiment(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import monitoring
-
     return monitoring.destination_monthly_sentiment(_cleaned_features(spark, root))
 
 
 def duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import monitoring
-
     return monitoring.duplicate_reviews(_reviews(spark, root))
 
 
 def approx_destinations_per_district(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import monitoring
-
     return monitoring.approx_destinations_per_district(feat.cleaned_reviews(_reviews(spark, root)))
 
 
 def review_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.functions.text import char_count
-    from wayfarer.operators import monitoring
-
     cleaned = feat.cleaned_reviews(_reviews(spark, root)).withColumn("review_length", char_count("review"))
     return monitoring.review_length_quantiles(cleaned)
 
 
 def heavy_hitter_destinations(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import monitoring
-
     return monitoring.heavy_hitter_destinations(feat.cleaned_reviews(_reviews(spark, root)))
 
 
 def late_review_audit(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import monitoring
-
     return monitoring.late_review_audit(_reviews(spark, root))
 
 
@@ -744,12 +675,8 @@ def reset_cache() -> None:
 
 
 def district_sentiment_drift(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import monitoring
-
     return monitoring.district_sentiment_drift(_cleaned_features(spark, root))
 
 
 def destination_review_velocity(spark: SparkSession, root: str) -> DataFrame:
-    from wayfarer.operators import monitoring
-
     return monitoring.destination_review_velocity(_cleaned_features(spark, root))
