@@ -81,17 +81,17 @@ def test_tree_shap_equals_brute_force(spark):
     ys = np.sin(xs[:, 0]) + xs[:, 1] * xs[:, 2] + 0.1 * xs[:, 3]
     df = spark.createDataFrame([(*map(float, x), float(y)) for x, y in zip(xs, ys)], "a double, b double, c double, d double, y double")
     data = VectorAssembler(inputCols=["a", "b", "c", "d"], outputCol="features").transform(df)
-    model = GBTRegressor(maxIter=3, maxDepth=3, labelCol="y", seed=1).fit(data)
+    model = GBTRegressor(maxIter=4, maxDepth=4, minInstancesPerNode=2, labelCol="y", seed=1).fit(data)
     path = tempfile.mkdtemp(prefix="wayfarer-tree-") + "/m"
     model.write().save(path)
     trees = treeshap.read_trees(path, model.treeWeights, spark)
     preds = [r[0] for r in model.transform(data).select("prediction").collect()]
     feats = range(4)
+    everything = treeshap.shap_batch(xs, [p for t in trees for p in treeshap.leaf_paths(t)], 4)
+    assert np.allclose(everything.sum(axis=1) + treeshap.base_value(trees), preds, atol=1e-9)
     for row in range(5):
         x = xs[row]
-        phi = np.zeros(4)
-        for t in trees:
-            treeshap.tree_shap(t, x, phi)
+        phi = treeshap.shap_batch(x[None, :], [p for t in trees for p in treeshap.leaf_paths(t)], 4)[0]
         assert math.isclose(treeshap.base_value(trees) + phi.sum(), preds[row], abs_tol=1e-9)
         brute = np.zeros(4)
         for t in trees:
