@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wayfarer.functions.cleaning import clean_key, grade_code, is_malformed_key
 from wayfarer.functions.text import char_count
@@ -22,7 +21,7 @@ from wayfarer.operators.planner import Taxonomy
 from wayfarer.plans import explanations, preprocess, training
 from wayfarer.plans.preprocess import ScoringInputs, load_lexicon, materialize
 from wayfarer.session import output_dir
-from wayfarer.sources.tables import RAW_INPUTS, read_csv_table, read_input, write_table
+from wayfarer.sources.tables import COUNTRY_SCHEMA, RAW_INPUTS, read_csv_table, read_input, write_table
 
 _SCORED: dict[tuple[str, str], DataFrame] = {}
 
@@ -170,8 +169,7 @@ def tourist_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Writes the country table as headered CSV and returns it as read back."""
     path = output_dir(spark, "tourist_by_country")
     write_table(feat.tourist_by_country(read_input(spark, root, "arrivals")), path, fmt="csv")
-    schema = "country string, total_tourists bigint, avg_monthly_tourists double, home_cpi double"
-    return read_csv_table(spark, path, T._parse_datatype_string(schema))
+    return read_csv_table(spark, path, COUNTRY_SCHEMA)
 
 
 def national_context(spark: SparkSession, root: str) -> DataFrame:
