@@ -75,7 +75,7 @@ def with_text_features(reviews: DataFrame, lexicon: Lexicon, text: str = "review
 
 def review_tokens(reviews: DataFrame, text: str = "review", key: str = "review_id") -> DataFrame:
     """One row per review and token, with the token's 1-based position."""
-    return reviews.select(key, F.posexplode(tokenize(text)).alias("pos", "token")).select(
+    return spread_small_input(reviews).select(key, F.posexplode(tokenize(text)).alias("pos", "token")).select(
         key, (F.col("pos") + 1).cast("int").alias("pos"), "token"
     )
 
