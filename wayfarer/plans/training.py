@@ -9,6 +9,7 @@ tables (leaderboard, metrics, parameters) as Parquet.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -74,8 +75,10 @@ def train_models(
     search = ml.search_results(fold_scores, settings)
     board = ml.leaderboard(fold_scores, search)
     best = ml.best_setting(search, settings)
-    classifiers = ml.fit_classifier(train, features, best, seed=seed)
-    regressor = ml.fit_regressor(train, features, best, seed=seed)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        fit_c = pool.submit(ml.fit_classifier, train, features, best, seed=seed)
+        fit_r = pool.submit(ml.fit_regressor, train, features, best, seed=seed)
+        classifiers, regressor = fit_c.result(), fit_r.result()
     bundle = ml.ModelBundle(features, classifiers, regressor, best)
     pred = materialize(_prediction_table(scored, split, bundle))
     metrics = materialize(metrics_long(pred))
