@@ -86,9 +86,27 @@ def train_models(
     result = TrainingResult(split, folds, fold_scores, search, board, bundle, pred, metrics)
     if output:
         save_training(result, output)
+        check_reload(scored, result)
     return result
 
 
+RELOAD_TOLERANCE = 1e-12
+
+
+def check_reload(scored: DataFrame, result: TrainingResult) -> None:
+    """Reload the saved bundle, rescore every row and require the same probabilities and scores."""
+    reloaded = ml.ModelBundle.load(f"{result.path}/models")
+    again = ml.predict(reloaded, scored).select(
+        *KEYS, *[F.col(c).alias(f"__{c}") for c in (*ml.PROB_COLS, "predicted_score")]
+    )
+    diffs = again.join(result.predictions, list(KEYS)).agg(
+        *[F.max(F.abs(F.col(f"__{c}") - F.col(c))).alias(c) for c in (*ml.PROB_COLS, "predicted_score")]
+    ).first()
+    worst = max((v or 0.0) for v in diffs)
+    if worst > RELOAD_TOLERANCE:
+        raise RuntimeError(f"reloaded models differ from the fitted ones by {worst}")
+
+
 def save_training(result: TrainingResult, output: str) -> str:
     result.bundle.save(f"{output}/models")
     write_table(result.leaderboard, f"{output}/tuning_leaderboard")
