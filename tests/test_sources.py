@@ -72,3 +72,22 @@ def test_load_outputs_after_preprocessing(spark, sf0001):
     assert loaded["reviews"] is not None and loaded["arrivals"] is not None
     assert loaded["importance"] is None
     assert loaded["arrivals"].count() == read_input(spark, sf0001, "arrivals").where("originCountry IS NOT NULL").select("originCountry").distinct().count()
+
+
+def test_scoring_from_csv_drops_equals_parquet(spark, odd):
+    from pyspark.sql import functions as F
+
+    from wayfarer.plans import preprocess
+
+    drop = tempfile.mkdtemp(prefix="wayfarer-drop-")
+    for name in ("reviews", "accommodations", "places", "listings", "arrivals", "lexicon"):
+        write_table(read_input(spark, odd, name), f"{drop}/{name}.csv", fmt="csv")
+    from_csv = preprocess.score_destinations(preprocess.ScoringInputs.read(spark, drop, "csv"))
+    from_parquet = preprocess.score_destinations(preprocess.ScoringInputs.read(spark, odd))
+    assert from_csv.count() == from_parquet.count()
+    j = from_csv.alias("a").join(from_parquet.alias("b"), ["destination", "district"])
+    r = j.agg(
+        F.count("*"), F.max(F.abs(F.col("a.experience_score") - F.col("b.experience_score"))),
+        F.sum((F.col("a.review_count") != F.col("b.review_count")).cast("int")),
+    ).first()
+    assert r[0] == from_parquet.count() and r[1] < 1e-12 and r[2] == 0

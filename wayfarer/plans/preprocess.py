@@ -45,14 +45,15 @@ class ScoringInputs:
     lexicon: Lexicon
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str) -> "ScoringInputs":
+    def read(cls, spark: SparkSession, root: str, fmt: str = "parquet") -> "ScoringInputs":
+        """The five raw inputs and the lexicon, as Parquet or headered CSV files."""
         return cls(
-            read_input(spark, root, "reviews"),
-            read_input(spark, root, "accommodations"),
-            read_input(spark, root, "places"),
-            read_input(spark, root, "listings"),
-            read_input(spark, root, "arrivals"),
-            load_lexicon(spark, root),
+            read_input(spark, root, "reviews", fmt),
+            read_input(spark, root, "accommodations", fmt),
+            read_input(spark, root, "places", fmt),
+            read_input(spark, root, "listings", fmt),
+            read_input(spark, root, "arrivals", fmt),
+            Lexicon.from_table(read_input(spark, root, "lexicon", fmt)),
         )
 
 
@@ -96,7 +97,7 @@ def class_distribution(scored: DataFrame) -> DataFrame:
     )
 
 
-def run_preprocessing(spark: SparkSession, input_root: str, output_root: str | None = None) -> dict[str, str]:
+def run_preprocessing(spark: SparkSession, input_root: str, output_root: str | None = None, fmt: str = "parquet") -> dict[str, str]:
     """Run the whole stage and write its outputs; returns the written folders.
 
     Outputs: ``enriched_reviews``, ``scored`` (Parquet and headered CSV),
@@ -104,7 +105,7 @@ def run_preprocessing(spark: SparkSession, input_root: str, output_root: str | N
     ``class_distribution``.  The class distribution is also logged.
     """
     root = output_root or output_dir(spark, "preprocess")
-    inputs = ScoringInputs.read(spark, input_root)
+    inputs = ScoringInputs.read(spark, input_root, fmt)
     paths = {
         "enriched_reviews": f"{root}/enriched_reviews",
         "scored": f"{root}/scored",

@@ -57,18 +57,28 @@ CSV_NULL_MARKER = "\u0000"
 NULL_MARKERS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "n/a", "<NA>")
 
 
-def table_path(root: str, name: str) -> str:
-    return f"{root.rstrip('/')}/{name}.parquet"
+def table_path(root: str, name: str, fmt: str = "parquet") -> str:
+    return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_input(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one input table from ``root`` with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(root, name))
+def read_input(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
+    """Read one input table from ``root`` with its declared schema.
+
+    ``fmt`` is ``parquet`` (``<root>/<name>.parquet``) or ``csv`` for headered
+    CSV drops (``<root>/<name>.csv``, a file or a folder of part files); CSV
+    cannot hold the array column of ``trip_requests``.
+    """
+    schema = INPUT_SCHEMAS[name]
+    if fmt == "csv":
+        if any(isinstance(f.dataType, T.ArrayType) for f in schema.fields):
+            raise ValueError(f"{name} has array columns and cannot be read from CSV")
+        return read_csv_table(spark, table_path(root, name, "csv"), schema)
+    return spark.read.schema(schema).parquet(table_path(root, name))
 
 
-def read_inputs(spark: SparkSession, root: str, names: Iterable[str] | None = None) -> dict[str, DataFrame]:
+def read_inputs(spark: SparkSession, root: str, names: Iterable[str] | None = None, fmt: str = "parquet") -> dict[str, DataFrame]:
     names = list(names) if names is not None else list(INPUT_SCHEMAS)
-    return {n: read_input(spark, root, n) for n in names}
+    return {n: read_input(spark, root, n, fmt) for n in names}
 
 
 def clean_headers(df: DataFrame) -> DataFrame:
