@@ -53,12 +53,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    conf = sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running these jobs")
         conf = tempfile.mkdtemp(prefix="wayfarer-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", conf)
     sc.setCheckpointDir(conf)
     return sc.getCheckpointDir() or conf
 
