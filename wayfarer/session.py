@@ -7,7 +7,6 @@ only a local session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -77,15 +76,6 @@ def output_dir(spark: SparkSession, name: str | None = None) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a local path can be handed to Python file APIs."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 def hadoop_path(spark: SparkSession, path: str):
     """A Hadoop ``Path`` and its file system, for listing, existence checks and markers."""
     sc = spark.sparkContext
