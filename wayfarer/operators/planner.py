@@ -383,7 +383,11 @@ def plan_trips(scored: DataFrame, requests: DataFrame, tax: Taxonomy) -> TripPla
     reqs = reqs.withColumn("plan_id", F.concat_ws("\u001d", "profile_id", F.col("n").cast("string"), gems_wanted.cast("string")))
     reqs = materialize(reqs)
     plans = reqs.select("plan_id", "profile_id", "n", gems_wanted.alias("gems")).distinct()
-    diverse = greedy_picks(cands, plans.select("plan_id", "profile_id", "n"))
+    # The greedy pick depends on (profile, n) only; plans with and without gem backfill share it.
+    walk_key = F.concat_ws("\u001d", "profile_id", F.col("n").cast("string"))
+    walks = plans.select(walk_key.alias("plan_id"), "profile_id", "n").distinct()
+    shared = greedy_picks(cands, walks).withColumnRenamed("plan_id", "__walk")
+    diverse = plans.select("plan_id", walk_key.alias("__walk")).join(shared, "__walk").drop("__walk")
     flagged = gem_flags(cands)
     gems = first_gems(flagged)
     gem_plans = plans.where("gems")
