@@ -107,7 +107,7 @@ class LanguageModel:
                 root[code] = (base + state) * n_codes * 2 + 1
             own = np.tile(root, (len(moves), 1))
             own[:, 0] = (base + np.arange(len(moves))) * n_codes * 2
-            for state, known in enumerate(moves):
+            for state, known in enumerate(moves[1:], 1):  # at the root every step begins a phrase
                 for code, after in known.items():
                     own[state, code] = (base + after) * n_codes * 2
             roots.append(base * n_codes)
@@ -121,7 +121,7 @@ class LanguageModel:
     def phrases(self, lanes: np.ndarray) -> np.ndarray:
         """Number of phrases per language (rows) and lane (columns); ``lanes`` holds one step per row."""
         state = np.repeat(self.roots[:, None], lanes.shape[1], axis=1)
-        count = np.ones(state.shape, np.int32)
+        count = np.zeros(state.shape, np.int32)
         for codes in lanes:
             after = self.steps[state + codes]
             count += after & 1

@@ -21,7 +21,7 @@ FILTER_WORDS = 1 << 18  # 64-bit words of the membership filters
 
 
 def _word_hashes(text: Column) -> Column:
-    words = F.split(F.translate(F.lower(text), "\t\r\n\f\v", "     "), " ", -1)
+    words = F.split(F.replace(F.replace(F.lower(text), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), " ", -1)
     return F.array_remove(F.transform(words, lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
 
 
@@ -39,7 +39,7 @@ def _dense(df: DataFrame, slots: int, name: str) -> DataFrame:
 
 def _rarity(docs: DataFrame) -> DataFrame:
     """Occurrences of words per slot over all documents, on a logarithmic scale of 0 to 127."""
-    words = docs.select(F.explode(_word_hashes(F.col("text"))).alias("h"))
+    words = docs.select(F.explode(_word_hashes(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("h"))
     counts = words.groupBy(_slot(F.col("h"), RARITY_SLOTS).alias("slot")).count()
     scale = F.least(F.lit(127), F.round(3 * F.log2("count"))).cast("tinyint")
     return _dense(counts.select("slot", scale.alias("value")), RARITY_SLOTS, "rarity")
@@ -63,13 +63,27 @@ def _lines(docs: DataFrame, rarity: DataFrame) -> DataFrame:
     """One row per line with words: ``id``, ``line``, ``words`` (distinct, from rare to frequent) and
     ``key``, a hash of the set. The rarity sits in a word's top bits, above its hash."""
     rank = lambda h: F.shiftleft(F.element_at("slots", _slot(h, RARITY_SLOTS) + 1).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
-    words = lambda line: F.array_sort(F.array_distinct(F.transform(_word_hashes(line), rank)))
+    words = lambda line: F.sort_array(F.array_distinct(F.transform(_word_hashes(line), rank)))
     # The table of slots has one row of fixed size.
     sets = docs.crossJoin(F.broadcast(rarity)).select("id", F.transform(F.split("text", "\n", -1), words).alias("sets"))
     lines = sets.select("id", F.posexplode("sets").alias("line", "words")).where(F.size("words") > 0)
     return lines.withColumn("key", F.xxhash64("words"))
 
 
+def _plausible(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """Drops pairs whose rarest words already differ too much. Both heads are in the same order, so a
+    word of one that sorts before the end of the other and is not in it is missing from that line."""
+    late = heads.select("key", "n", F.col("prefix").alias("head"))
+    early = heads.select(F.col("key").alias("early_key"), F.col("n").alias("early_n"), F.col("prefix").alias("early_head"))
+    overlap = F.ceil(percent * (F.col("n") + F.col("early_n")) / (100 + percent))
+
+    def missing(own: str, other: str) -> Column:
+        return F.size(F.filter(F.array_except(own, other), lambda x: x < F.element_at(other, -1)))
+
+    near = (missing("head", "early_head") <= F.col("n") - overlap) & (missing("early_head", "head") <= F.col("early_n") - overlap)
+    return pairs.join(late, "key").join(early, "early_key").where(near).select(pairs.columns)
+
+
 def _verified(pairs: DataFrame, docs: DataFrame, rarity: DataFrame, percent: int) -> DataFrame:
     """Keys of the later lines of those ``pairs`` (``early_id``, ``early_key``, ``id``, ``key``) whose full sets match."""
     wanted = pairs.select("id", "key").union(pairs.select("early_id", "early_key")).distinct()
@@ -100,7 +114,7 @@ def duplicate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     # Smaller sets match only if they are equal.
     rare = lines.where(F.col("n") * (100 - percent) >= percent)
-    words = rare.select(F.explode("prefix").alias("word"), "key")
+    words = rare.select(F.explode("prefix").alias("word"), "key").repartition("word")  # nearly all words are rare
     shared = words.groupBy("word").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("word")
     shared = stored(shared, "shared_words")
     index = rare.select("id", "line", "key", "n", F.posexplode("prefix").alias("at", "word")).where(_maybe(_members(shared), "word"))
@@ -115,7 +129,10 @@ def duplicate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     chosen = [F.col("e.place.id").alias("early_id"), F.col("e.key").alias("early_key"), F.col("l.place.id").alias("id"), F.col("l.key").alias("key")]
     first = index.groupBy("word").agg(F.min(F.struct("place", "key", "n", "at")).alias("f")).select("word", "f.*")
     stars = index.alias("l").join(first.alias("e"), (F.col("l.word") == F.col("e.word")) & (F.col("l.key") != F.col("e.key")) & fits("e", "l"))
-    stars = stored(stars.select(*chosen).dropDuplicates(["early_key", "key"]), "stars")
+    heads = index.select("key").distinct().join(rare.select("key", "n", "prefix"), "key").dropDuplicates(["key"])
+    heads = stored(heads, "heads")
+    stars = stars.select(*chosen).dropDuplicates(["early_key", "key"])
+    stars = stored(_plausible(stars, heads, percent), "stars")
     matched = stored(_verified(stars, docs, rarity, percent), "matched")
 
     still = index.join(matched, "key", "left_anti")
@@ -124,7 +141,7 @@ def duplicate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
         (F.col("l.word") == F.col("e.word")) & (F.col("e.place") < F.col("l.place")) & (F.col("l.key") != F.col("e.key")) & fits("e", "l"),
     )
     rest = rest.select(*chosen).dropDuplicates(["early_key", "key"]).join(stars.select("early_key", "key"), ["early_key", "key"], "left_anti")
-    rest = stored(rest.select(*pair), "rest")
+    rest = stored(_plausible(rest.select(*pair), heads, percent), "rest")
     matched = matched.union(_verified(rest, docs, rarity, percent))
 
     places = lines.select("key", F.struct("id", "line").alias("place"))
