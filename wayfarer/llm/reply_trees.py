@@ -60,14 +60,15 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
     while len(jumps) <= most and not jumps[-1].where("up is not null").isEmpty():
         last = jumps[-1]
         above = last.select("conv_id", F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("length").alias("steps"))
-        further = last.join(above, ["conv_id", "up"], "left").select(
+        # Messages whose root is reached are done; only the others take part in the next join.
+        further = last.where("up is not null").join(above, ["conv_id", "up"], "left").select(
             "conv_id",
             "node",
             F.col("next").alias("up"),
             (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
             (F.col("length") + F.coalesce("steps", F.lit(0))).alias("length"),
         )
-        jumps.append(stored(further, "jumps"))
+        jumps.append(stored(further.unionByName(last.where("up is null")), "jumps"))
 
     answered = jumps[0].where("up is not null").select("conv_id", F.col("up").alias("node")).distinct()
     leaves = jumps[-1].where("up is null").join(answered, ["conv_id", "node"], "left_anti")
@@ -80,7 +81,8 @@ def best_paths(messages: DataFrame, per_tree: int = 1) -> DataFrame:
         here = F.struct("node", "back")
         there = F.struct(F.col("up").alias("node"), (F.col("back") + (1 << level)).alias("back"))
         both = F.when(F.col("up").isNull(), F.array(here)).otherwise(F.array(here, there))
-        reached = reached.join(jumps[level].select("conv_id", "node", "up"), ["conv_id", "node"])
+        further = jumps[level].where("up is not null").select("conv_id", "node", "up")
+        reached = reached.join(further, ["conv_id", "node"], "left")
         reached = reached.select("conv_id", "leaf_id", F.explode(both).alias("at")).select("conv_id", "leaf_id", "at.*")
     return reached.withColumnRenamed("node", "message_id")
 
