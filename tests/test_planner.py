@@ -54,6 +54,7 @@ def _brute_force(cat_rows, requests, tax):
                     break
                 if g["destination"] not in names:
                     picks.append((g["destination"], g["district"], g["zone"], "gem"))
+                    names.add(g["destination"])
         ranks = {c["destination"] + "\u0000" + c["district"]: c["route_rank"] for c in cat_rows}
         ordered = sorted(enumerate(picks, 1), key=lambda t: (ranks[t[1][0] + "\u0000" + t[1][1]], t[0]))
         out[r["request_id"]] = [(i, pk, p[0], p[1], p[2], p[3]) for i, (pk, p) in enumerate(ordered, 1)]
@@ -98,3 +99,13 @@ def test_tags_match_substrings(spark):
     df = spark.createDataFrame([("Steamer Pier", "north"), ("Old Fort", "glen"), ("Quiet Spot", "east"), ("Tea Bay", "x")], "destination string, district string")
     got = [r[0] for r in df.select(planner.tags_of(F.col("destination"), F.col("district"), tax)).collect()]
     assert got == [["Plantations"], ["Peaks"], ["General"], ["Plantations", "Shoreline"]]
+
+
+def test_gems_of_one_name_are_added_once(spark):
+    from wayfarer.operators.planner import backfill
+
+    picks = spark.createDataFrame([(1, 1, "Bay", "north", "N")], "plan_id int, pick_no int, destination string, district string, zone string")
+    plans = spark.createDataFrame([(1, "p", 4)], "plan_id int, profile_id string, n int")
+    gems = spark.createDataFrame([("p", 1, "Cove", "east", "E"), ("p", 2, "Cove", "west", "W")], "profile_id string, gem_no int, destination string, district string, zone string")
+    got = backfill(picks, plans, gems).collect()
+    assert [(r.pick_no, r.destination, r.district, r.source) for r in got] == [(1, "Bay", "north", "diverse"), (2, "Cove", "east", "gem")]

@@ -56,3 +56,21 @@ def test_scored_table_columns_and_ranges(spark, sf0001):
     r = scored.agg(F.min("experience_score"), F.max("experience_score"), F.min("avg_sentiment"), F.max("avg_sentiment")).first()
     assert 0.0 <= r[0] <= r[1] <= 1.0 and -1.0 <= r[2] <= r[3] <= 1.0
     assert scored.where(F.col("destination").isNull() | F.col("district").isNull()).count() == 0
+
+
+def test_rental_supply_per_district(spark):
+    from wayfarer.operators.features import district_rental_supply
+
+    listings = spark.createDataFrame([(1, "a", "4", "2"), (1, "a", "4", "2"), (2, "a", "New", "3"), (3, "a", "1", "9")], "listing_id bigint, roomType string, stars string, numberOfGuests string")
+    places = spark.createDataFrame([(1, " North "), (2, "north"), (3, None)], "listing_id bigint, district string")
+    assert [tuple(r) for r in district_rental_supply(listings, places).collect()] == [("north", 4.0, 3, 7 / 3, 0.0, 7.0)]
+
+
+def test_name_variants(spark):
+    from wayfarer.operators.features import destination_name_variants
+
+    names = [(1, "Blue Bay", "n"), (2, "blue  bay ", "N"), (3, "blue  bay ", "n"), (3, "blue  bay ", "n"), (4, "Blue Bay", "s"), (5, "Cove", "n")]
+    rows = [(i, n, d, "x", None, None) for i, n, d in names]
+    df = spark.createDataFrame(rows, "review_id bigint, destination string, district string, review string, posted_at timestamp, ingested_at timestamp")
+    got = {tuple(r) for r in destination_name_variants(df).collect()}
+    assert got == {("Blue Bay", "n", "blue  bay ", 1), ("blue  bay ", "n", "blue  bay ", 2)}

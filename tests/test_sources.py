@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import tempfile
 
+import pytest
+
 from wayfarer.sources.tables import INPUT_SCHEMAS, read_csv_table, read_input, write_table
 
 
@@ -71,7 +73,20 @@ def test_load_outputs_after_preprocessing(spark, sf0001):
     assert loaded["scored"].count() > 0
     assert loaded["reviews"] is not None and loaded["arrivals"] is not None
     assert loaded["importance"] is None
-    assert loaded["arrivals"].count() == read_input(spark, sf0001, "arrivals").where("originCountry IS NOT NULL").select("originCountry").distinct().count()
+    arrivals = read_input(spark, sf0001, "arrivals")
+    assert loaded["arrivals"].drop("month_num").exceptAll(arrivals).isEmpty() and loaded["arrivals"].count() == arrivals.count()
+    assert loaded["countries"].count() == arrivals.where("originCountry IS NOT NULL").select("originCountry").distinct().count()
+
+
+def test_csv_is_read_by_column_name(spark, tmp_path):
+    from wayfarer.sources.tables import INPUT_SCHEMAS, read_csv_table
+
+    (tmp_path / "places.csv").write_text('Type,Grade, Name ,extra,District,place_id\nSpa,A,"Blue, Lagoon",x,north,7\n')
+    row = read_csv_table(spark, str(tmp_path / "places.csv"), INPUT_SCHEMAS["places"]).first()
+    assert tuple(row) == (7, "Blue, Lagoon", "Spa", "north", "A")
+    (tmp_path / "short.csv").write_text("Type,Name\nSpa,x\n")
+    with pytest.raises(ValueError, match="place_id"):
+        read_csv_table(spark, str(tmp_path / "short.csv"), INPUT_SCHEMAS["places"])
 
 
 def test_scoring_from_csv_drops_equals_parquet(spark, odd):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.sources.tables import spread_small_input
-from wayfarer.functions.cleaning import clean_key, grade_code, is_malformed_key, month_number, parse_decimal
+from wayfarer.functions.cleaning import WHITE_SPACE, clean_key, grade_code, is_malformed_key, month_number, parse_decimal
 from wayfarer.functions.text import (
     Lexicon,
     caps_ratio,
@@ -216,6 +216,31 @@ def listing_stats_by_room_type(listings: DataFrame) -> DataFrame:
     )
 
 
+def district_rental_supply(listings: DataFrame, locations: DataFrame) -> DataFrame:
+    """Rental listings per clean district: ratings, number and capacity. Listings without a known
+    district count nowhere."""
+    placed = locations.select("listing_id", clean_key("district").alias("district")).where("district is not null")
+    return listing_numbers(listings).join(placed, "listing_id").groupBy("district").agg(
+        F.avg("stars_value").alias("rental_avg_rating"),
+        F.count(F.lit(1)).alias("rental_total_listings"),
+        F.avg("guests_value").alias("rental_avg_guests"),
+        F.stddev_samp("stars_value").alias("rental_rating_std"),
+        _zero(F.sum("guests_value")).cast("double").alias("rental_total_capacity"),
+    )
+
+
+def destination_name_variants(reviews: DataFrame) -> DataFrame:
+    """Spellings of one destination that differ only in letter case or white space, which would split
+    its score, with the most reviewed spelling of each as the one to prefer."""
+    rows = cleaned_reviews(reviews).where("destination is not null")
+    counts = rows.groupBy("destination", F.col("district_clean").alias("district")).agg(F.count_distinct("review_id").alias("reviews"))
+    counts = counts.withColumn("name", F.regexp_replace(clean_key("destination"), WHITE_SPACE + "+", " "))
+    groups = counts.groupBy("district", "name").agg(
+        F.count(F.lit(1)).alias("spellings"), F.min(F.struct(-F.col("reviews"), "destination"))["destination"].alias("preferred")
+    )
+    return counts.join(groups.where("spellings > 1"), ["district", "name"]).select("destination", "district", "preferred", "reviews")
+
+
 def arrival_months(arrivals: DataFrame) -> DataFrame:
     """Arrivals rows with their month number; NULL where the month name cannot be read."""
     return arrivals.withColumn("month_num", month_number("month"))

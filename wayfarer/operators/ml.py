@@ -170,7 +170,7 @@ class ModelBundle:
             m.write().save(f"{path}/classifier_{c}")
         if self.regressor is not None:
             self.regressor.write().save(f"{path}/regressor")
-        meta = {"features": self.features, "setting": self.setting.as_dict(), "metrics": self.metrics, "classes": len(self.classifiers)}
+        meta = {"features": self.features, "setting": self.setting.as_dict(), "metrics": self.metrics, "classes": len(self.classifiers), "has_regressor": self.regressor is not None}
         from pyspark.sql import SparkSession
 
         active = SparkSession.getActiveSession()
@@ -184,15 +184,12 @@ class ModelBundle:
         spark = SparkSession.getActiveSession()
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         clfs = [GBTClassificationModel.load(f"{path}/classifier_{c}") for c in range(meta["classes"])]
-        try:
-            reg = GBTRegressionModel.load(f"{path}/regressor")
-        except Exception:  # a bundle may hold the classifier only
-            reg = None
+        reg = GBTRegressionModel.load(f"{path}/regressor") if meta["has_regressor"] else None
         return cls(meta["features"], clfs, reg, Setting(**meta["setting"]), meta.get("metrics", {}))
 
 
 def _prepared(df: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
-    return _with_early_stop_flag(assemble(df, features), seed).coalesce(1).cache()
+    return _with_early_stop_flag(assemble(df, features), seed).cache()
 
 
 def fit_classifier(train: DataFrame, features: Sequence[str], setting: Setting, label: str = "experience_class", seed: int = 42) -> list[GBTClassificationModel]:

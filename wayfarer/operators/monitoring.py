@@ -93,6 +93,7 @@ def heavy_hitter_destinations(cleaned: DataFrame, share: float = HEAVY_SHARE) ->
 def late_review_audit(reviews: DataFrame, slack: str = LATE_SLACK) -> DataFrame:
     """Reviews that arrived after the event-time watermark (the latest posting time seen
     before them in arrival order, minus ``slack``) had passed their posting time."""
+    reviews = reviews.select("review_id", "destination", "district", "posted_at", "ingested_at")  # the text stays out of all shuffles
     rows = reviews.dropDuplicates(["review_id"]).where(F.col("posted_at").isNotNull())
     order = [F.col("ingested_at"), F.col("review_id")]
     seen = max_before(rows, order, "posted_at", "__seen")

@@ -292,7 +292,9 @@ def backfill(picks: DataFrame, plans: DataFrame, gems: DataFrame) -> DataFrame:
     j = plans.join(per_plan, "plan_id", "left").join(gem_lists, "profile_id", "left")
     stops = F.coalesce(F.col("stops"), F.array().cast(per_plan.schema["stops"].dataType))
     names = F.transform(stops, lambda s: s["destination"])
-    fresh = F.filter(F.coalesce(F.col("gems"), F.array().cast(gem_lists.schema["gems"].dataType)), lambda g: ~F.array_contains(names, g["destination"]))
+    offered = F.coalesce(F.col("gems"), F.array().cast(gem_lists.schema["gems"].dataType))
+    offered_before = lambda g, i: F.exists(F.slice(offered, F.lit(1), i), lambda x: x["destination"] == g["destination"])
+    fresh = F.filter(offered, lambda g, i: ~F.array_contains(names, g["destination"]) & ~offered_before(g, i))
     room = F.greatest(F.col("n") - F.size(stops), F.lit(0))
     added = F.slice(fresh, 1, room)
     tagged_added = F.transform(added, lambda g, i: F.struct((F.size(stops) + i + 1).alias("pick_no"), g["destination"].alias("destination"), g["district"].alias("district"), g["zone"].alias("zone"), F.lit("gem").alias("source")))

@@ -84,7 +84,7 @@ def wide_feature_table(
         sentiment_indicators(stats)
         .join(accommodation, "district", "left")
         .join(places, "district", "left")
-        .crossJoin(F.broadcast(national.limit(1)))
+        .crossJoin(F.broadcast(national))
     )
     ordered = [*KEYS, *REVIEW_STATS, "sentiment_consistency", "sentiment_ratio", *ACCOMMODATION_STATS, *place_cols, *NATIONAL_CONTEXT]
     wide = wide.select(*ordered)

@@ -111,6 +111,7 @@ def run_preprocessing(spark: SparkSession, input_root: str, output_root: str | N
         "scored": f"{root}/scored",
         "scored_csv": f"{root}/scored_csv",
         "tourist_by_country": f"{root}/tourist_by_country",
+        "arrivals": f"{root}/arrivals",
         "listings": f"{root}/listings",
         "class_distribution": f"{root}/class_distribution",
     }
@@ -121,6 +122,7 @@ def run_preprocessing(spark: SparkSession, input_root: str, output_root: str | N
     scored = spark.read.parquet(paths["scored"])
     write_table(scored, paths["scored_csv"], fmt="csv")
     write_table(feat.tourist_by_country(inputs.arrivals), paths["tourist_by_country"], fmt="csv")
+    write_table(feat.arrival_months(inputs.arrivals), paths["arrivals"])
     write_table(feat.listing_numbers(inputs.listings), paths["listings"])
     dist = class_distribution(scored)
     write_table(dist, paths["class_distribution"])

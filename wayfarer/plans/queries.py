@@ -120,6 +120,20 @@ def arrival_months(spark: SparkSession, root: str) -> DataFrame:
     return months
 
 
+def dashboard_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Arrivals with month numbers, written as a stage output and loaded back for the dashboards."""
+    path = write_table(feat.arrival_months(read_input(spark, root, "arrivals")), output_dir(spark, "arrivals"))
+    return spark.read.parquet(path)
+
+
+def district_rental_supply(spark: SparkSession, root: str) -> DataFrame:
+    return feat.district_rental_supply(read_input(spark, root, "listings"), read_input(spark, root, "listing_locations"))
+
+
+def destination_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return feat.destination_name_variants(read_input(spark, root, "reviews"))
+
+
 # Aggregates ----------------------------------------------------------------
 
 def destination_review_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -31,6 +31,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     ),
     "places": _schema(("place_id", L), ("Name", S), ("Type", S), ("District", S), ("Grade", S)),
     "listings": _schema(("listing_id", L), ("roomType", S), ("stars", S), ("numberOfGuests", S)),
+    "listing_locations": _schema(("listing_id", L), ("district", S)),
     "arrivals": _schema(
         ("originCountry", S), ("year", I), ("month", S), ("totalCount", L),
         ("consumerPriceIndex", D), ("dollarRate", D), ("apparent_temperature_mean_celcius", D),
@@ -104,14 +105,20 @@ def read_csv_table(
     if schema is not None:
         # Unquoted empty fields are NULL and quoted ones empty strings (see write_table): the
         # parser hands an unquoted empty field over as the null marker, a quoted one as "".
+        raw = reader.csv(path).columns
+        names = [c.strip().replace("\ufeff", "").strip() for c in raw]
+        if missing := [f.name for f in schema if f.name not in names]:
+            raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+        types = {f.name: f.dataType for f in schema}
+        found = T.StructType([T.StructField(c, types.get(n, T.StringType())) for c, n in zip(raw, names)])
         reader = (
-            reader.schema(schema)
+            reader.schema(found)
             .option("ignoreLeadingWhiteSpace", False)
             .option("ignoreTrailingWhiteSpace", False)
             .option("nullValue", CSV_NULL_MARKER)
             .option("emptyValue", "")
         )
-        return reader.csv(path)
+        return reader.csv(path).toDF(*names).select(schema.names)
     df = clean_headers(reader.csv(path))
     markers = list(null_markers)
     return df.select(
@@ -153,15 +160,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def load_outputs(spark: SparkSession, preprocess_dir: str, explanations_dir: str | None = None) -> dict[str, DataFrame | None]:
     """Load what the dashboards read from the stage outputs.
 
-    The scored table is required.  The enriched reviews, the country table
-    (CSV) and the importance table are optional: a missing folder gives
+    The scored table is required.  The enriched reviews, the arrivals with month numbers, the
+    country table (CSV) and the importance table are optional: a missing folder gives
     ``None``, any other error is raised.
     """
     root = preprocess_dir.rstrip("/")
     out: dict[str, DataFrame | None] = {"scored": spark.read.parquet(f"{root}/scored")}
     out["reviews"] = spark.read.parquet(f"{root}/enriched_reviews") if _exists(spark, f"{root}/enriched_reviews") else None
     countries = f"{root}/tourist_by_country"
-    out["arrivals"] = read_csv_table(spark, countries, COUNTRY_SCHEMA) if _exists(spark, countries) else None
+    out["countries"] = read_csv_table(spark, countries, COUNTRY_SCHEMA) if _exists(spark, countries) else None
+    out["arrivals"] = spark.read.parquet(f"{root}/arrivals") if _exists(spark, f"{root}/arrivals") else None
     importance = f"{explanations_dir.rstrip('/')}/importance" if explanations_dir else None
     out["importance"] = spark.read.parquet(importance) if importance and _exists(spark, importance) else None
     return out

@@ -25,7 +25,6 @@ from wayfarer.operators.monitoring import utc_day
 from wayfarer.sources.tables import INPUT_SCHEMAS
 from wayfarer.streaming.store import SnapshotStore
 
-ARRIVAL_SLACK = "1 hour"
 POSTING_LATENESS = "400 days"
 
 
@@ -41,13 +40,12 @@ def _with_sentiment(df: DataFrame, lexicon: Lexicon) -> DataFrame:
     return df.withColumn("__tokens", tokenize("review")).withColumn("sentiment_score", sentiment_score("__tokens", lexicon)).drop("__tokens")
 
 
-def live_destination_sentiment(stream: DataFrame, lexicon: Lexicon, slack: str = ARRIVAL_SLACK) -> DataFrame:
+def live_destination_sentiment(stream: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per (destination, clean district): distinct reviews, sentiment mean / min / max and the
     latest arrival time."""
     fresh = (
         cleaned_reviews(stream)
-        .withWatermark("ingested_at", slack)
-        .dropDuplicates(["review_id", "ingested_at"])
+        .dropDuplicates(["review_id"])  # ids are remembered for good, so a late file loses no new review
         .where(F.col("destination").isNotNull())
     )
     return _with_sentiment(fresh, lexicon).groupBy("destination", F.col("district_clean").alias("district")).agg(
