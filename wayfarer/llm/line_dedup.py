@@ -1,101 +1,146 @@
-"""Near-duplicate lines, by an exact set-similarity join in DataFrame operations only.
+"""Near-duplicate lines, by an exact set-similarity join.
 
 A line is the set of its words. Two lines match if the Jaccard similarity of their sets reaches the
 threshold, and the later one goes. Words are ordered from rare to frequent, so two matching lines
 must share one of their first few words, at positions and with sizes that leave room for the needed
-overlap. Candidates that pass these filters are verified on their full sets.
+overlap. Each line also carries 64 parity bits of its words: every bit in which two lines differ
+stands for a word that only one of them has, so most chance meetings end in the join itself. What
+passes these filters is verified on the full sets.
 
 Groups of many variants of one line do not cost all pairs: every line is first compared with the
 earliest line that shares a rare word. Only lines that this leaves without a match look at the others.
+
+Texts are split into sets with numpy, inside Arrow batches; all joins and groupings are Spark's.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.llm.tables import stored
+from wayfarer.llm.words import SPACE_SEPARATED, chunks, set_keys, text_buffers, word_hashes
 
-RARITY_SLOTS = 1 << 17  # words share slots by hash; a slot's count orders its words by rarity
+RARITY_SLOTS = 1 << 21  # words share slots by hash; a slot's count orders its words by rarity
 FILTER_WORDS = 1 << 18  # 64-bit words of the membership filters
-
-
-def _word_hashes(text: Column) -> Column:
-    words = F.split(F.replace(F.replace(F.lower(text), F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" ")), " ", -1)
-    return F.array_remove(F.transform(words, lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
+CHUNK_BYTES = 1 << 15  # holds fewer than 2^16 lines, whose numbers fit above the 48 bits of a word
 
 
 def _slot(value: Column, slots: int) -> Column:
     return F.pmod(value, F.lit(slots)).cast("int")
 
 
-def _dense(df: DataFrame, slots: int, name: str) -> DataFrame:
-    """One row with an array of ``slots`` values from rows (``slot``, ``value``); 0 where there is none."""
-    pairs = F.collect_list(F.struct("slot", "value"))
-    every = df.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
-    full = every.join(df, "slot", "left").select("slot", F.coalesce("value", F.lit(0).cast(df.schema["value"].dataType)).alias("value"))
-    return stored(full.agg(F.transform(F.array_sort(pairs), lambda x: x["value"]).alias("slots")), name)
-
-
-def _rarity(docs: DataFrame) -> DataFrame:
-    """Occurrences of words per slot over all documents, on a logarithmic scale of 0 to 127."""
-    words = docs.select(F.explode(_word_hashes(F.replace("text", F.lit("\n"), F.lit(" ")))).alias("h"))
-    counts = words.groupBy(_slot(F.col("h"), RARITY_SLOTS).alias("slot")).count()
-    scale = F.least(F.lit(127), F.round(3 * F.log2("count"))).cast("tinyint")
-    return _dense(counts.select("slot", scale.alias("value")), RARITY_SLOTS, "rarity")
-
-
 def _members(values: DataFrame) -> DataFrame:
-    """A bit per hashed value: rows that cannot join are dropped before they are shuffled."""
-    h = F.xxhash64(values.columns[0])
+    """One row with a bit per hashed row of ``values``: rows that cannot join are dropped before they are shuffled."""
+    h = F.xxhash64(*values.columns)
     bit = F.expr("shiftleft(1L, cast(b as int))")
     bits = values.select(_slot(h, FILTER_WORDS).alias("slot"), F.pmod(F.shiftright(h, 20), F.lit(64)).alias("b"))
-    return _dense(bits.groupBy("slot").agg(F.bit_or(bit).alias("value")), FILTER_WORDS, "members")
+    words = bits.groupBy("slot").agg(F.bit_or(bit).alias("value"))
+    every = values.sparkSession.range(FILTER_WORDS).select(F.col("id").cast("int").alias("slot"))
+    full = every.join(words, "slot", "left").select("slot", F.coalesce("value", F.lit(0).cast("bigint")).alias("value"))
+    pairs = F.collect_list(F.struct("slot", "value"))
+    return stored(full.agg(F.transform(F.array_sort(pairs), lambda x: x["value"]).alias("slots")), "members")
 
 
-def _maybe(members: DataFrame, value: str) -> Column:
-    h = F.xxhash64(value)
+def _maybe(members: DataFrame, *values: str) -> Column:
+    h = F.xxhash64(*values)
     word = F.element_at(members.scalar(), _slot(h, FILTER_WORDS) + 1)
     return word.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.shiftright(h, 20), F.lit(64)).cast("int"))) != 0
 
 
-def _lines(docs: DataFrame, rarity: DataFrame) -> DataFrame:
-    """One row per line with words: ``id``, ``line``, ``words`` (distinct, from rare to frequent) and
-    ``key``, a hash of the set. The rarity sits in a word's top bits, above its hash."""
-    rank = lambda h: F.shiftleft(F.element_at("slots", _slot(h, RARITY_SLOTS) + 1).cast("bigint"), 56).bitwiseOR(F.shiftrightunsigned(h, 8))
-    words = lambda line: F.sort_array(F.array_distinct(F.transform(_word_hashes(line), rank)))
-    # The table of slots has one row of fixed size.
-    sets = docs.crossJoin(F.broadcast(rarity)).select("id", F.transform(F.split("text", "\n", -1), words).alias("sets"))
-    lines = sets.select("id", F.posexplode("sets").alias("line", "words")).where(F.size("words") > 0)
-    return lines.withColumn("key", F.xxhash64("words"))
-
-
-def _plausible(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
-    """Drops pairs whose rarest words already differ too much. Both heads are in the same order, so a
-    word of one that sorts before the end of the other and is not in it is missing from that line."""
-    late = heads.select("key", "n", F.col("prefix").alias("head"))
-    early = heads.select(F.col("key").alias("early_key"), F.col("n").alias("early_n"), F.col("prefix").alias("early_head"))
-    overlap = F.ceil(percent * (F.col("n") + F.col("early_n")) / (100 + percent))
-
-    def missing(own: str, other: str) -> Column:
-        return F.size(F.filter(F.array_except(own, other), lambda x: x < F.element_at(other, -1)))
-
-    near = (missing("head", "early_head") <= F.col("n") - overlap) & (missing("early_head", "head") <= F.col("early_n") - overlap)
-    return pairs.join(late, "key").join(early, "early_key").where(near).select(pairs.columns)
-
-
-def _verified(pairs: DataFrame, docs: DataFrame, rarity: DataFrame, percent: int) -> DataFrame:
-    """Keys of the later lines of those ``pairs`` (``early_id``, ``early_key``, ``id``, ``key``) whose full sets match."""
-    wanted = pairs.select("id", "key").union(pairs.select("early_id", "early_key")).distinct()
-    wanted = stored(wanted, "wanted")
-    texts = docs.where(_maybe(_members(wanted.select("id")), "id"))
-    sets = _lines(texts, rarity).where(_maybe(_members(wanted.select("key")), "key"))
-    sets = sets.join(wanted, ["id", "key"], "left_semi").dropDuplicates(["key"]).select("key", "words")
-    sets = stored(sets, "line_sets")
-    early = sets.select(F.col("key").alias("early_key"), F.col("words").alias("early_words"))
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(RARITY_SLOTS, np.int64)
+    for batch in batches:
+        data, offsets = text_buffers(batch.column(0))
+        for low, high in chunks(offsets, CHUNK_BYTES):
+            words, _ = word_hashes(data, offsets[low : high + 1], SPACE_SEPARATED)
+            np.add.at(counts, (words % np.uint64(RARITY_SLOTS)).astype(np.int64), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(counts[used])], names=["slot", "n"])
+
+
+def _rarity(docs: DataFrame) -> np.ndarray:
+    """Occurrences of words per slot over all documents, on a logarithmic scale of 0 to 127.
+    The table has one byte per slot, whatever the size of the input."""
+    counts = docs.select("text").mapInArrow(_count_words, "slot int, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
+    scale = F.least(F.lit(127), F.round(3 * F.log2("n"))).cast("tinyint")
+    found = counts.select("slot", scale.alias("level")).toArrow()
+    levels = np.zeros(RARITY_SLOTS, np.uint8)
+    levels[found["slot"].to_numpy()] = found["level"].to_numpy()
+    return levels
+
+
+def _line_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each line of each text starts, with the number of its text and its own number in it."""
+    after = np.flatnonzero(data[offsets[0] : offsets[-1]] == 10) + offsets[0] + 1
+    starts = np.concatenate([after, offsets[:-1]])
+    order = np.argsort(starts, kind="stable")  # a text's empty last line comes before the next text
+    opens = order >= len(after)
+    text = np.cumsum(opens) - 1
+    return starts[order], text, np.arange(len(order)) - np.flatnonzero(opens)[text]
+
+
+def _word_sets(levels):
+    """Turns rows (``id``, ``text``) into one row per line with words."""
+
+    def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rarity = levels.value.astype(np.uint64) << np.uint64(41)
+        for batch in batches:
+            data, offsets = text_buffers(batch.column(1))
+            if len(offsets) < 2:
+                continue
+            starts, text, number = _line_starts(data, offsets)
+            edges = np.append(starts, offsets[-1])
+            parts = []
+            for low, high in chunks(edges, CHUNK_BYTES):
+                words, begins = word_hashes(data, edges[low : high + 1], SPACE_SEPARATED)
+                if not len(words):
+                    continue
+                line = np.repeat(np.arange(high - low, dtype=np.uint64), np.diff(begins)) << np.uint64(48)
+                ranked = np.unique(line | rarity[words % np.uint64(RARITY_SLOTS)] | (words >> np.uint64(23)))
+                line, ranked = (ranked >> np.uint64(48)).astype(np.int64), ranked & np.uint64((1 << 48) - 1)
+                first = np.flatnonzero(np.diff(line, prepend=-1))
+                parity = np.bitwise_xor.reduceat(np.uint64(1) << (ranked & np.uint64(63)), first)
+                parts.append((line[first] + low, np.diff(first, append=len(line)), parity, set_keys(ranked, first), ranked))
+            if not parts:
+                continue
+            lines, sizes, parity, words = (np.concatenate([part[i] for part in parts]) for i in (0, 1, 2, 4))
+            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0).take(pa.array(text[lines])),
+                    pa.array(number[lines].astype(np.int32)),
+                    pa.array(sizes.astype(np.int32)),
+                    pa.array(parity.view(np.int64)),
+                    pa.array([key for part in parts for key in part[3]], pa.binary()),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(words.view(np.int64))),
+                ],
+                names=["id", "line", "n", "parity", "key", "words"],
+            )
+
+    return produce
+
+
+def _may_match(early: str, late: str, percent: int) -> Column:
+    """Whether two lines that share a word can reach the threshold, by their sizes, the word's position in each, and their parity bits."""
+    total = F.col(f"{early}.n") + F.col(f"{late}.n")
+    room = F.least(F.col(f"{early}.n") - F.col(f"{early}.at"), F.col(f"{late}.n") - F.col(f"{late}.at"))
+    differ = F.bit_count(F.col(f"{early}.parity").bitwiseXOR(F.col(f"{late}.parity")))
+    return ((100 + percent) * room >= percent * total) & ((100 + percent) * (total - differ) >= 2 * percent * total)
+
+
+def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """Places (``id``, ``line``) of the later lines of those ``pairs`` whose full sets match."""
+    wanted = pairs.select("late.*").union(pairs.select("early.*")).distinct()
+    sets = lines.where(_maybe(_members(wanted), "id", "line")).select(F.struct("id", "line").alias("late"), "words")
+    early = sets.select(F.col("late").alias("early"), F.col("words").alias("early_words"))
     common = F.size(F.array_intersect("words", "early_words"))
     alike = (100 + percent) * common >= percent * (F.size("words") + F.size("early_words"))
-    return pairs.join(sets, "key").join(early, "early_key").where(alike).select("key").distinct()
+    return pairs.join(sets, "late").join(early, "early").where(alike).select("late.*").distinct()
 
 
 def duplicate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:
@@ -103,52 +148,40 @@ def duplicate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     Returns ``id`` and ``lines``, the positions (from 0) of the lines to remove, for documents that
     have any. A line matches if the Jaccard similarity of the two sets of lower-cased words is
-    ``percent`` / 100 or more; whether the earlier line is itself removed plays no part. Lines without words never match. Null and empty
-    texts and rows without an id have no lines to remove; rows that repeat an id count as one document.
+    ``percent`` / 100 or more; whether the earlier line is itself removed plays no part. Lines without
+    words never match. Null and empty texts and rows without an id have no lines to remove; rows that
+    repeat an id count as one document.
     """
-    docs = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text")).where("id is not null and text is not null")
-    rarity = _rarity(docs)
-    size = F.size("words")
-    prefix = F.slice("words", F.lit(1), (size - F.ceil(size * percent / 100) + 1).cast("int"))
-    lines = stored(_lines(docs, rarity).select("id", "line", "key", size.alias("n"), prefix.alias("prefix")), "lines")
+    docs = docs.select(F.col(id_column).alias("id"), F.lower(F.col(text_column).cast("string")).alias("text")).where("id is not null and text <> ''")
+    levels = docs.sparkSession.sparkContext.broadcast(_rarity(docs))
+    schema = f"id {docs.schema['id'].dataType.simpleString()}, line int, n int, parity bigint, key binary, words array<bigint>"
+    lines = stored(docs.mapInArrow(_word_sets(levels), schema), "lines")
+
+    # Equal sets are one from here on, at the place of the first.
+    prefix = F.slice("words", F.lit(1), (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))
+    firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line", "n", "parity", prefix.alias("prefix"))).alias("f"), F.count(F.lit(1)).alias("copies"))
+    firsts = stored(firsts.select("key", "f.*", "copies"), "firsts")
 
     # Smaller sets match only if they are equal.
-    rare = lines.where(F.col("n") * (100 - percent) >= percent)
-    words = rare.select(F.explode("prefix").alias("word"), "key").repartition("word")  # nearly all words are rare
-    shared = words.groupBy("word").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("word")
-    shared = stored(shared, "shared_words")
-    index = rare.select("id", "line", "key", "n", F.posexplode("prefix").alias("at", "word")).where(_maybe(_members(shared), "word"))
-    index = index.join(shared, "word", "left_semi").groupBy("word", "key", "n", "at").agg(F.min(F.struct("id", "line")).alias("place"))
-    index = stored(index, "index")
-
-    def fits(early: str, late: str) -> Column:
-        room = F.least(F.col(f"{early}.n") - F.col(f"{early}.at"), F.col(f"{late}.n") - F.col(f"{late}.at"))
-        return (100 + percent) * room >= percent * (F.col(f"{early}.n") + F.col(f"{late}.n"))
-
-    pair = ["early_id", "early_key", "id", "key"]
-    chosen = [F.col("e.place.id").alias("early_id"), F.col("e.key").alias("early_key"), F.col("l.place.id").alias("id"), F.col("l.key").alias("key")]
-    first = index.groupBy("word").agg(F.min(F.struct("place", "key", "n", "at")).alias("f")).select("word", "f.*")
-    stars = index.alias("l").join(first.alias("e"), (F.col("l.word") == F.col("e.word")) & (F.col("l.key") != F.col("e.key")) & fits("e", "l"))
-    heads = index.select("key").distinct().join(rare.select("key", "n", "prefix"), "key").dropDuplicates(["key"])
-    heads = stored(heads, "heads")
-    stars = stars.select(*chosen).dropDuplicates(["early_key", "key"])
-    stars = stored(_plausible(stars, heads, percent), "stars")
-    matched = stored(_verified(stars, docs, rarity, percent), "matched")
-
-    still = index.join(matched, "key", "left_anti")
-    rest = still.alias("l").join(
-        index.alias("e"),
-        (F.col("l.word") == F.col("e.word")) & (F.col("e.place") < F.col("l.place")) & (F.col("l.key") != F.col("e.key")) & fits("e", "l"),
-    )
-    rest = rest.select(*chosen).dropDuplicates(["early_key", "key"]).join(stars.select("early_key", "key"), ["early_key", "key"], "left_anti")
-    rest = stored(_plausible(rest.select(*pair), heads, percent), "rest")
-    matched = matched.union(_verified(rest, docs, rarity, percent))
-
-    places = lines.select("key", F.struct("id", "line").alias("place"))
-    firsts = places.groupBy("key").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("copies"))
-    gone = firsts.join(matched.withColumn("near", F.lit(True)), "key", "left").where("copies > 1 or near")
-    gone = places.join(gone, "key").where("near or place <> first")
-    return gone.groupBy("place.id").agg(F.collect_set("place.line").alias("lines"))
+    index = firsts.where(F.col("n") * (100 - percent) >= percent)
+    index = index.select(F.struct("id", "line").alias("place"), "n", "parity", F.posexplode("prefix").alias("at", "word"))
+    pair = [F.col("e.place").alias("early"), F.col("l.place").alias("late")]
+
+    hubs = index.groupBy("word").agg(F.min(F.struct("place", "n", "parity", "at")).alias("hub"), F.count(F.lit(1)).alias("lines"))
+    hubs = hubs.where("lines > 1").select("word", "hub.*")
+    near_hub = (F.col("l.word") == F.col("e.word")) & (F.col("e.place") < F.col("l.place")) & _may_match("e", "l", percent)
+    stars = stored(index.alias("l").join(hubs.alias("e"), near_hub).select(*pair).distinct(), "stars")
+    matched = stored(_verified(stars, lines, percent), "matched")
+
+    still = index.join(matched.select(F.struct("id", "line").alias("place")), "place", "left_anti")
+    rest = still.alias("l").join(index.alias("e"), near_hub).select(*pair).distinct()
+    rest = stored(rest.join(stars, ["early", "late"], "left_anti"), "rest")
+    matched = matched.union(_verified(rest, lines, percent)).withColumn("near", F.lit(True))
+
+    first = firsts.select("key", "id", "line", "copies").join(matched, ["id", "line"], "left").where("copies > 1 or near")
+    first = first.select("key", "near", F.struct("id", "line").alias("first"))
+    gone = lines.select("key", "id", "line").join(first, "key").where(F.col("near") | (F.struct("id", "line") != F.col("first")))
+    return gone.groupBy("id").agg(F.collect_set("line").alias("lines"))
 
 
 def remove_duplicate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:

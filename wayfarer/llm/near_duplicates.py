@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from wayfarer.llm.components import connected_components
 from wayfarer.llm.tables import stored
-from wayfarer.llm.words import SPACE_SEPARATED, chunks, mix, text_buffers, word_hashes
+from wayfarer.llm.words import SPACE_SEPARATED, chunks, mix, set_keys, text_buffers, word_hashes
 
 CHUNK_BYTES = 1 << 20
 
@@ -59,14 +59,6 @@ def signatures(sets: np.ndarray, starts: np.ndarray, coordinates: int) -> np.nda
     return out
 
 
-def _set_keys(sets: np.ndarray, starts: np.ndarray) -> list[bytes]:
-    """128-bit keys of non-empty sets: sums of two independent mixes of their members."""
-    first = np.add.reduceat(mix(sets ^ np.uint64(0x5851F42D4C957F2D)), starts)
-    second = np.add.reduceat(mix(sets + np.uint64(0x14057B7EF767814F)), starts)
-    both = np.stack([first, second], axis=1).astype(">u8").tobytes()
-    return [both[i : i + 16] for i in range(0, len(both), 16)]
-
-
 def _summaries(width: int, bands: int, rows: int):
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -84,7 +76,7 @@ def _summaries(width: int, bands: int, rows: int):
                         for r in range(rows):
                             key = mix(key + signature[b * rows + r])
                         hashed[:, b] = key
-                    keys[full] = _set_keys(sets, starts[full])
+                    keys[full] = set_keys(sets, starts[full])
                     for i, row in zip(full, hashed.view(np.int64)):
                         band_keys[i] = row
                 yield pa.RecordBatch.from_arrays(
@@ -109,7 +101,7 @@ def _full_sets(width: int):
                 starts = np.unique(starts)  # texts without words have no node
                 if len(sets):
                     shingles = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(sets.view(np.int64)))
-                    nodes = pa.array(_set_keys(sets, starts[:-1]), pa.binary())
+                    nodes = pa.array(set_keys(sets, starts[:-1]), pa.binary())
                     yield pa.RecordBatch.from_arrays([nodes, shingles], names=["node", "shingles"])
 
     return produce

@@ -79,3 +79,11 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -
     before = sums[starts] - _BYTE_CODES[data[starts]] * _powers(len(data), _BASE)[starts]
     hashes = mix((sums[ends] - before) * _powers(len(data), _INVERSE)[starts] + (ends - starts).astype(np.uint64))
     return hashes, np.searchsorted(starts, offsets - low)
+
+
+def set_keys(sets: np.ndarray, starts: np.ndarray) -> list[bytes]:
+    """128-bit keys of non-empty sets: sums of two independent mixes of their members."""
+    first = np.add.reduceat(mix(sets ^ np.uint64(0x5851F42D4C957F2D)), starts)
+    second = np.add.reduceat(mix(sets + np.uint64(0x14057B7EF767814F)), starts)
+    both = np.stack([first, second], axis=1).astype(">u8").tobytes()
+    return [both[i : i + 16] for i in range(0, len(both), 16)]
