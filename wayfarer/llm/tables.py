@@ -6,13 +6,25 @@ from pyspark.sql import DataFrame
 
 from wayfarer.session import output_dir
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to a new folder beside the session's checkpoints and reads it back.
 
     The table cuts the lineage and survives the loss of an executor, and later steps see its
-    real size when they choose between join strategies.
+    real size when they choose between join strategies. Nothing reads the shuffle files of the
+    write again, so Spark removes them when it ends.
     """
-    path = output_dir(df.sparkSession, name)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = output_dir(spark, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
