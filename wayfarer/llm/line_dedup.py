@@ -8,7 +8,8 @@ stands for a word that only one of them has, so most chance meetings end in the
 passes these filters is verified on the full sets.
 
 Groups of many variants of one line do not cost all pairs: every line is first compared with the
-earliest line that shares a rare word. Only lines that this leaves without a match look at the others.
+earliest line of each of its three buckets, the least hashes of its words. The join on rare words then
+looks only for matches of lines that this leaves without one.
 
 Texts are split into sets with numpy, inside Arrow batches; all joins and groupings are Spark's.
 """
@@ -23,11 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.llm.tables import stored
-from wayfarer.llm.words import SPACE_SEPARATED, chunks, set_keys, text_buffers, word_hashes
+from wayfarer.llm.words import SPACE_SEPARATED, chunks, mix, set_keys, text_buffers, word_hashes
 
-RARITY_SLOTS = 1 << 21  # words share slots by hash; a slot's count orders its words by rarity
+RARITY_SLOTS = 1 << 20  # words share slots by hash; a slot's count orders its words by rarity
 FILTER_WORDS = 1 << 18  # 64-bit words of the membership filters
 CHUNK_BYTES = 1 << 15  # holds fewer than 2^16 lines, whose numbers fit above the 48 bits of a word
+BUCKET_SEEDS = np.array([0x2545F4914F6CDD1D, 0x369DEA0F31A53F85, 0x5DEECE66D1234567], np.uint64)
+WORD_SLICES = 4  # the join on rare words runs slice by slice, so its shuffle needs a quarter of the disk
 
 
 def _slot(value: Column, slots: int) -> Column:
@@ -84,8 +87,12 @@ def _line_starts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return starts[order], text, np.arange(len(order)) - np.flatnonzero(opens)[text]
 
 
+def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.view(np.int64)))
+
+
 def _word_sets(levels):
-    """Turns rows (``id``, ``text``) into one row per line with words."""
+    """Turns rows (``id``, ``text``) into one row per line with words, ordered from rare to frequent."""
 
     def produce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rarity = levels.value.astype(np.uint64) << np.uint64(41)
@@ -105,32 +112,33 @@ def _word_sets(levels):
                 line, ranked = (ranked >> np.uint64(48)).astype(np.int64), ranked & np.uint64((1 << 48) - 1)
                 first = np.flatnonzero(np.diff(line, prepend=-1))
                 parity = np.bitwise_xor.reduceat(np.uint64(1) << (ranked & np.uint64(63)), first)
-                parts.append((line[first] + low, np.diff(first, append=len(line)), parity, set_keys(ranked, first), ranked))
+                buckets = np.stack([np.minimum.reduceat(mix(ranked ^ seed), first) for seed in BUCKET_SEEDS], axis=1)
+                parts.append((line[first] + low, np.diff(first, append=len(line)), parity, ranked, buckets, set_keys(ranked, first)))
             if not parts:
                 continue
-            lines, sizes, parity, words = (np.concatenate([part[i] for part in parts]) for i in (0, 1, 2, 4))
-            ends = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+            lines, sizes, parity, words, buckets = (np.concatenate([part[i] for part in parts]) for i in range(5))
+            ends = np.concatenate([[0], np.cumsum(sizes)])
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0).take(pa.array(text[lines])),
                     pa.array(number[lines].astype(np.int32)),
                     pa.array(sizes.astype(np.int32)),
                     pa.array(parity.view(np.int64)),
-                    pa.array([key for part in parts for key in part[3]], pa.binary()),
-                    pa.ListArray.from_arrays(pa.array(ends), pa.array(words.view(np.int64))),
+                    pa.array([key for part in parts for key in part[5]], pa.binary()),
+                    _lists(buckets.ravel(), np.arange(len(lines) + 1) * len(BUCKET_SEEDS)),
+                    _lists(words, ends),
                 ],
-                names=["id", "line", "n", "parity", "key", "words"],
+                names=["id", "line", "n", "parity", "key", "buckets", "words"],
             )
 
     return produce
 
 
-def _may_match(early: str, late: str, percent: int) -> Column:
-    """Whether two lines that share a word can reach the threshold, by their sizes, the word's position in each, and their parity bits."""
-    total = F.col(f"{early}.n") + F.col(f"{late}.n")
-    room = F.least(F.col(f"{early}.n") - F.col(f"{early}.at"), F.col(f"{late}.n") - F.col(f"{late}.at"))
-    differ = F.bit_count(F.col(f"{early}.parity").bitwiseXOR(F.col(f"{late}.parity")))
-    return ((100 + percent) * room >= percent * total) & ((100 + percent) * (total - differ) >= 2 * percent * total)
+def _can_match(percent: int) -> Column:
+    """Whether the sizes and parity bits of lines ``a`` and ``b`` allow a match."""
+    total = F.col("a.n") + F.col("b.n")
+    differ = F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity")))
+    return (100 + percent) * F.least(F.least("a.n", "b.n"), (total - differ) / 2) >= percent * total
 
 
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
@@ -154,29 +162,39 @@ def duplicate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     docs = docs.select(F.col(id_column).alias("id"), F.lower(F.col(text_column).cast("string")).alias("text")).where("id is not null and text <> ''")
     levels = docs.sparkSession.sparkContext.broadcast(_rarity(docs))
-    schema = f"id {docs.schema['id'].dataType.simpleString()}, line int, n int, parity bigint, key binary, words array<bigint>"
+    schema = f"id {docs.schema['id'].dataType.simpleString()}, line int, n int, parity bigint, key binary, buckets array<bigint>, words array<bigint>"
     lines = stored(docs.mapInArrow(_word_sets(levels), schema), "lines")
 
     # Equal sets are one from here on, at the place of the first.
-    prefix = F.slice("words", F.lit(1), (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int"))
-    firsts = lines.groupBy("key").agg(F.min(F.struct("id", "line", "n", "parity", prefix.alias("prefix"))).alias("f"), F.count(F.lit(1)).alias("copies"))
-    firsts = stored(firsts.select("key", "f.*", "copies"), "firsts")
+    prefix = F.slice("words", F.lit(1), (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")).alias("prefix")
+    first = F.min(F.struct("id", "line", "n", "parity", prefix, "buckets")).alias("first")
+    firsts = stored(lines.groupBy("key").agg(first, F.count(F.lit(1)).alias("copies")).select("key", "first.*", "copies"), "firsts")
 
     # Smaller sets match only if they are equal.
-    index = firsts.where(F.col("n") * (100 - percent) >= percent)
-    index = index.select(F.struct("id", "line").alias("place"), "n", "parity", F.posexplode("prefix").alias("at", "word"))
-    pair = [F.col("e.place").alias("early"), F.col("l.place").alias("late")]
-
-    hubs = index.groupBy("word").agg(F.min(F.struct("place", "n", "parity", "at")).alias("hub"), F.count(F.lit(1)).alias("lines"))
-    hubs = hubs.where("lines > 1").select("word", "hub.*")
-    near_hub = (F.col("l.word") == F.col("e.word")) & (F.col("e.place") < F.col("l.place")) & _may_match("e", "l", percent)
-    stars = stored(index.alias("l").join(hubs.alias("e"), near_hub).select(*pair).distinct(), "stars")
-    matched = stored(_verified(stars, lines, percent), "matched")
-
-    still = index.join(matched.select(F.struct("id", "line").alias("place")), "place", "left_anti")
-    rest = still.alias("l").join(index.alias("e"), near_hub).select(*pair).distinct()
-    rest = stored(rest.join(stars, ["early", "late"], "left_anti"), "rest")
-    matched = matched.union(_verified(rest, lines, percent)).withColumn("near", F.lit(True))
+    sets = firsts.where(F.col("n") * (100 - percent) >= percent).select(F.struct("id", "line").alias("place"), "n", "parity", "prefix", "buckets")
+    members = sets.select("place", "n", "parity", F.explode("buckets").alias("bucket"))
+    hubs = members.groupBy("bucket").agg(F.min(F.struct("place", "n", "parity")).alias("hub"), F.count(F.lit(1)).alias("lines"))
+    hubs = hubs.where("lines > 1").select("bucket", "hub.*")
+    near_hub = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.place") < F.col("b.place")) & _can_match(percent)
+    stars = hubs.alias("a").join(members.alias("b"), near_hub).select(F.col("a.place").alias("early"), F.col("b.place").alias("late"))
+    matched = stored(_verified(stored(stars.distinct(), "stars"), lines, percent), "matched")
+
+    done = matched.select(F.struct("id", "line").alias("place"), F.lit(True).alias("done"))
+    sets = stored(sets.drop("buckets").join(done, "place", "left").withColumn("open", F.col("done").isNull()).drop("done"), "sets")
+    words = sets.select("place", "n", "parity", "open", F.posexplode("prefix").alias("at", "word"))
+    # The smaller set of a pair needs fewer words, because the larger one asks for more overlap.
+    fewer = words.where((100 + percent) * (F.col("n") - F.col("at")) >= 2 * percent * F.col("n"))
+    room = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
+    fits = (F.col("a.n") <= F.col("b.n")) & ((100 + percent) * room >= percent * (F.col("a.n") + F.col("b.n"))) & _can_match(percent)
+    late_open = F.when(F.col("a.place") < F.col("b.place"), F.col("b.open")).otherwise(F.col("a.open") & (F.col("a.place") != F.col("b.place")))
+    rest = None
+    for part in range(WORD_SLICES):
+        mine = F.pmod("word", F.lit(WORD_SLICES)) == part
+        pairs = fewer.where(mine).alias("a").join(words.where(mine).alias("b"), (F.col("a.word") == F.col("b.word")) & fits & late_open)
+        pairs = pairs.select(F.least("a.place", "b.place").alias("early"), F.greatest("a.place", "b.place").alias("late"))
+        pairs = stored(pairs.distinct(), "pairs")
+        rest = rest.union(pairs) if rest else pairs
+    matched = matched.union(_verified(rest.distinct(), lines, percent)).withColumn("near", F.lit(True))
 
     first = firsts.select("key", "id", "line", "copies").join(matched, ["id", "line"], "left").where("copies > 1 or near")
     first = first.select("key", "near", F.struct("id", "line").alias("first"))
