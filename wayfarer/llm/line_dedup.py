@@ -17,6 +17,7 @@ Texts are split into sets with numpy, inside Arrow batches; all joins and groupi
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ RARITY_SLOTS = 1 << 20  # words share slots by hash; a slot's count orders its w
 FILTER_WORDS = 1 << 18  # 64-bit words of the membership filters
 CHUNK_BYTES = 1 << 15  # holds fewer than 2^16 lines, whose numbers fit above the 48 bits of a word
 BUCKET_SEEDS = np.array([0x2545F4914F6CDD1D, 0x369DEA0F31A53F85, 0x5DEECE66D1234567], np.uint64)
-WORD_SLICES = 4  # the join on rare words runs slice by slice, so its shuffle needs a quarter of the disk
+SLICES = 4  # joins of rare words and of full sets run slice by slice, so a shuffle needs a quarter of the disk
 
 
 def _slot(value: Column, slots: int) -> Column:
@@ -144,11 +145,15 @@ def _can_match(percent: int) -> Column:
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Places (``id``, ``line``) of the later lines of those ``pairs`` whose full sets match."""
     wanted = pairs.select("late.*").union(pairs.select("early.*")).distinct()
-    sets = lines.where(_maybe(_members(wanted), "id", "line")).select(F.struct("id", "line").alias("late"), "words")
+    sets = stored(lines.where(_maybe(_members(wanted), "id", "line")).select(F.struct("id", "line").alias("late"), "words"), "wanted")
     early = sets.select(F.col("late").alias("early"), F.col("words").alias("early_words"))
     common = F.size(F.array_intersect("words", "early_words"))
     alike = (100 + percent) * common >= percent * (F.size("words") + F.size("early_words"))
-    return pairs.join(sets, "late").join(early, "early").where(alike).select("late.*").distinct()
+    found = []
+    for part in range(SLICES):
+        mine = pairs.where(F.pmod(F.xxhash64("late"), F.lit(SLICES)) == part)
+        found.append(stored(mine.join(sets, "late").join(early, "early").where(alike).select("late.*").distinct(), "matched"))
+    return reduce(DataFrame.union, found)
 
 
 def duplicate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:
@@ -177,7 +182,7 @@ def duplicate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     hubs = hubs.where("lines > 1").select("bucket", "hub.*")
     near_hub = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.place") < F.col("b.place")) & _can_match(percent)
     stars = hubs.alias("a").join(members.alias("b"), near_hub).select(F.col("a.place").alias("early"), F.col("b.place").alias("late"))
-    matched = stored(_verified(stored(stars.distinct(), "stars"), lines, percent), "matched")
+    matched = _verified(stored(stars.distinct(), "stars"), lines, percent)
 
     done = matched.select(F.struct("id", "line").alias("place"), F.lit(True).alias("done"))
     sets = stored(sets.drop("buckets").join(done, "place", "left").withColumn("open", F.col("done").isNull()).drop("done"), "sets")
@@ -187,14 +192,14 @@ def duplicate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     room = F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at"))
     fits = (F.col("a.n") <= F.col("b.n")) & ((100 + percent) * room >= percent * (F.col("a.n") + F.col("b.n"))) & _can_match(percent)
     late_open = F.when(F.col("a.place") < F.col("b.place"), F.col("b.open")).otherwise(F.col("a.open") & (F.col("a.place") != F.col("b.place")))
-    rest = None
-    for part in range(WORD_SLICES):
-        mine = F.pmod("word", F.lit(WORD_SLICES)) == part
+    rest = []
+    for part in range(SLICES):
+        mine = F.pmod("word", F.lit(SLICES)) == part
         pairs = fewer.where(mine).alias("a").join(words.where(mine).alias("b"), (F.col("a.word") == F.col("b.word")) & fits & late_open)
         pairs = pairs.select(F.least("a.place", "b.place").alias("early"), F.greatest("a.place", "b.place").alias("late"))
-        pairs = stored(pairs.distinct(), "pairs")
-        rest = rest.union(pairs) if rest else pairs
-    matched = matched.union(_verified(rest.distinct(), lines, percent)).withColumn("near", F.lit(True))
+        rest.append(stored(pairs.distinct(), "pairs"))
+    rest = stored(reduce(DataFrame.union, rest).distinct(), "pairs")
+    matched = matched.union(_verified(rest, lines, percent)).withColumn("near", F.lit(True))
 
     first = firsts.select("key", "id", "line", "copies").join(matched, ["id", "line"], "left").where("copies > 1 or near")
     first = first.select("key", "near", F.struct("id", "line").alias("first"))
