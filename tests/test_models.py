@@ -40,6 +40,15 @@ def test_folds_are_balanced(spark, sf001):
     assert folds.count() == split.where("split = 'train'").count()
 
 
+def test_shared_run_searches_all_settings(spark, monkeypatch):
+    asked = {}
+    monkeypatch.setattr(q, "_TRAINED", {})
+    monkeypatch.setattr(q, "scored_table", lambda spark, root: None)
+    monkeypatch.setattr(q.training, "train_models", lambda scored, **options: asked.update(options))
+    q.trained(spark, "any")
+    assert (asked["n_iter"], asked["k"]) == (50, 5)
+
+
 def test_models_beat_baselines_and_reload(spark, sf001):
     t = q.trained(spark, sf001)
     pred = t.predictions

@@ -459,12 +459,11 @@ def trip_plans(spark: SparkSession, root: str) -> DataFrame:
 
 # Models ---------------------------------------------------------------------
 
-# Search size of the shared training run: MLlib boosting costs about half a
-# second per round whatever the data size, so the ready-made queries search a
-# few settings unless the session asks for more; ``training.train_models``
-# defaults to the full 50 x 5 search.
-SEARCH_SETTINGS = 3
-SEARCH_FOLDS = 3
+# Search size of the shared training run. MLlib boosting costs about half a
+# second per round whatever the data size, so the full search is long; a session
+# can ask for another size.
+SEARCH_SETTINGS = 50
+SEARCH_FOLDS = 5
 SEARCH_SETTINGS_CONF = "spark.wayfarer.search.settings"
 SEARCH_FOLDS_CONF = "spark.wayfarer.search.folds"
 
