@@ -23,6 +23,18 @@ def test_page_parts(spark):
     assert (got[2], got[3], got[5]) == ("", "", "")
 
 
+def test_optional_head_tags():
+    seen = lambda html: " ".join("".join(text for _, _, text in read_page(html).pieces).split())
+    head = "<html><head><meta charset=utf-8><title>No <b> here</title><noscript><img src=x></noscript><style>p{}</style>"
+    assert seen(f"{head}</head><body><p>Text</p></body></html>") == "Text"
+    assert seen(f"{head}<body><p>Text</p></body></html>") == "Text"
+    assert seen(f"{head}<p>Text</p>") == "Text"
+    assert seen(f"{head}\nText") == "Text"
+    assert seen("<title>No</title><p>Text</p>") == "Text"
+    model = fit_main_text()
+    assert model.extract([read_page(PAGE.replace("</head>", ""))]) == model.extract([read_page(PAGE)]) != [""]
+
+
 def test_held_out_layouts():
     model = fit_main_text()
     right = total = 0

@@ -24,7 +24,8 @@ from wayfarer.llm.boosting import BoostedTrees, fit_boosted_trees
 from wayfarer.llm.page_layouts import training_pages
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = set("head script style noscript template svg iframe object canvas select textarea".split())
+HIDDEN = set("head title script style noscript template svg iframe object canvas select textarea".split())
+IN_HEAD = set("html base basefont bgsound link meta noframes noscript script style template title".split())
 INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split())
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 TAGS = "p h1 h2 h3 li a article main section div nav header footer aside form button table td blockquote ul ol b span label".split()
@@ -56,6 +57,8 @@ class Page(HTMLParser):
         self.open, self.block, self.hidden = [0], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in VOID or tag in ("html", "body"):
             if tag == "br":
                 self.handle_data(" ")
@@ -84,6 +87,11 @@ class Page(HTMLParser):
             if tag in within:
                 return
 
+    def _end_head(self) -> None:
+        """The end tag of a head is optional: whatever cannot stand in it ends it."""
+        if self.hidden:
+            self._close({"head"}, HIDDEN - {"head"})
+
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.block += 1
@@ -91,6 +99,8 @@ class Page(HTMLParser):
             self._close({tag}, set())
 
     def handle_data(self, data: str) -> None:
+        if self.elements[self.open[-1]].tag == "head" and data.strip():
+            self._end_head()
         if not self.hidden:
             self.pieces.append((self.open[-1], self.block, data))
 
