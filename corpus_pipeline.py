@@ -31,16 +31,28 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return left.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
+def _with_row_key(docs: DataFrame) -> DataFrame:
+    """Adds ``row_key``, which tells rows apart by id and text. Rows with an id sort first."""
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.unhex(F.md5("text")).alias("digest"))
+    return docs.withColumn("row_key", key)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near duplicates."""
-    copies = near_duplicates(docs).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keeps the first document of each group of near duplicates, and one of several equal rows."""
+    keyed = _with_row_key(docs)
+    judged = near_duplicates(keyed, "row_key").groupBy("row_key").agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    special = stored(judged.where("not kept or n > 1"), "copies")
+    unique = keyed.join(special, "row_key", "left_anti").select(docs.columns)
+    repeated = keyed.join(special.where("kept"), "row_key", "left_semi")
+    once = repeated.groupBy("row_key").agg(F.min(F.struct(docs.columns)).alias("row"))
+    return unique.unionByName(once.select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that repeat a passage of the benchmark."""
-    hits = benchmark_hits(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(hits.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    keyed = _with_row_key(docs)
+    hits = benchmark_hits(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row_key")
+    return keyed.join(hits.where("n_hit > 0").select("row_key"), "row_key", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
