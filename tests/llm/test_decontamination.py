@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from wayfarer.llm import decontamination
 from wayfarer.llm.decontamination import benchmark_hits, suffix_array
 
 
@@ -53,6 +54,17 @@ def test_hits_equal_brute_force(spark, block_chars):
         assert (row.n_words, row.n_hit, row["items"]) == _brute_force(dict(docs)[row.doc_id], items, 6)
 
 
+def test_equal_items_are_searched_once(spark, monkeypatch):
+    blocks, build = [], decontamination.TestSuffixes.build
+    monkeypatch.setattr(decontamination.TestSuffixes, "build", lambda names, texts, window: blocks.append(texts) or build(names, texts, window))
+    items = [(i, "one two three four") for i in range(300)] + [(300, "five six seven"), (None, "five six seven")]
+    docs = spark.createDataFrame([(1, "zero one two three four"), (2, "five six seven one two three four"), (3, "eight")], "doc_id bigint, text string")
+    got = {r.doc_id: r for r in benchmark_hits(docs, spark.createDataFrame(items, "item_id bigint, text string"), window=3, block_chars=100).collect()}
+    assert sorted(t for texts in blocks for t in texts) == ["five six seven", "one two three four"]
+    assert got[1]["items"] == sorted(map(str, range(300))) and got[2]["items"] == sorted(map(str, range(301))) and got[3]["items"] == []
+    assert (got[1].n_hit, got[2].n_hit, got[3].n_hit) == (4, 7, 0)
+
+
 def test_empty_tables_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "one two", 5, "x")], "doc_id bigint, text string, n_words int, items string")
     benchmark = spark.createDataFrame([(None, "One, two", 5)], "item_id bigint, text string, hits int")

@@ -30,7 +30,7 @@ class TestSuffixes:
     starts: np.ndarray  # of each suffix in ``words``
     window: np.ndarray  # words that must match from there on; 0 if the rest of the item is too short
     item: np.ndarray  # position of the suffix's item among the items
-    names: pa.Array  # ids of the items, as strings
+    names: pa.Array  # of the items, as strings
     depth: int  # words of the longest item
 
     @classmethod
@@ -182,8 +182,9 @@ def benchmark_hits(
 
     The benchmark is read in blocks of about ``block_chars`` characters, each searched in all
     documents, so memory has a bound for any size of benchmark. Null and empty texts have no words and
-    no hits, on either side. Rows equal in id and text count as one document. Items without an id
-    give hits but no entry in ``items``. Other columns are ignored, whatever their names.
+    no hits, on either side. Rows equal in id and text count as one document. Items with equal text are
+    searched once. Items without an id give hits but no entry in ``items``. Other columns are ignored,
+    whatever their names.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
@@ -191,20 +192,26 @@ def benchmark_hits(
     key_type = source.schema["key"].dataType.simpleString()
     schema = f"key {key_type}, n_words bigint, hits array<struct<start: bigint, end: bigint>>, items array<string>"
 
-    total = benchmark.agg(F.sum(F.length("text"))).first()[0] or 0
+    items = benchmark.where("text is not null").select(F.md5("text").alias("passage"), F.col("item_id").cast("string").alias("item"), "text")
+    texts = items.groupBy("passage").agg(F.first("text").alias("text"))
+    total = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-total // block_chars) or 1
-    block = F.pmod(F.xxhash64("text"), F.lit(blocks))
+    block = F.pmod(F.xxhash64("passage"), F.lit(blocks))
     found = None
     for k in range(blocks):
-        items = benchmark.where(F.col("text").isNotNull() & (block == k)).select(F.col("item_id").cast("string"), "text").collect()
-        tests = spark.sparkContext.broadcast(TestSuffixes.build([x[0] for x in items], [x[1] for x in items], window))
+        passages = texts.where(block == k).collect()
+        tests = spark.sparkContext.broadcast(TestSuffixes.build([x.passage for x in passages], [x.text for x in passages], window))
         part = source.mapInArrow(_search(tests), schema)
         found = part if found is None else found.unionByName(part)
 
-    merged = found.groupBy("key").agg(
+    names = items.groupBy("passage").agg(F.collect_set("item").alias("names"))
+    # One row per passage found; the first of them carries the spans.
+    found = found.select("key", "n_words", "hits", F.posexplode_outer("items").alias("place", "passage"))
+    found = found.withColumn("hits", F.when(F.coalesce("place", F.lit(0)) == 0, F.col("hits")))
+    merged = found.join(names, "passage", "left").groupBy("key").agg(
         F.first("n_words").alias("n_words"),
         F.array_sort(F.flatten(F.collect_set("hits"))).alias("hits"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("names")))).alias("items"),
     )
     covered = F.aggregate(
         "hits",
@@ -215,8 +222,7 @@ def benchmark_hits(
         ),
         lambda a: a["n"],
     )
-    items = F.filter("items", lambda x: x.isNotNull())
-    return merged.select(F.col("key.id").alias(id_column), "n_words", covered.alias("n_hit"), "hits", items.alias("items"))
+    return merged.select(F.col("key.id").alias(id_column), "n_words", covered.alias("n_hit"), "hits", "items")
 
 
 def benchmark_contamination(spark, sf_dir: str) -> DataFrame:
