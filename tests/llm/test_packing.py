@@ -17,6 +17,12 @@ def test_bins_hold_their_pieces():
     assert all(s == 512 or f > s // 2 for f, s in zip(filled, sizes))  # no bin could be smaller
 
 
+def test_sizes_suit_the_lengths_to_come():
+    # Three pieces leave 100 tokens of the large size empty; two fill the small one.
+    bins, sizes = pack(np.full(12, 500), [1000, 1600], 10)
+    assert sizes.tolist() == [1000] * 6 and np.bincount(bins).tolist() == [2] * 6
+
+
 def test_pieces_cover_documents(spark):
     rng = random.Random(8)
     docs = [(i, "é" * rng.choice([0, 1, 30, 700])) for i in range(80)] + [(80, None), (None, "ab"), (5, "abc"), (5, "abc")]

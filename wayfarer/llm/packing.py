@@ -2,13 +2,13 @@
 
 Best fit decreasing with bins of variable capacity: pieces are placed from long to short, each into
 the open bin that it fills best. If none has room, a new bin opens in the size whose expected cost per
-token is lowest for what is still to come. At the end every bin shrinks to the smallest permitted
-length that holds its contents.
+token is lowest, padding included, for the lengths still to come. At the end every bin shrinks to the
+smallest permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
 import numpy as np
@@ -19,15 +19,21 @@ from pyspark.sql import functions as F
 SHARD_PIECES = 20_000
 
 
-def pack(lengths: np.ndarray, capacities: Sequence[int], bin_cost: int) -> tuple[np.ndarray, np.ndarray]:
-    """Bin number of each piece, and the final capacity of each bin.
-
-    A bin costs its capacity plus ``bin_cost`` (the fixed cost of one more sequence). ``lengths`` must
-    not exceed the largest capacity.
-    """
-    capacities = sorted(capacities)
+def _place(lengths: np.ndarray, capacities: Sequence[int], bin_cost: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bin number of each piece, and the tokens in each bin. New bins open in one of ``capacities``."""
     order = np.argsort(-lengths, kind="stable")
-    left_to_place = np.cumsum(lengths[order][::-1])[::-1]
+    falling = lengths[order]
+    negated, before = (-falling).tolist(), np.r_[0, np.cumsum(falling)].tolist()
+
+    def fill(place: int, capacity: int) -> int:
+        """Tokens that a bin gets from the pieces from ``place`` on if it always takes the longest that fits."""
+        total = 0
+        while (place := bisect_left(negated, total - capacity, place)) < len(negated):
+            end = bisect_right(before, before[place] + capacity - total, place) - 1
+            total += before[end] - before[place]
+            place = end
+        return total
+
     rooms: list[tuple[int, int]] = []  # (free room, bin), sorted
     used: list[int] = []
     bins = np.empty(len(lengths), np.int64)
@@ -37,17 +43,29 @@ def pack(lengths: np.ndarray, capacities: Sequence[int], bin_cost: int) -> tuple
         if at < len(rooms):
             room, chosen = rooms.pop(at)
         else:
-            # What is still to come can fill a bin only up to its own total.
-            fill = lambda c: min(c, int(left_to_place[place]))
-            room = min((c for c in capacities if c >= length), key=lambda c: ((c + bin_cost) / max(fill(c), 1), c))
+            room = min((c for c in capacities if c >= length), key=lambda c: ((c + bin_cost) / fill(place, c), c))
             chosen = len(used)
             used.append(0)
         bins[piece] = chosen
         used[chosen] += length
         rest = (room - length, chosen)
         rooms.insert(bisect_left(rooms, rest), rest)
-    sizes = np.array(capacities, np.int64)
-    return bins, sizes[np.searchsorted(sizes, np.array(used, np.int64))]
+    return bins, np.array(used, np.int64)
+
+
+def pack(lengths: np.ndarray, capacities: Sequence[int], bin_cost: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bin number of each piece, and the final capacity of each bin.
+
+    A bin costs its capacity plus ``bin_cost`` (the fixed cost of one more sequence). ``lengths`` must
+    be positive and not exceed the largest capacity. Where short pieces are scarce, opening only the
+    largest size can cost less, so that is tried too and the cheaper packing is returned.
+    """
+    sizes = np.array(sorted(capacities), np.int64)
+    packings = []
+    for opened in (sizes.tolist(), sizes[-1:].tolist()):
+        bins, used = _place(lengths, opened, bin_cost)
+        packings.append((bins, sizes[np.searchsorted(sizes, used)]))
+    return min(packings, key=lambda x: int(x[1].sum()) + bin_cost * len(x[1]))
 
 
 def pack_documents(
