@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import dataclasses
 import statistics
 
 import pytest
@@ -68,14 +69,25 @@ def test_plans_match_brute_force(spark, request, folder):
     cat = planner.catalogue(q.scored_table(spark, sf001), tax).collect()
     requests = read_input(spark, sf001, "trip_requests").collect()
     want = _brute_force(cat, requests, tax)
-    plan = q.trip_plan(spark, sf001)
+    assert _stops(q.trip_plan(spark, sf001)) == {k: v for k, v in want.items() if v}
+
+
+def test_taxonomy_with_many_labels(spark, sf0001):
+    tax = q._taxonomy(spark, sf0001)
+    tax = dataclasses.replace(tax, tags=tax.tags + tuple((f"Theme {c}", (c,)) for c in "bcdfghjklmnpqr"))
+    scored = q.scored_table(spark, sf0001)
+    asked = F.concat(F.coalesce("interests", F.array().cast("array<string>")), F.array(F.lit("Theme k")))
+    requests = read_input(spark, sf0001, "trip_requests").withColumn("interests", asked).limit(40).cache()
+    want = _brute_force(planner.catalogue(scored, tax).collect(), requests.collect(), tax)
+    assert _stops(planner.plan_trips(scored, requests, tax)) == {k: v for k, v in want.items() if v}
+
+
+def _stops(plan):
     got: dict = {}
     rows = plan.per_request(plan.stops).select("request_id", "stop_no", "pick_no", "destination", "district", "zone", "source").collect()
     for r in rows:
         got.setdefault(r["request_id"], []).append((r["stop_no"], r["pick_no"], r["destination"], r["district"], r["zone"], r["source"]))
-    got = {k: sorted(v) for k, v in got.items()}
-    want = {k: v for k, v in want.items() if v}
-    assert got == want
+    return {k: sorted(v) for k, v in got.items()}
 
 
 def test_day_allocation_examples(spark):

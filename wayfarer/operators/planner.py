@@ -2,15 +2,14 @@
 
 Planning works per request *profile*, not per request: candidates depend
 only on the class floor and on which known tags a request asks for, and the
-plan only on the profile and the number of stops.  Profiles come from a
-bounded domain (class floors x subsets of the taxonomy's tags), so the
-profile and plan-state tables are small by construction and are broadcast;
-the catalogue side is never collected.  Results are joined back to the
-requests on the profile key.
+plan only on the profile and the number of stops.  Profiles are the
+combinations that occur in the requests, however many labels the taxonomy
+has; their number has no bound, so no join relies on a broadcast.  Results
+are joined back to the requests on the profile key.
 
 The greedy stop choice walks the candidates by descending score once and
 never revisits a skipped row.  Its state changes only on a pick, so it is
-computed in at most ``MAX_STOPS`` rounds: each round joins the broadcast
+computed in at most ``MAX_STOPS`` rounds: each round joins the plan
 states with the candidates after the previous pick, keeps the eligible rows
 and takes the first per plan with ``min_by``.  Lineage is cut after every
 round.
@@ -31,7 +30,7 @@ UNROUTED_RANK = 99
 GENERAL = "General"
 OTHER_ZONE = "Other"
 MAX_TAXONOMY_ROWS = 10_000
-MAX_PROFILE_TAGS = 12
+CATALOGUE_BUCKETS = 64
 GEM_BACKFILL = 2
 
 # Pace -> share of days that get their own stop; anything else plans a stop a day.
@@ -167,8 +166,6 @@ def with_profile(requests: DataFrame, tax: Taxonomy) -> DataFrame:
     """Adds the candidate profile: class floor, whether interests were given, and the known
     interest labels (sorted, distinct).  Unknown interests can never match a tag."""
     labels = tax.labels
-    if len(labels) > MAX_PROFILE_TAGS:
-        raise ValueError(f"more than {MAX_PROFILE_TAGS} tag labels; profiles would no longer be a small table")
     interests = F.coalesce(F.col("interests"), F.array().cast("array<string>"))
     known = F.array_sort(F.array_distinct(F.filter(interests, lambda x: F.array_contains(_arr(labels), x))))
     floor = F.when(F.col("min_class").isin(1, 2, 3), F.col("min_class")).otherwise(F.lit(0)).cast("int")
@@ -189,12 +186,15 @@ def _floors_passed(cls: Column) -> Column:
 def profile_candidates(cat: DataFrame, profiles: DataFrame) -> DataFrame:
     """Candidates of every profile: the interest matches when interests were given and at
     least three floor rows match, else every floor row.  Equi-joins only: each destination
-    is exploded into the (at most four) floors it passes."""
+    is exploded into the (at most four) floors it passes, and the catalogue is dealt to
+    buckets that each meet all profiles, so that a floor is not one task's work."""
     floored = cat.select("*", F.explode(_floors_passed(F.col("experience_class"))).alias("floor"))
-    rows = floored.join(F.broadcast(profiles.select("profile_id", "floor", "asked", "known_interests")), "floor")
+    floored = floored.withColumn("__bucket", F.pmod(F.hash("destination", "district"), F.lit(CATALOGUE_BUCKETS)))
+    buckets = F.explode(F.sequence(F.lit(0), F.lit(CATALOGUE_BUCKETS - 1))).alias("__bucket")
+    rows = floored.join(profiles.select("profile_id", "floor", "asked", "known_interests", buckets), ["floor", "__bucket"]).drop("__bucket")
     rows = rows.withColumn("is_match", F.arrays_overlap("tags", "known_interests") & (F.size("known_interests") > 0))
     counts = rows.groupBy("profile_id").agg(F.count_if("is_match").alias("__matches"))
-    j = rows.join(F.broadcast(counts), "profile_id")
+    j = rows.join(counts, "profile_id")
     by_interest = F.col("asked") & (F.col("__matches") >= MIN_INTEREST_MATCHES)
     return j.withColumn("by_interest", by_interest).where(~F.col("by_interest") | F.col("is_match")).drop("__matches", "is_match")
 
@@ -227,7 +227,7 @@ def greedy_picks(candidates: DataFrame, plans: DataFrame, max_rounds: int = MAX_
     picks: DataFrame | None = None
     for _ in range(max_rounds):
         active = state.where(F.col("p") < F.col("n"))
-        j = cand.join(F.broadcast(active), "profile_id")
+        j = cand.join(active, "profile_id")
         p, n = F.col("p"), F.col("n")
         eligible = (
             (F.col("last").isNull() | (F.col("key") > F.col("last")))
@@ -263,7 +263,7 @@ def gem_flags(candidates: DataFrame) -> DataFrame:
     """is_gem per profile candidate: class >= 2 and fewer reviews than the profile's median
     candidate (exact median; the aggregate keeps a count per distinct value)."""
     med = candidates.groupBy("profile_id").agg(F.median("review_count").alias("__median"))
-    return candidates.join(F.broadcast(med), "profile_id").withColumn(
+    return candidates.join(med, "profile_id").withColumn(
         "is_gem", (F.col("experience_class") >= 2) & (F.col("review_count") < F.col("__median"))
     ).drop("__median")
 
@@ -379,7 +379,7 @@ def plan_trips(scored: DataFrame, requests: DataFrame, tax: Taxonomy) -> TripPla
     profiles = materialize(reqs.select("profile_id", "floor", "asked", "known_interests").distinct())
     cands = materialize(profile_candidates(cat, profiles))
     counts = cands.groupBy("profile_id").agg(F.count(F.lit(1)).alias("candidates"))
-    reqs = reqs.join(F.broadcast(counts), "profile_id", "left").withColumn("candidates", F.coalesce("candidates", F.lit(0)).cast("bigint"))
+    reqs = reqs.join(counts, "profile_id", "left").withColumn("candidates", F.coalesce("candidates", F.lit(0)).cast("bigint"))
     gems_wanted = F.coalesce(F.col("hidden_gems"), F.lit(False))
     reqs = reqs.withColumn("n", stop_target(F.col("days"), F.col("pace"), F.col("candidates")))
     reqs = reqs.withColumn("plan_id", F.concat_ws("\u001d", "profile_id", F.col("n").cast("string"), gems_wanted.cast("string")))
