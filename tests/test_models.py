@@ -4,15 +4,14 @@ from __future__ import annotations
 
 import itertools
 import math
-import tempfile
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
+from tests.test_boosting import fitted, numbers
 from wayfarer.operators import ml, treeshap
+from wayfarer.operators.boosting import Ensemble, Setting
 from wayfarer.operators.scoring import feature_columns
 from wayfarer.plans import queries as q
 
@@ -40,15 +39,6 @@ def test_folds_are_balanced(spark, sf001):
     assert folds.count() == split.where("split = 'train'").count()
 
 
-def test_shared_run_searches_all_settings(spark, monkeypatch):
-    asked = {}
-    monkeypatch.setattr(q, "_TRAINED", {})
-    monkeypatch.setattr(q, "scored_table", lambda spark, root: None)
-    monkeypatch.setattr(q.training, "train_models", lambda scored, **options: asked.update(options))
-    q.trained(spark, "any")
-    assert (asked["n_iter"], asked["k"]) == (50, 5)
-
-
 def test_models_beat_baselines_and_reload(spark, sf001):
     t = q.trained(spark, sf001)
     pred = t.predictions
@@ -60,7 +50,7 @@ def test_models_beat_baselines_and_reload(spark, sf001):
     assert acc >= majority
     r2 = ml.regression_metrics(test).first()["r2"]
     assert r2 > 0
-    reloaded = ml.ModelBundle.load(f"{t.path}/models")
+    reloaded = ml.ModelBundle.load(spark, f"{t.path}/models")
     again = ml.predict(reloaded, q.scored_table(spark, sf001)).select("destination", "district", F.col("p_good").alias("p2"), F.col("predicted_score").alias("s2"))
     diff = again.join(pred, ["destination", "district"]).agg(
         F.max(F.abs(F.col("p2") - F.col("p_good"))), F.max(F.abs(F.col("s2") - F.col("predicted_score")))
@@ -68,49 +58,38 @@ def test_models_beat_baselines_and_reload(spark, sf001):
     assert diff[0] < 1e-12 and diff[1] < 1e-12
 
 
-def _path_value(tree: treeshap.Tree, x: np.ndarray, known: set[int]) -> float:
+def _path_value(model: Ensemble, root: int, x: np.ndarray, known: set[int]) -> float:
     """E[f(x) | x_S] by cover weighting at splits on features outside S."""
 
     def walk(j: int) -> float:
-        if tree.left[j] < 0:
-            return tree.value[j]
-        f = int(tree.feature[j])
+        left = model.left[j]
+        if left < 0:
+            return model.value[j]
+        f = int(model.feature[j])
         if f in known:
-            return walk(tree.left[j] if x[f] <= tree.threshold[j] else tree.right[j])
-        lc, rc = tree.cover[tree.left[j]], tree.cover[tree.right[j]]
-        return (lc * walk(tree.left[j]) + rc * walk(tree.right[j])) / (lc + rc)
+            return walk(left if x[f] <= model.threshold[j] else left + 1)
+        lc, rc = model.cover[left], model.cover[left + 1]
+        return (lc * walk(left) + rc * walk(left + 1)) / (lc + rc)
 
-    return walk(0)
+    return walk(root)
 
 
-def test_tree_shap_equals_brute_force(spark):
-    rng = np.random.default_rng(7)
+def test_tree_shap_equals_brute_force():
     # Made-up numeric rows: four features, a non-linear target.
-    xs = rng.normal(size=(120, 4))
-    ys = np.sin(xs[:, 0]) + xs[:, 1] * xs[:, 2] + 0.1 * xs[:, 3]
-    df = spark.createDataFrame([(*map(float, x), float(y)) for x, y in zip(xs, ys)], "a double, b double, c double, d double, y double")
-    data = VectorAssembler(inputCols=["a", "b", "c", "d"], outputCol="features").transform(df)
-    model = GBTRegressor(maxIter=4, maxDepth=4, minInstancesPerNode=2, labelCol="y", seed=1).fit(data)
-    path = tempfile.mkdtemp(prefix="wayfarer-tree-") + "/m"
-    model.write().save(path)
-    trees = treeshap.read_trees(path, model.treeWeights, spark)
-    preds = [r[0] for r in model.transform(data).select("prediction").collect()]
-    feats = range(4)
-    everything = treeshap.shap_batch(xs, [p for t in trees for p in treeshap.leaf_paths(t)], 4)
-    assert np.allclose(everything.sum(axis=1) + treeshap.base_value(trees), preds, atol=1e-9)
+    x, y = numbers(120)
+    model = fitted(x, y, None, Setting(0.3, 4, 4, 2, 255))
+    phi = treeshap.shap_batch(x, treeshap.leaf_paths(model), 4)
+    assert np.allclose(phi.sum(axis=1) + treeshap.base_value(model), model.margins(x)[:, 0], atol=1e-9)
     for row in range(5):
-        x = xs[row]
-        phi = treeshap.shap_batch(x[None, :], [p for t in trees for p in treeshap.leaf_paths(t)], 4)[0]
-        assert math.isclose(treeshap.base_value(trees) + phi.sum(), preds[row], abs_tol=1e-9)
         brute = np.zeros(4)
-        for t in trees:
-            for i in feats:
-                others = [f for f in feats if f != i]
+        for root in model.root:
+            for i in range(4):
+                others = [f for f in range(4) if f != i]
                 for k in range(len(others) + 1):
                     for s in itertools.combinations(others, k):
                         w = math.factorial(k) * math.factorial(3 - k) / math.factorial(4)
-                        brute[i] += t.weight * w * (_path_value(t, x, set(s) | {i}) - _path_value(t, x, set(s)))
-        assert np.allclose(phi, brute, atol=1e-9)
+                        brute[i] += w * (_path_value(model, root, x[row], set(s) | {i}) - _path_value(model, root, x[row], set(s)))
+        assert np.allclose(phi[row], brute, atol=1e-9)
 
 
 def test_shap_rows_add_up_and_constants_are_zero(spark, sf001):

@@ -1,16 +1,10 @@
-"""Splits, boosted-tree models on MLlib, search, prediction and metrics.
+"""Splits, boosted-tree models, search, prediction and metrics.
 
 * Splits and folds are pseudo-random from a seed and the row key (an MD5
   of both), never from row order or partitioning, and exact in size per
   class: ranks come from range-partitioned numbering, not a window over a
   whole class.
-* MLlib's ``GBTClassifier`` is binary, so the four-class classifier is one
-  boosted model per class whose probabilities are normalised to sum to 1.
-  Early stopping holds back part of the training rows through
-  ``validationIndicatorCol``.  MLlib has no L2 leaf penalty; that setting is
-  not searched.
-* Settings and folds of the search are independent fits; they run as
-  concurrent Spark jobs from a thread pool.
+* The models themselves are grown in ``boosting``.
 * The target is a formula of six of the features, which stay among the
   inputs: accuracy measures how well trees recover that formula, not real
   visitor experience.
@@ -22,17 +16,27 @@ import json
 import math
 import time
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wayfarer.operators.boosting import (
+    NODE_SCHEMA,
+    TASK_ROWS,
+    Bins,
+    Ensemble,
+    Setting,
+    binned,
+    feature_values,
+    find_bins,
+    fit_group,
+    fit_spread,
+    packed_matrix,
+    softmax,
+)
 from wayfarer.operators.scoring import CATEGORIES, KEYS
 
 CLASS_LABELS = {code: name for name, code in CATEGORIES}
@@ -108,17 +112,6 @@ def stratified_folds(split: DataFrame, k: int = 5, seed: int = 42, rows: Sequenc
 
 # Models ---------------------------------------------------------------------
 
-@dataclass(frozen=True)
-class Setting:
-    learning_rate: float
-    max_iter: int
-    max_depth: int
-    min_leaf: int
-    max_bins: int
-
-    def as_dict(self) -> dict:
-        return {"learning_rate": self.learning_rate, "max_iter": self.max_iter, "max_depth": self.max_depth, "min_leaf": self.min_leaf, "max_bins": self.max_bins}
-
 
 def sample_settings(n_iter: int = 50, seed: int = 42) -> list[Setting]:
     """Settings drawn from the search space: rate U[0.01, 0.30], rounds 100..399, depth 3..11,
@@ -135,149 +128,154 @@ def sample_settings(n_iter: int = 50, seed: int = 42) -> list[Setting]:
     return out
 
 
-def assemble(df: DataFrame, features: Sequence[str], out: str = "features") -> DataFrame:
-    """Feature vector in the given order; features absent from ``df`` are 0.0."""
-    cols = [F.col(f).cast("double") if f in df.columns else F.lit(0.0) for f in features]
-    tmp = [f"__f{i}" for i in range(len(features))]
-    wide = df.select("*", *[c.alias(t) for c, t in zip(cols, tmp)])
-    return VectorAssembler(inputCols=tmp, outputCol=out, handleInvalid="keep").transform(wide).drop(*tmp)
-
-
-def _with_early_stop_flag(df: DataFrame, seed: int) -> DataFrame:
-    frac = F.conv(F.substring(hash_key(f"{seed}-early", *KEYS), 1, 6), 16, 10).cast("double") / float(16**6)
-    return df.withColumn("__holdout", frac < EARLY_STOP_FRACTION)
-
-
-def _gbt_params(s: Setting, seed: int) -> dict:
-    return dict(
-        stepSize=s.learning_rate, maxIter=s.max_iter, maxDepth=s.max_depth, minInstancesPerNode=s.min_leaf,
-        maxBins=s.max_bins, seed=seed, validationIndicatorCol="__holdout", featuresCol="features",
-    )
-
-
 @dataclass
 class ModelBundle:
-    """Four one-vs-rest classifiers, the score regressor and the feature order."""
+    """The class model, the score model and the feature order."""
 
     features: list[str]
-    classifiers: list[GBTClassificationModel]
-    regressor: GBTRegressionModel | None
+    classifier: Ensemble
+    regressor: Ensemble
     setting: Setting
     metrics: dict = field(default_factory=dict)
 
-    def save(self, path: str) -> str:
-        for c, m in enumerate(self.classifiers):
-            m.write().save(f"{path}/classifier_{c}")
-        if self.regressor is not None:
-            self.regressor.write().save(f"{path}/regressor")
-        meta = {"features": self.features, "setting": self.setting.as_dict(), "metrics": self.metrics, "classes": len(self.classifiers), "has_regressor": self.regressor is not None}
-        from pyspark.sql import SparkSession
-
-        active = SparkSession.getActiveSession()
-        active.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(f"{path}/meta")
+    def save(self, spark: SparkSession, path: str) -> str:
+        """Writes the nodes of both models and a line of JSON with everything else."""
+        for name, model in (("classifier", self.classifier), ("regressor", self.regressor)):
+            spark.createDataFrame(model.nodes, NODE_SCHEMA).write.parquet(f"{path}/{name}")
+        meta = {
+            "features": self.features, "setting": self.setting.as_dict(), "metrics": self.metrics,
+            "classifier_base": self.classifier.base.tolist(), "regressor_base": self.regressor.base.tolist(),
+        }
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.text(f"{path}/meta")
         return path
 
     @classmethod
-    def load(cls, path: str) -> "ModelBundle":
-        from pyspark.sql import SparkSession
-
-        spark = SparkSession.getActiveSession()
+    def load(cls, spark: SparkSession, path: str) -> ModelBundle:
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        clfs = [GBTClassificationModel.load(f"{path}/classifier_{c}") for c in range(meta["classes"])]
-        reg = GBTRegressionModel.load(f"{path}/regressor") if meta["has_regressor"] else None
-        return cls(meta["features"], clfs, reg, Setting(**meta["setting"]), meta.get("metrics", {}))
+        models = []
+        for name in ("classifier", "regressor"):
+            nodes = spark.read.schema(NODE_SCHEMA).parquet(f"{path}/{name}").toPandas()
+            models.append(Ensemble(np.array(meta[f"{name}_base"]), nodes.sort_values("node", ignore_index=True)))
+        return cls(meta["features"], *models, Setting(**meta["setting"]), meta["metrics"])
+
+
+def _training_rows(df: DataFrame, features: Sequence[str], bins: Bins, label: str, seed: int) -> DataFrame:
+    """``bins``, ``y`` and the flag of the rows held back for early stopping, beside the other columns."""
+    part = F.conv(F.substring(hash_key(f"{seed}-early", *KEYS), 1, 6), 16, 10).cast("double") / float(16**6)
+    return binned(df, features, bins).withColumns({"y": F.col(label).cast("double"), "holdout": part < EARLY_STOP_FRACTION})
+
+
+def _fit(train: DataFrame, features: Sequence[str], setting: Setting, label: str, classes: int | None, seed: int) -> Ensemble:
+    train = train.where(F.col(label).isNotNull())
+    bins = find_bins(train, features)
+    rows = _training_rows(train, features, bins, label, seed).select("bins", "y", "holdout")
+    if train.count() > TASK_ROWS:
+        return fit_spread(rows, classes, setting, bins)
 
+    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
+        model = fit_group(packed_matrix(pdf["bins"]), pdf["y"].to_numpy(), pdf["holdout"].to_numpy(), classes, setting, bins)
+        base = pd.DataFrame({"node": -1 - np.arange(len(model.base)), "value": model.base})
+        return pd.concat([base, model.nodes]).reindex(columns=model.nodes.columns).fillna(0)
 
-def _prepared(df: DataFrame, features: Sequence[str], seed: int) -> DataFrame:
-    return _with_early_stop_flag(assemble(df, features), seed).cache()
+    found = rows.groupBy().applyInPandas(grow, NODE_SCHEMA).toPandas().sort_values("node", ignore_index=True)
+    base = found[found["node"] < 0]["value"].to_numpy()[::-1]
+    return Ensemble(base if len(base) else np.zeros(classes or 1), found[found["node"] >= 0].reset_index(drop=True))
 
 
-def fit_classifier(train: DataFrame, features: Sequence[str], setting: Setting, label: str = "experience_class", seed: int = 42) -> list[GBTClassificationModel]:
-    data = _prepared(train, features, seed)
+def fit_classifier(train: DataFrame, features: Sequence[str], setting: Setting, label: str = "experience_class", seed: int = 42) -> Ensemble:
+    """Boosted trees on a softmax loss shared by the four classes."""
+    return _fit(train, features, setting, label, NUM_CLASSES, seed)
 
-    def one(c: int) -> GBTClassificationModel:
-        d = data.withColumn("__y", (F.col(label) == c).cast("double"))
-        return GBTClassifier(labelCol="__y", **_gbt_params(setting, seed + c)).fit(d)
 
-    with ThreadPoolExecutor(max_workers=NUM_CLASSES) as pool:
-        models = list(pool.map(one, range(NUM_CLASSES)))
-    data.unpersist()
-    return models
+def fit_regressor(train: DataFrame, features: Sequence[str], setting: Setting, target: str = "experience_score", seed: int = 42) -> Ensemble:
+    return _fit(train, features, setting, target, None, seed)
 
 
-def fit_regressor(train: DataFrame, features: Sequence[str], setting: Setting, target: str = "experience_score", seed: int = 42) -> GBTRegressionModel:
-    data = _prepared(train, features, seed)
-    model = GBTRegressor(labelCol=target, **_gbt_params(setting, seed)).fit(data)
-    data.unpersist()
-    return model
+def model_outputs(model: Ensemble, columns: Sequence[Column]) -> Column:
+    """Class probabilities, or the predicted number, as an array."""
 
+    @F.pandas_udf("array<double>")
+    def outputs(x: pd.Series) -> pd.Series:
+        if not len(x):
+            return pd.Series([], dtype=object)
+        margin = model.margins(np.stack(x.to_numpy()))
+        return pd.Series(list(margin if margin.shape[1] == 1 else softmax(margin)))
 
-def class_probabilities(df: DataFrame, classifiers: Sequence[GBTClassificationModel], features: Sequence[str]) -> DataFrame:
-    """Adds p_poor .. p_excellent (normalised one-vs-rest probabilities), prediction
-    (most probable class, the lower on a tie) and confidence."""
-    out = assemble(df, features, "__vec")
-    raw = []
-    for c, m in enumerate(classifiers):
-        m = m.copy().setFeaturesCol("__vec").setProbabilityCol(f"__prob{c}").setRawPredictionCol(f"__raw{c}").setPredictionCol(f"__pred{c}")
-        out = m.transform(out)
-        raw.append(vector_to_array(F.col(f"__prob{c}"))[1])
-        out = out.withColumn(f"__p{c}", raw[-1]).drop(f"__prob{c}", f"__raw{c}", f"__pred{c}")
-    total = sum((F.col(f"__p{c}") for c in range(len(classifiers))), F.lit(0.0))
-    probs = [F.when(total > 0, F.col(f"__p{c}") / total).otherwise(F.lit(1.0 / len(classifiers))) for c in range(len(classifiers))]
-    out = out.withColumns({PROB_COLS[c]: probs[c] for c in range(len(classifiers))})
-    arr = F.array(*[F.col(p) for p in PROB_COLS])
-    pred = (F.array_position(arr, F.array_max(arr)) - 1).cast("int")
-    return out.withColumn("prediction", pred).withColumn("confidence", F.array_max(arr)).drop("__vec", *[f"__p{c}" for c in range(len(classifiers))])
+    return outputs(F.array(*columns))
 
 
-def regress(df: DataFrame, regressor: GBTRegressionModel, features: Sequence[str], out: str = "predicted_score") -> DataFrame:
-    vec = assemble(df, features, "__vec")
-    m = regressor.copy().setFeaturesCol("__vec").setPredictionCol(out)
-    return m.transform(vec).drop("__vec")
+def class_probabilities(df: DataFrame, classifier: Ensemble, features: Sequence[str]) -> DataFrame:
+    """Adds p_poor .. p_excellent, prediction (most probable class, the lower on a tie) and confidence."""
+    out = df.withColumn("__p", model_outputs(classifier, feature_values(df, features)))
+    pred = (F.array_position("__p", F.array_max("__p")) - 1).cast("int")
+    probabilities = {name: F.col("__p")[c] for c, name in enumerate(PROB_COLS)}
+    return out.withColumns({**probabilities, "prediction": pred, "confidence": F.array_max("__p")}).drop("__p")
+
+
+def regress(df: DataFrame, regressor: Ensemble, features: Sequence[str], out: str = "predicted_score") -> DataFrame:
+    return df.withColumn(out, model_outputs(regressor, feature_values(df, features))[0])
 
 
 def predict(bundle: ModelBundle, df: DataFrame) -> DataFrame:
     """Class, label, four probabilities, confidence and unclamped predicted score."""
-    out = class_probabilities(df, bundle.classifiers, bundle.features)
+    out = class_probabilities(df, bundle.classifier, bundle.features)
     labels = F.create_map(*[x for c, n in sorted(CLASS_LABELS.items()) for x in (F.lit(c), F.lit(n))])
     out = out.withColumn("prediction_label", F.element_at(labels, F.col("prediction")))
-    if bundle.regressor is not None:
-        out = regress(out, bundle.regressor, bundle.features)
-    return out
+    return regress(out, bundle.regressor, bundle.features)
 
 
 # Search ---------------------------------------------------------------------
 
-def _accuracy(df: DataFrame, label: str = "experience_class") -> float:
-    r = df.agg(F.avg((F.col("prediction") == F.col(label)).cast("double"))).first()[0]
-    return float(r) if r is not None else 0.0
+FOLD_SCORES = "setting_id int, fold int, test_accuracy double, train_accuracy double, fit_seconds double, score_seconds double"
 
 
-def cross_fold_scores(data: DataFrame, folds: DataFrame, features: Sequence[str], settings: Sequence[Setting], k: int, parallelism: int = 4, seed: int = 42) -> DataFrame:
-    """Held-out and training accuracy, fit and score seconds of every (setting, fold)."""
+def cross_fold_scores(data: DataFrame, folds: DataFrame, features: Sequence[str], settings: Sequence[Setting], k: int, seed: int = 42) -> DataFrame:
+    """Held-out and training accuracy, fit and score seconds of every (setting, fold).
+
+    Features are binned once.  Up to ``TASK_ROWS`` rows, each pair of setting and fold is a group of
+    its own, so all fits run side by side in one job.  Larger tables are fitted pair by pair, each
+    over all tasks.
+    """
+    label = "experience_class"
+    joined = data.join(folds.select(*KEYS, "fold"), list(KEYS)).where(F.col(label).isNotNull())
+    bins = find_bins(joined, features)
+    rows = _training_rows(joined, features, bins, label, seed)
+    if joined.count() > TASK_ROWS:
+        return _spread_fold_scores(rows, features, settings, k, bins)
     spark = data.sparkSession
-    joined = data.join(folds.select(*KEYS, "fold"), list(KEYS)).cache()
-    joined.count()
-
-    def run(task):
-        sid, fold = task
-        s = settings[sid]
-        train = joined.where(F.col("fold") != fold)
-        held = joined.where(F.col("fold") == fold)
-        t0 = time.time()
-        models = fit_classifier(train, features, s, seed=seed)
-        t1 = time.time()
-        test_acc = _accuracy(class_probabilities(held, models, features))
-        t2 = time.time()
-        train_acc = _accuracy(class_probabilities(train, models, features))
-        return (sid + 1, fold, test_acc, train_acc, t1 - t0, t2 - t1)
-
-    tasks = [(i, f) for i in range(len(settings)) for f in range(k)]
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, tasks))
-    joined.unpersist()
-    schema = "setting_id int, fold int, test_accuracy double, train_accuracy double, fit_seconds double, score_seconds double"
-    return spark.createDataFrame(results, schema)
+    pairs = spark.createDataFrame([(i + 1, f) for i in range(len(settings)) for f in range(k)], "setting_id int, held_fold int")
+
+    def fit_and_score(pdf: pd.DataFrame) -> pd.DataFrame:
+        setting_id, fold = int(pdf["setting_id"].iloc[0]), int(pdf["held_fold"].iloc[0])
+        x, y, test = packed_matrix(pdf["bins"]), pdf["y"].to_numpy(), (pdf["fold"] == fold).to_numpy()
+        start = time.perf_counter()
+        model = fit_group(x[~test], y[~test], pdf["holdout"].to_numpy()[~test], NUM_CLASSES, settings[setting_id - 1], bins)
+        fitted = time.perf_counter()
+        middle = bins.representatives(x)
+        hit = model.margins(middle[test]).argmax(axis=1) == y[test]
+        scored = time.perf_counter()
+        seen = model.margins(middle[~test]).argmax(axis=1) == y[~test]
+        accuracy = [float(h.mean()) if len(h) else 0.0 for h in (hit, seen)]
+        return pd.DataFrame([(setting_id, fold, *accuracy, fitted - start, scored - fitted)], columns=[c.split()[0] for c in FOLD_SCORES.split(", ")])
+
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    slim = rows.select("bins", "y", "holdout", "fold").crossJoin(F.broadcast(pairs)).repartition(tasks, "setting_id", "held_fold")
+    return slim.groupBy("setting_id", "held_fold").applyInPandas(fit_and_score, FOLD_SCORES)
+
+
+def _spread_fold_scores(rows: DataFrame, features: Sequence[str], settings: Sequence[Setting], k: int, bins: Bins) -> DataFrame:
+    rows = rows.checkpoint()
+    results = []
+    for i, setting in enumerate(settings):
+        for fold in range(k):
+            start = time.perf_counter()
+            model = fit_spread(rows.where(F.col("fold") != fold), NUM_CLASSES, setting, bins)
+            fitted = time.perf_counter()
+            right = (F.col("prediction") == F.col("y")).cast("double")
+            test = F.col("fold") == fold
+            accuracy = class_probabilities(rows, model, features).agg(F.avg(F.when(test, right)), F.avg(F.when(~test, right))).first()
+            results.append((i + 1, fold, accuracy[0] or 0.0, accuracy[1] or 0.0, fitted - start, time.perf_counter() - fitted))
+    return rows.sparkSession.createDataFrame(results, FOLD_SCORES)
 
 
 def search_results(fold_scores: DataFrame, settings: Sequence[Setting]) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.cleaning import clean_key, grade_code, is_malformed_key
 from wayfarer.functions.text import char_count
-from wayfarer.operators import advisor, explain, ml, monitoring, planner, reports, scoring, whatif
+from wayfarer.operators import advisor, explain, ml, monitoring, planner, reports, scoring, treeshap, whatif
 from wayfarer.operators import features as feat
 from wayfarer.operators.planner import Taxonomy
 from wayfarer.plans import explanations, preprocess, training
@@ -459,14 +459,6 @@ def trip_plans(spark: SparkSession, root: str) -> DataFrame:
 
 # Models ---------------------------------------------------------------------
 
-# Search size of the shared training run. MLlib boosting costs about half a
-# second per round whatever the data size, so the full search is long; a session
-# can ask for another size.
-SEARCH_SETTINGS = 50
-SEARCH_FOLDS = 5
-SEARCH_SETTINGS_CONF = "spark.wayfarer.search.settings"
-SEARCH_FOLDS_CONF = "spark.wayfarer.search.folds"
-
 _TRAINED: dict[tuple[str, str], object] = {}
 
 
@@ -475,9 +467,7 @@ def trained(spark: SparkSession, root: str):
     and saved under the output folder."""
     key = _key(spark, root)
     if key not in _TRAINED:
-        n_iter = int(spark.conf.get(SEARCH_SETTINGS_CONF, str(SEARCH_SETTINGS)))
-        k = int(spark.conf.get(SEARCH_FOLDS_CONF, str(SEARCH_FOLDS)))
-        _TRAINED[key] = training.train_models(scored_table(spark, root), n_iter=n_iter, k=k, output=output_dir(spark, "training"))
+        _TRAINED[key] = training.train_models(scored_table(spark, root), output=output_dir(spark, "training"))
     return _TRAINED[key]
 
 
@@ -515,7 +505,7 @@ def cross_validate(spark: SparkSession, root: str) -> DataFrame:
 def predict_destinations(spark: SparkSession, root: str) -> DataFrame:
     """Loads the saved bundle (models and feature order) and scores the scored table."""
     t = trained(spark, root)
-    bundle = ml.ModelBundle.load(f"{t.path}/models")
+    bundle = ml.ModelBundle.load(spark, f"{t.path}/models")
     return ml.predict(bundle, scored_table(spark, root)).select(
         "destination", "district", "prediction", "prediction_label", *ml.PROB_COLS, "confidence", "predicted_score"
     )
@@ -575,8 +565,8 @@ def _explanation(spark: SparkSession, root: str, part: str, build) -> DataFrame:
 
 def shap_values(spark: SparkSession, root: str) -> DataFrame:
     def build():
-        t = trained(spark, root)
-        return explanations.attributions(scored_table(spark, root), t.bundle, f"{t.path}/models/regressor")
+        bundle = trained(spark, root).bundle
+        return treeshap.shap_table(scored_table(spark, root), bundle.features, bundle.regressor, scoring.KEYS)
 
     return _explanation(spark, root, "attributions", build)
 
@@ -589,6 +579,10 @@ def shap_dependence(spark: SparkSession, root: str) -> DataFrame:
     return explain.shap_dependence(shap_values(spark, root), shap_importance(spark, root), 6)
 
 
+def shap_summary(spark: SparkSession, root: str) -> DataFrame:
+    return explain.shap_summary(shap_values(spark, root), shap_importance(spark, root))
+
+
 def shap_waterfall(spark: SparkSession, root: str) -> DataFrame:
     return explain.shap_waterfall(shap_values(spark, root), reports.select_exemplars(scored_table(spark, root)))
 
@@ -596,9 +590,7 @@ def shap_waterfall(spark: SparkSession, root: str) -> DataFrame:
 def permutation_importance(spark: SparkSession, root: str) -> DataFrame:
     def build():
         bundle = trained(spark, root).bundle
-        return explain.permutation_importance(
-            scored_table(spark, root), bundle.features, lambda d: ml.class_probabilities(d, bundle.classifiers, bundle.features)
-        )
+        return explain.permutation_importance(scored_table(spark, root), bundle.features, bundle.classifier)
 
     return _explanation(spark, root, "permutation", build)
 
@@ -617,16 +609,12 @@ def _grid(spark: SparkSession, root: str) -> DataFrame:
 
 def partial_dependence(spark: SparkSession, root: str) -> DataFrame:
     bundle = trained(spark, root).bundle
-    return explain.partial_dependence(
-        scored_table(spark, root), _grid(spark, root), _top_features(spark, root), lambda d: ml.regress(d, bundle.regressor, bundle.features)
-    )
+    return explain.partial_dependence(scored_table(spark, root), _grid(spark, root), bundle.regressor, bundle.features)
 
 
 def ice_curves(spark: SparkSession, root: str) -> DataFrame:
     bundle = trained(spark, root).bundle
-    return explain.ice_curves(
-        scored_table(spark, root), _grid(spark, root), _top_features(spark, root), lambda d: ml.regress(d, bundle.regressor, bundle.features)
-    )
+    return explain.ice_curves(scored_table(spark, root), _grid(spark, root), bundle.regressor, bundle.features)
 
 
 def target_correlations(spark: SparkSession, root: str) -> DataFrame:
@@ -643,7 +631,7 @@ def model_explanations(spark: SparkSession, root: str) -> DataFrame:
     """Runs the whole explanation stage and saves its tables; returns the importance table."""
     t = trained(spark, root)
     out = output_dir(spark, "explanations")
-    e = explanations.explain_models(scored_table(spark, root), t.bundle, f"{t.path}/models", output=out)
+    e = explanations.explain_models(scored_table(spark, root), t.bundle, output=out)
     return e.importance
 
 

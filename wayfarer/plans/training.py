@@ -1,15 +1,12 @@
 """Scored table -> split, tuned and fitted models, evaluation and a saved bundle.
 
-The driver only loops over settings and folds; every fit and every scoring
-is a Spark job.  The bundle (one-vs-rest classifiers, regressor, feature
-order, best setting, metrics) is saved with MLlib's writers and the
-tables (leaderboard, metrics, parameters) as Parquet.
+The bundle (classifier, regressor, feature order, best setting, metrics) and
+the tables (leaderboard, metrics, parameters) are saved as Parquet and JSON.
 """
 
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -57,7 +54,6 @@ def train_models(
     n_iter: int = 50,
     k: int = 5,
     seed: int = 42,
-    parallelism: int = 4,
     output: str | None = None,
 ) -> TrainingResult:
     """Split (60/20/20 per class), random search by k-fold accuracy on train, fit the
@@ -71,15 +67,13 @@ def train_models(
     data = scored.join(split.select(*KEYS, "split"), list(KEYS))
     train = data.where(F.col("split") == "train")
     settings = ml.sample_settings(n_iter, seed)
-    fold_scores = materialize(ml.cross_fold_scores(train, folds, features, settings, k, parallelism, seed))
+    fold_scores = materialize(ml.cross_fold_scores(train, folds, features, settings, k, seed))
     search = ml.search_results(fold_scores, settings)
     board = ml.leaderboard(fold_scores, search)
     best = ml.best_setting(search, settings)
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        fit_c = pool.submit(ml.fit_classifier, train, features, best, seed=seed)
-        fit_r = pool.submit(ml.fit_regressor, train, features, best, seed=seed)
-        classifiers, regressor = fit_c.result(), fit_r.result()
-    bundle = ml.ModelBundle(features, classifiers, regressor, best)
+    classifier = ml.fit_classifier(train, features, best, seed=seed)
+    regressor = ml.fit_regressor(train, features, best, seed=seed)
+    bundle = ml.ModelBundle(features, classifier, regressor, best)
     pred = materialize(_prediction_table(scored, split, bundle))
     metrics = materialize(metrics_long(pred))
     bundle.metrics = {f"{r['split']}.{r['metric']}": r["value"] for r in metrics.collect()}
@@ -95,7 +89,7 @@ RELOAD_TOLERANCE = 1e-12
 
 def check_reload(scored: DataFrame, result: TrainingResult) -> None:
     """Reload the saved bundle, rescore every row and require the same probabilities and scores."""
-    reloaded = ml.ModelBundle.load(f"{result.path}/models")
+    reloaded = ml.ModelBundle.load(scored.sparkSession, f"{result.path}/models")
     again = ml.predict(reloaded, scored).select(
         *KEYS, *[F.col(c).alias(f"__{c}") for c in (*ml.PROB_COLS, "predicted_score")]
     )
@@ -108,24 +102,24 @@ def check_reload(scored: DataFrame, result: TrainingResult) -> None:
 
 
 def save_training(result: TrainingResult, output: str) -> str:
-    result.bundle.save(f"{output}/models")
+    spark = result.split.sparkSession
+    result.bundle.save(spark, f"{output}/models")
     write_table(result.leaderboard, f"{output}/tuning_leaderboard")
     write_table(result.search, f"{output}/search")
     write_table(result.metrics, f"{output}/metrics")
-    spark = result.split.sparkSession
     params = spark.createDataFrame([(json.dumps(result.bundle.setting.as_dict()),)], "best_parameters string")
     write_table(params, f"{output}/best_parameters")
     result.path = output
     return output
 
 
-def cross_validate(scored: DataFrame, split: DataFrame, setting: ml.Setting, k: int = 5, seed: int = 42, parallelism: int = 4) -> DataFrame:
+def cross_validate(scored: DataFrame, split: DataFrame, setting: ml.Setting, k: int = 5, seed: int = 42) -> DataFrame:
     """Accuracy per fold over train + validation rows, and one summary row (fold NULL) with
     mean, population std and mean -/+ 2 std."""
     features = feature_columns(scored)
     folds = ml.stratified_folds(split, k, seed, ("train", "validation"))
     data = scored.join(split.select(*KEYS, "split"), list(KEYS))
-    scores = ml.cross_fold_scores(data, folds, features, [setting], k, parallelism, seed)
+    scores = ml.cross_fold_scores(data, folds, features, [setting], k, seed)
     sizes = folds.groupBy("fold").agg(F.count(F.lit(1)).alias("rows"))
     per = scores.join(sizes, "fold").select(
         F.col("fold").cast("int"), F.col("rows").cast("bigint"), F.col("test_accuracy").alias("accuracy"),
