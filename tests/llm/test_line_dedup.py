@@ -42,3 +42,10 @@ def test_odd_rows(spark):
     got = remove_duplicate_lines(spark.createDataFrame(rows, schema))
     assert sorted((r.doc_id or 0, r.text, r.removed_lines) for r in got.collect()) == [(0, "a b", 0)] * 2 + [(2, "a b\nc", 0)] * 2
     assert remove_duplicate_lines(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_clashing_column_names(spark):
+    schema = "doc_id bigint, text string, removed_lines string, __id int, id string, lines int, `row` int"
+    rows = [(1, "one two three four five six", "x", 3, "y", 1, 2), (2, "one two three four five six\nmore", "x", 4, "z", 5, 6)]
+    got = sorted(remove_duplicate_lines(spark.createDataFrame(rows, schema)).collect())
+    assert [(r.text, r.removed_lines, r["__id"], r.id, r.lines, r.row) for r in got] == [(rows[0][1], 0, 3, "y", 1, 2), ("more", 1, 4, "z", 5, 6)]

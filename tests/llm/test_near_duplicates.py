@@ -1,10 +1,12 @@
 """Near-duplicate groups against a brute-force comparison of all pairs."""
 
+import os
 import random
 
 import pytest
 
 from wayfarer.llm.near_duplicates import near_duplicates
+from wayfarer.session import output_dir
 
 
 def _shingles(text, width):
@@ -49,12 +51,12 @@ def _texts(seed):
     return out
 
 
-@pytest.mark.parametrize("width", [2, 5])
-def test_groups_equal_brute_force(spark, width):
+@pytest.mark.parametrize(("width", "exhaustive"), [(2, False), (5, False), (2, True)])
+def test_groups_equal_brute_force(spark, width, exhaustive):
     texts = _texts(width) + [None, "", " \t\n", "One", "one", "one two", "ONE  two", "É é", "é é"]
     rows = list(enumerate(texts))
     df = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(df, width=width).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(df, width=width, exhaustive=exhaustive).collect()}
     assert got == _brute_force(rows, width)
 
 
@@ -64,3 +66,17 @@ def test_odd_rows(spark):
     got = near_duplicates(spark.createDataFrame(rows, schema), width=2).collect()
     assert sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in got) == [(0, 0, True), (0, 1, False), (1, 1, True), (1, 1, True), (4, 4, True)]
     assert near_duplicates(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_near_copy_without_id_is_linked(spark):
+    words = [f"w{i}" for i in range(40)]
+    rows = [(5, " ".join(words)), (None, " ".join(words[:-1] + ["x"])), (7, "w1 w2 w3")]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string"), width=2).collect()
+    assert sorted((r.doc_id or 0, r.component_id) for r in got) == [(0, 5), (5, 5), (7, 7)]
+
+
+def test_intermediate_tables_are_removed(spark):
+    root = output_dir(spark).removeprefix("file:")
+    before = set(os.listdir(root)) if os.path.isdir(root) else set()
+    near_duplicates(spark.createDataFrame([(1, "a b c"), (2, "a b c")], "doc_id bigint, text string"), width=2).collect()
+    assert [name.split("-")[0] for name in set(os.listdir(root)) - before] == ["groups"]

@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.tables import stored
+from wayfarer.llm.tables import settled, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
+    """Labels every node of ``links`` (columns ``a``, ``b``) with the smallest node it can reach, and
+    leaves no other table behind. See ``_labelled``."""
+    return settled(lambda: _labelled(links), "components")
+
+
+def _labelled(links: DataFrame) -> DataFrame:
     """Labels every node of ``links`` (columns ``a``, ``b``) with the smallest node it can reach.
 
     Returns ``node``, ``component`` for all nodes that have a link. Alternates large-star and

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfarer.llm.tables import stored
+from wayfarer.llm.tables import settled, stored
 from wayfarer.llm.words import SPACE_SEPARATED, chunks, mix, set_keys, text_buffers, word_hashes
 
 RARITY_SLOTS = 1 << 20  # words share slots by hash; a slot's count orders its words by rarity
@@ -144,6 +144,10 @@ def _can_match(percent: int) -> Column:
 
 def _verified(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     """Places (``id``, ``line``) of the later lines of those ``pairs`` whose full sets match."""
+    return settled(lambda: _matching(pairs, lines, percent), "late")
+
+
+def _matching(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     wanted = pairs.select("late.*").union(pairs.select("early.*")).distinct()
     sets = stored(lines.where(_maybe(_members(wanted), "id", "line")).select(F.struct("id", "line").alias("late"), "words"), "wanted")
     early = sets.select(F.col("late").alias("early"), F.col("words").alias("early_words"))
@@ -165,7 +169,12 @@ def duplicate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
     words never match. Null and empty texts and rows without an id have no lines to remove; rows that
     repeat an id count as one document.
     """
-    docs = docs.select(F.col(id_column).alias("id"), F.lower(F.col(text_column).cast("string")).alias("text")).where("id is not null and text <> ''")
+    docs = docs.select(F.col(id_column).alias("id"), F.lower(F.col(text_column).cast("string")).alias("text"))
+    return settled(lambda: _later_copies(docs.where("id is not null and text <> ''"), percent), "gone")
+
+
+def _later_copies(docs: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``lines`` of the documents with lines to remove."""
     levels = docs.sparkSession.sparkContext.broadcast(_rarity(docs))
     schema = f"id {docs.schema['id'].dataType.simpleString()}, line int, n int, parity bigint, key binary, buckets array<bigint>, words array<bigint>"
     lines = stored(docs.mapInArrow(_word_sets(levels), schema), "lines")
@@ -209,17 +218,19 @@ def duplicate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
 def remove_duplicate_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", percent: int = 80) -> DataFrame:
     """``docs`` without the lines that match an earlier one (see ``duplicate_lines``), with all columns,
-    and ``removed_lines``, their number. A text that loses all its lines becomes empty."""
-    gone = stored(duplicate_lines(docs, id_column, text_column, percent), "gone")
-    gone = gone.select(F.col("id").alias("__id"), F.col("lines").alias("__lines"))
-    touched = F.coalesce(_maybe(_members(gone.select("__id")), id_column), F.lit(False))
-    lines = F.split(text_column, "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "__lines")
+    and ``removed_lines``, their number, which takes the place of an input column of that name. A text that
+    loses all its lines becomes empty."""
+    gone = duplicate_lines(docs, id_column, text_column, percent)
+    rows = docs.select(F.struct(docs.columns).alias("row"))
+    touched = F.coalesce(_maybe(_members(gone.select("id")), f"row.{id_column}"), F.lit(False))
+    lines = F.split(f"row.{text_column}", "\n", -1)
+    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "lines")
     text = F.array_join(F.transform(kept, lambda i: F.element_at(lines, i + 1)), "\n")
-    columns = [F.when(F.col("__lines").isNull(), F.col(c)).otherwise(text).alias(c) if c == text_column else F.col(c) for c in docs.columns]
-    changed = docs.where(touched).join(gone, F.col(id_column) == F.col("__id"), "left")
-    changed = changed.select(*columns, F.coalesce(F.size("__lines"), F.lit(0)).alias("removed_lines"))
-    return docs.where(~touched).withColumn("removed_lines", F.lit(0)).unionByName(changed)
+    changed = rows.where(touched).join(gone, F.col(f"row.{id_column}") == F.col("id"), "left")
+    text = F.when(F.col("lines").isNull(), F.col(f"row.{text_column}")).otherwise(text)
+    others = [c for c in docs.columns if c != "removed_lines"]
+    changed = changed.select(*[text.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in others], F.coalesce(F.size("lines"), F.lit(0)).alias("removed_lines"))
+    return rows.where(~touched).select("row.*").select(*others, F.lit(0).alias("removed_lines")).unionByName(changed)
 
 
 def documents_without_repeated_lines(spark, sf_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@
 2. A signature comes from two permutations only: the first scatters the shingles, the second, shifted
    by one more place for every coordinate, gives that coordinate's minimum.
 3. Bands of the signature nominate candidates. Within a bucket each node is compared with the
-   bucket's first node on the full sets, which settles groups of copies in linear work.
+   bucket's first node on the full sets. The nodes that this leaves apart elect a new first node, and so
+   on until a round finds no link, which settles groups of copies in linear work a round.
 4. Buckets that still hold several components may hide links between their other nodes. Those nodes
    are joined on their rarest shingles with the length and position filters of exact set-similarity
    joins, which lose no link and never pair nodes that are already connected.
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfarer.llm.components import connected_components
-from wayfarer.llm.tables import stored
+from wayfarer.llm.tables import settled, stored
 from wayfarer.llm.words import SPACE_SEPARATED, chunks, mix, set_keys, text_buffers, word_hashes
 
 CHUNK_BYTES = 1 << 20
@@ -146,18 +147,54 @@ def near_duplicates(
     percent: int = 80,
     bands: int = 25,
     rows: int = 5,
+    exhaustive: bool = False,
 ) -> DataFrame:
     """Groups documents whose shingle sets have a Jaccard similarity of ``percent`` / 100 or more.
 
     Returns one row per input row: the id, ``n_shingles``, ``component_id`` (the smallest id that
     links lead to, itself included) and ``kept`` (whether the row is that document). A pair exactly
-    at 0.8 misses all 25 bands of 5 with a chance of 5 in 100,000.
+    at 0.8 misses all 25 bands of 5 with a chance of 5 in 100,000. With ``exhaustive``, all documents go
+    through the exact join of step 4, so that no link is missed.
 
     Null and empty texts, and texts without words, have no shingles and are linked with nothing.
     Rows that repeat an id are judged by their own texts. A null id never names a component unless
     no member has an id. Other columns are ignored, whatever their names.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    grouped = settled(lambda: _groups(source, width, percent, bands, rows, exhaustive), "groups")
+    return grouped.select(
+        F.col("id").alias(id_column),
+        F.col("size").alias("n_shingles"),
+        F.col("component_id"),
+        F.col("id").eqNullSafe(F.col("component_id")).alias("kept"),
+    )
+
+
+def _bucket_links(members: DataFrame, sets: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links between nodes of the same bucket, and their components.
+
+    Each round compares the nodes of a bucket with its first node. Those outside the first node's component
+    go on to the next round."""
+    links = found = None
+    left = members.select("bucket", "node", F.col("node").alias("component"))
+    while True:
+        hubs = left.groupBy("bucket").agg(F.min(F.struct("node", "component")).alias("hub"))
+        apart = stored(left.join(hubs, "bucket").where("component <> hub.component").select("bucket", "node", F.col("hub.node").alias("hub")), "apart")
+        new = stored(_confirmed(apart.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), sets, percent), "links")
+        none = new.isEmpty()
+        links = new if links is None else links.unionByName(new)
+        if found is None or not none:
+            found = connected_components(links)
+        if none:
+            return links, found
+        labelled = apart.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        hub_component = found.select(F.col("node").alias("hub"), F.col("component").alias("hub_component"))
+        rest = labelled.join(hub_component, "hub", "left").where("component <> coalesce(hub_component, hub)")
+        left = stored(rest.select("bucket", "node", "component"), "left")
+
+
+def _groups(source: DataFrame, width: int, percent: int, bands: int, rows: int, exhaustive: bool) -> DataFrame:
+    """``id``, ``size`` (of the shingle set) and ``component_id`` of each row of ``source``."""
     schema = T.StructType(
         [
             T.StructField("id", source.schema["id"].dataType),
@@ -173,30 +210,27 @@ def near_duplicates(
     buckets = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = stored(members.join(buckets, "bucket"), "buckets")
 
-    carriers = summary.join(members.select("node").distinct(), "node").groupBy("node").agg(F.min("id").alias("id"))
-    texts = source.join(carriers, "id", "left_semi")
+    compared = nodes if exhaustive else members
+    carriers = summary.join(compared.select("node").distinct(), "node").groupBy("node").agg(F.min("id").alias("id"))
+    texts = source.join(carriers.select(F.col("id").alias("carrier")), F.col("id").eqNullSafe(F.col("carrier")), "left_semi")
     sets = texts.mapInArrow(_full_sets(width), "node binary, shingles array<bigint>")
     sets = stored(sets.groupBy("node").agg(F.first("shingles").alias("shingles")), "sets")
 
-    stars = members.where("node <> hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(_confirmed(stars, sets, percent), "links")
-    found = connected_components(links)
-
-    labelled = members.where("node <> hub").join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    unsettled = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_nodes = stored(labelled.join(unsettled, "bucket", "left_semi").select("node", "component").distinct(), "open")
+    links, found = _bucket_links(members, sets, percent)
+    if exhaustive:
+        open_nodes = nodes.join(found, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+    else:
+        labelled = members.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+        unsettled = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+        open_nodes = labelled.join(unsettled, "bucket", "left_semi").select("node", "component").distinct()
+    open_nodes = stored(open_nodes, "open")
     more = stored(_confirmed(_open_pairs(open_nodes, sets, percent), sets, percent), "links")
     found = connected_components(links.unionByName(more))
 
     grouped = summary.select("id", "size", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = grouped.where("component is not null").groupBy("component").agg(F.min("id").alias("component_id"))
     component = F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("component_id"))
-    return grouped.join(smallest, "component", "left").select(
-        F.col("id").alias(id_column),
-        F.col("size").alias("n_shingles"),
-        component.alias("component_id"),
-        F.col("id").eqNullSafe(component).alias("kept"),
-    )
+    return grouped.join(smallest, "component", "left").select("id", "size", component.alias("component_id"))
 
 
 def word_pair_duplicates(spark, sf_dir: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
-from wayfarer.session import output_dir
+from wayfarer.session import hadoop_path, output_dir
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -18,6 +22,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = output_dir(spark, name)
+    if _made.get() is not None:
+        _made.get().append(path)
     before = spark.conf.get(SHUFFLE_CLEANUP, None)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
@@ -28,3 +34,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
         else:
             spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def settled(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Stores what ``build`` returns, then removes the tables that ``stored`` wrote for it on the way."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        out = build()
+    except BaseException:
+        _made.reset(token)
+        raise
+    _made.reset(token)
+    out = stored(out, name)
+    for path in made:
+        folder, files = hadoop_path(out.sparkSession, path)
+        files.delete(folder, True)
+    return out

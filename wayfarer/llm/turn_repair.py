@@ -110,9 +110,10 @@ REPAIR_TYPE = (
 )
 
 
-def turn_gaps(turn: Column) -> Column:
-    """Turn numbers missing between the first and the last one."""
-    return F.coalesce(F.max(turn) - F.min(turn) + 1 - F.count_distinct(turn), F.lit(0)).cast("bigint")
+def turn_gaps(turns: Column) -> Column:
+    """Turn numbers missing between the first and the last one of an array."""
+    different = F.size(F.array_distinct(F.array_compact(turns)))
+    return F.coalesce(F.array_max(turns) - F.array_min(turns) + 1 - different, F.lit(0)).cast("bigint")
 
 
 def repair_conversations(turns: DataFrame) -> DataFrame:
@@ -131,5 +132,6 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
 
     filled = {c: F.coalesce(c, F.lit(" ")).alias(c) for c in ("role", "text")}
     message = F.struct(F.col("turn").isNotNull().alias("numbered"), "turn", filled["role"], filled["text"])
-    grouped = turns.groupBy("conv_id").agg(turn_gaps(F.col("turn")).alias("gaps"), F.array_sort(F.collect_list(message)).alias("messages"))
-    return grouped.select("conv_id", "gaps", repairs("messages.role", "messages.text").alias("r")).select("conv_id", "gaps", "r.*")
+    grouped = turns.groupBy("conv_id").agg(F.array_sort(F.collect_list(message)).alias("messages"))
+    found = grouped.select("conv_id", turn_gaps(F.col("messages.turn")).alias("gaps"), repairs("messages.role", "messages.text").alias("r"))
+    return found.select("conv_id", "gaps", "r.*")
