@@ -9,20 +9,24 @@ are joined back to the requests on the profile key.
 
 The greedy stop choice walks the candidates by descending score once and
 never revisits a skipped row.  Its state changes only on a pick, so it is
-computed in at most ``MAX_STOPS`` rounds: each round joins the plan
-states with the candidates after the previous pick, keeps the eligible rows
-and takes the first per plan with ``min_by``.  Lineage is cut after every
-round.
+computed in at most ``MAX_STOPS`` rounds.  The catalogue is numbered in walk
+order once and cut into blocks of equal class, tags, zone and district; a round
+looks up the next free place in the blocks, and lineage is cut after it.
+Candidate counts and medians come from counts per class and tags.  A table of
+profiles x catalogue exists only where a report asks for it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfarer.operators.ordering import global_row_number
+
 MAX_STOPS = 10
 MIN_STOPS = 3
 MIN_INTEREST_MATCHES = 3
@@ -30,7 +34,7 @@ UNROUTED_RANK = 99
 GENERAL = "General"
 OTHER_ZONE = "Other"
 MAX_TAXONOMY_ROWS = 10_000
-CATALOGUE_BUCKETS = 64
+BLOCK_PLACES = 4096
 GEM_BACKFILL = 2
 
 # Pace -> share of days that get their own stop; anything else plans a stop a day.
@@ -183,20 +187,27 @@ def _floors_passed(cls: Column) -> Column:
     return F.array_compact(F.array(F.lit(0), F.when(cls >= 1, F.lit(1)), F.when(cls >= 2, F.lit(2)), F.when(cls == 3, F.lit(3))))
 
 
-def profile_candidates(cat: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Candidates of every profile: the interest matches when interests were given and at
-    least three floor rows match, else every floor row.  Equi-joins only: each destination
-    is exploded into the (at most four) floors it passes, and the catalogue is dealt to
-    buckets that each meet all profiles, so that a floor is not one task's work."""
-    floored = cat.select("*", F.explode(_floors_passed(F.col("experience_class"))).alias("floor"))
-    floored = floored.withColumn("__bucket", F.pmod(F.hash("destination", "district"), F.lit(CATALOGUE_BUCKETS)))
-    buckets = F.explode(F.sequence(F.lit(0), F.lit(CATALOGUE_BUCKETS - 1))).alias("__bucket")
-    rows = floored.join(profiles.select("profile_id", "floor", "asked", "known_interests", buckets), ["floor", "__bucket"]).drop("__bucket")
-    rows = rows.withColumn("is_match", F.arrays_overlap("tags", "known_interests") & (F.size("known_interests") > 0))
-    counts = rows.groupBy("profile_id").agg(F.count_if("is_match").alias("__matches"))
-    j = rows.join(counts, "profile_id")
-    by_interest = F.col("asked") & (F.col("__matches") >= MIN_INTEREST_MATCHES)
-    return j.withColumn("by_interest", by_interest).where(~F.col("by_interest") | F.col("is_match")).drop("__matches", "is_match")
+def _group() -> Column:
+    """Class and tags of a destination. A profile takes all destinations of a group or none."""
+    return F.concat_ws("\u001f", F.col("experience_class").cast("string"), F.array_join("tags", "\u001e"))
+
+
+def profile_groups(cat: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The groups of destinations that are candidates of each profile, with their sizes: those that match
+    the interests when interests were given and at least three destinations match, else all that pass
+    the floor.  Matches are counted by group, so no profile meets the catalogue row by row."""
+    groups = cat.groupBy(_group().alias("group"), "experience_class", "tags").agg(F.count(F.lit(1)).alias("rows"))
+    floored = groups.withColumn("floor", F.explode(_floors_passed(F.col("experience_class"))))
+    pairs = floored.join(profiles, "floor").withColumn("is_match", F.arrays_overlap("tags", "known_interests") & (F.size("known_interests") > 0))
+    matches = pairs.groupBy("profile_id").agg(F.sum(F.when(F.col("is_match"), F.col("rows")).otherwise(0)).alias("matches"))
+    by_interest = F.col("asked") & (F.col("matches") >= MIN_INTEREST_MATCHES)
+    judged = pairs.join(matches, "profile_id").withColumn("by_interest", by_interest)
+    return judged.where(~F.col("by_interest") | F.col("is_match")).select("profile_id", "group", "rows", "by_interest")
+
+
+def profile_candidates(cat: DataFrame, groups: DataFrame) -> DataFrame:
+    """Every candidate of every profile."""
+    return groups.drop("rows").join(cat.withColumn("group", _group()), "group").drop("group")
 
 
 def stop_target(days: Column, pace: Column, candidates: Column) -> Column:
@@ -204,79 +215,90 @@ def stop_target(days: Column, pace: Column, candidates: Column) -> Column:
     return F.greatest(F.lit(MIN_STOPS), F.least(F.floor(days * rate), candidates, F.lit(MAX_STOPS))).cast("int")
 
 
-def _order_key() -> Column:
-    """Walk order: score descending, then destination and district ascending."""
-    return F.struct((-F.col("experience_score")).alias("s"), F.col("destination").alias("d"), F.col("district").alias("t"))
+def walk_index(numbered: DataFrame) -> DataFrame:
+    """Destinations in walk order (``place``), cut into blocks of one group, zone and district each, with
+    the first and last place of each block."""
+    block = F.floor(F.col("place") / BLOCK_PLACES)
+    blocks = numbered.groupBy(_group().alias("group"), "zone", "district", block.alias("block")).agg(F.array_sort(F.collect_list("place")).alias("places"))
+    return blocks.select("group", "zone", "district", "places", F.array_min("places").alias("low"), F.array_max("places").alias("high"))
+
 
+def greedy_picks(index: DataFrame, groups: DataFrame, plans: DataFrame, max_rounds: int = MAX_STOPS) -> DataFrame:
+    """Diverse picks per plan ``(plan_id, profile_id, n)``: ``pick_no`` and ``place``, one row per pick.
 
-def greedy_picks(candidates: DataFrame, plans: DataFrame, max_rounds: int = MAX_STOPS) -> DataFrame:
-    """Diverse picks per plan ``(plan_id, profile_id, n)``: one row per pick with pick_no."""
+    A round looks up the next place after the last pick in every block whose zone and district are
+    free.  Only the block in which the last pick lies is searched inside."""
     from wayfarer.plans.preprocess import materialize
 
-    spark = candidates.sparkSession
-    cand = candidates.select("profile_id", _order_key().alias("key"), "destination", "district", "zone")
     state = materialize(
         plans.select(
-            "plan_id", "profile_id", "n",
-            F.lit(0).alias("p"),
-            F.array().cast("array<string>").alias("zones"),
-            F.array().cast("array<string>").alias("dists"),
-            F.lit(None).cast(cand.schema["key"].dataType).alias("last"),
+            "plan_id", "profile_id", "n", F.lit(0).alias("p"), F.lit(0).alias("last"),
+            F.array().cast("array<string>").alias("zones"), F.array().cast("array<string>").alias("dists"),
         )
     )
-    picks: DataFrame | None = None
+    picks = state.select("plan_id", F.col("p").alias("pick_no"), F.col("last").alias("place")).where("pick_no > 0")
+    p, n = F.col("p"), F.col("n")
+    free = ((F.size("zones") < 3) | ~F.array_contains("zones", F.col("zone")) | (p > F.floor(n / 2))) & (
+        ~F.array_contains("dists", F.col("district")) | (p > 0.7 * n)
+    )
+    following = F.when(F.col("low") > F.col("last"), F.col("low")).otherwise(F.array_min(F.filter("places", lambda x: x > F.col("last"))))
     for _ in range(max_rounds):
-        active = state.where(F.col("p") < F.col("n"))
-        j = cand.join(active, "profile_id")
-        p, n = F.col("p"), F.col("n")
-        eligible = (
-            (F.col("last").isNull() | (F.col("key") > F.col("last")))
-            & ((F.size("zones") < 3) | ~F.array_contains("zones", F.col("zone")) | (p > F.floor(n / 2)))
-            & (~F.array_contains("dists", F.col("district")) | (p > 0.7 * n))
-        )
-        chosen = (
-            j.where(eligible)
-            .groupBy("plan_id")
-            .agg(F.min_by(F.struct("key", "destination", "district", "zone"), F.col("key")).alias("c"))
-        )
-        step = materialize(
+        active = state.where(p < n)
+        met = active.join(groups.select("profile_id", "group"), "profile_id").join(index, "group").where((F.col("high") > F.col("last")) & free)
+        chosen = met.select("plan_id", F.struct(following.alias("place"), "zone", "district").alias("c")).groupBy("plan_id").agg(F.min("c").alias("c"))
+        state = materialize(
             active.join(chosen, "plan_id").select(
-                "plan_id", "profile_id", "n", (p + 1).alias("p"),
+                "plan_id", "profile_id", "n", (p + 1).alias("p"), F.col("c.place").alias("last"),
                 F.array_distinct(F.concat("zones", F.array("c.zone"))).alias("zones"),
                 F.array_distinct(F.concat("dists", F.array("c.district"))).alias("dists"),
-                F.col("c.key").alias("last"),
-                F.col("c.destination").alias("destination"), F.col("c.district").alias("district"), F.col("c.zone").alias("zone"),
             )
         )
-        if step.isEmpty():
+        if state.isEmpty():
             break
-        new = step.select("plan_id", F.col("p").cast("int").alias("pick_no"), "destination", "district", "zone")
-        picks = new if picks is None else picks.unionByName(new)
-        state = step.drop("destination", "district", "zone")
-    if picks is None:
-        schema = "plan_id string, pick_no int, destination string, district string, zone string"
-        return spark.createDataFrame([], schema)
+        picks = picks.unionByName(state.select("plan_id", F.col("p").alias("pick_no"), F.col("last").alias("place")))
     return materialize(picks)
 
 
-def gem_flags(candidates: DataFrame) -> DataFrame:
-    """is_gem per profile candidate: class >= 2 and fewer reviews than the profile's median
-    candidate (exact median; the aggregate keeps a count per distinct value)."""
-    med = candidates.groupBy("profile_id").agg(F.median("review_count").alias("__median"))
-    return candidates.join(med, "profile_id").withColumn(
-        "is_gem", (F.col("experience_class") >= 2) & (F.col("review_count") < F.col("__median"))
-    ).drop("__median")
-
-
-def first_gems(flagged: DataFrame, k: int = GEM_BACKFILL) -> DataFrame:
-    """The first k gems of each profile in table order (destination, district)."""
+def median_reviews(cat: DataFrame, groups: DataFrame) -> DataFrame:
+    """Exact median ``review_count`` of the candidates of each profile, from counts per group and value."""
+    counts = cat.where("review_count is not null").groupBy(_group().alias("group"), "review_count").agg(F.count(F.lit(1)).alias("n"))
+    merged = groups.join(counts, "group").groupBy("profile_id", "review_count").agg(F.sum("n").alias("n"))
+    by_profile = Window.partitionBy("profile_id")
+    ranked = merged.withColumn("upto", F.sum("n").over(by_profile.orderBy("review_count"))).withColumn("all", F.sum("n").over(by_profile))
+    # The middle ranks are (all + 1) / 2, rounded down and up.
+    middle = (F.col("upto") >= F.floor((F.col("all") + 1) / 2)) & (F.col("upto") - F.col("n") < F.floor(F.col("all") / 2) + 1)
+    return ranked.where(middle).groupBy("profile_id").agg(((F.min("review_count") + F.max("review_count")) / 2).alias("median"))
+
+
+def gem_flags(candidates: DataFrame, medians: DataFrame) -> DataFrame:
+    """is_gem per profile candidate: class >= 2 and fewer reviews than the profile's median candidate."""
+    gem = (F.col("experience_class") >= 2) & (F.col("review_count") < F.col("median"))
+    return candidates.join(medians, "profile_id").withColumn("is_gem", gem).drop("median")
+
+
+def _least_reviewed_so_far(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Rows, in table order, that have fewer reviews than all rows before them."""
+    before = Window.partitionBy(*by).orderBy("destination", "district").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("__low", F.min("review_count").over(before)).where("__low is null or review_count < __low").drop("__low")
+
+
+def first_gems(cat: DataFrame, groups: DataFrame, medians: DataFrame, k: int = GEM_BACKFILL) -> DataFrame:
+    """The first k gems of each profile in table order (destination, district).
+
+    Whatever the median, the first gem of a group has fewer reviews than all rows before it; the second
+    is such a row once these are taken away, and so on.  Only these few rows meet the profiles."""
+    left = cat.where("experience_class >= 2 and review_count is not null").select(_group().alias("group"), "destination", "district", "zone", "review_count")
+    left = left.withColumn("__part", F.pmod(F.hash("destination", "district"), F.lit(64)))
+    keys = ["group", "destination", "district"]
+    layers = []
+    for _ in range(k):
+        layer = _least_reviewed_so_far(_least_reviewed_so_far(left, ["group", "__part"]), ["group"])
+        layers.append(layer)
+        left = left.join(layer.select(keys), keys, "left_anti")
+    few = reduce(DataFrame.unionByName, layers)
+    gems = groups.join(few, "group").join(medians, "profile_id").where(F.col("review_count") < F.col("median"))
     w = Window.partitionBy("profile_id").orderBy("destination", "district")
-    return (
-        flagged.where("is_gem")
-        .withColumn("gem_no", F.row_number().over(w))
-        .where(F.col("gem_no") <= k)
-        .select("profile_id", "gem_no", "destination", "district", "zone")
-    )
+    return gems.withColumn("gem_no", F.row_number().over(w)).where(F.col("gem_no") <= k).select("profile_id", "gem_no", "destination", "district", "zone")
 
 
 def backfill(picks: DataFrame, plans: DataFrame, gems: DataFrame) -> DataFrame:
@@ -374,11 +396,12 @@ def plan_trips(scored: DataFrame, requests: DataFrame, tax: Taxonomy) -> TripPla
     """Plans every valid request against the whole catalogue (see the module notes)."""
     from wayfarer.plans.preprocess import materialize
 
-    cat = catalogue(scored, tax)
+    order = [F.desc("experience_score"), F.asc("destination"), F.asc("district")]
+    cat = materialize(global_row_number(catalogue(scored, tax), order, "place"))
     reqs = with_profile(valid_requests(requests), tax)
     profiles = materialize(reqs.select("profile_id", "floor", "asked", "known_interests").distinct())
-    cands = materialize(profile_candidates(cat, profiles))
-    counts = cands.groupBy("profile_id").agg(F.count(F.lit(1)).alias("candidates"))
+    groups = materialize(profile_groups(cat, profiles))
+    counts = groups.groupBy("profile_id").agg(F.sum("rows").alias("candidates"))
     reqs = reqs.join(counts, "profile_id", "left").withColumn("candidates", F.coalesce("candidates", F.lit(0)).cast("bigint"))
     gems_wanted = F.coalesce(F.col("hidden_gems"), F.lit(False))
     reqs = reqs.withColumn("n", stop_target(F.col("days"), F.col("pace"), F.col("candidates")))
@@ -388,10 +411,12 @@ def plan_trips(scored: DataFrame, requests: DataFrame, tax: Taxonomy) -> TripPla
     # The greedy pick depends on (profile, n) only; plans with and without gem backfill share it.
     walk_key = F.concat_ws("\u001d", "profile_id", F.col("n").cast("string"))
     walks = plans.select(walk_key.alias("plan_id"), "profile_id", "n").distinct()
-    shared = greedy_picks(cands, walks).withColumnRenamed("plan_id", "__walk")
-    diverse = plans.select("plan_id", walk_key.alias("__walk")).join(shared, "__walk").drop("__walk")
-    flagged = gem_flags(cands)
-    gems = first_gems(flagged)
+    picks = greedy_picks(materialize(walk_index(cat)), groups, walks)
+    shared = picks.join(cat.select("place", "destination", "district", "zone"), "place").drop("place").withColumnRenamed("plan_id", "__walk")
+    diverse = materialize(plans.select("plan_id", walk_key.alias("__walk")).join(shared, "__walk").drop("__walk"))
+    medians = materialize(median_reviews(cat, groups))
+    gems = first_gems(cat, groups, medians)
+    candidates = profile_candidates(cat.drop("place"), groups)
     gem_plans = plans.where("gems")
     plain = diverse.join(plans.where(~F.col("gems")).select("plan_id"), "plan_id").withColumn("source", F.lit("diverse"))
     filled = backfill(diverse.join(gem_plans.select("plan_id"), "plan_id"), gem_plans.select("plan_id", "profile_id", "n"), gems)
@@ -400,4 +425,4 @@ def plan_trips(scored: DataFrame, requests: DataFrame, tax: Taxonomy) -> TripPla
     facts = cat.select("destination", "district", "route_rank", "tags", "experience_score", "avg_sentiment", "avg_accommodation_grade")
     ordered = stops.join(facts, ["destination", "district"])
     ordered = materialize(ordered.withColumn("stop_no", F.row_number().over(w).cast("int")))
-    return TripPlan(reqs, cands, flagged, diverse, ordered, cat)
+    return TripPlan(reqs, candidates, gem_flags(candidates, medians), diverse, ordered, cat)
