@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wayfarer.sources.raw_csv import MISSING, read_raw_csv
+
 S, L, D, I, TS, B = T.StringType(), T.LongType(), T.DoubleType(), T.IntegerType(), T.TimestampType(), T.BooleanType()
 
 
@@ -54,10 +56,6 @@ RAW_INPUTS = ("reviews", "accommodations", "places", "listings", "arrivals")
 # What the CSV parser substitutes for an unquoted empty field when reading typed tables.
 CSV_NULL_MARKER = "\u0000"
 
-# Text markers that pandas-style CSV readers turn into missing values.
-NULL_MARKERS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A", "n/a", "<NA>")
-
-
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
@@ -73,7 +71,7 @@ def read_input(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
     if fmt == "csv":
         if any(isinstance(f.dataType, T.ArrayType) for f in schema.fields):
             raise ValueError(f"{name} has array columns and cannot be read from CSV")
-        return read_csv_table(spark, table_path(root, name, "csv"), schema)
+        return read_raw_csv(spark, table_path(root, name, "csv"), schema)
     return spark.read.schema(schema).parquet(table_path(root, name))
 
 
@@ -91,14 +89,14 @@ def read_csv_table(
     spark: SparkSession,
     path: str,
     schema: T.StructType | None = None,
-    null_markers: Iterable[str] = NULL_MARKERS,
+    null_markers: Iterable[str] = ("", *MISSING),
 ) -> DataFrame:
-    """Read a headered CSV file set: quoted fields may hold commas, quotes and line breaks.
+    """Read a stage output in CSV: quoted fields may hold commas, quotes and line breaks.
 
     With a schema the columns are typed on read; without one every column is
     text.  Text cells equal to a null marker become NULL, as a pandas reader
-    would treat them.  Multi-line CSV cannot be split inside a file, so
-    convert large drops to Parquet once and read that.
+    would treat them.  Raw drops go through ``read_raw_csv``, which also splits
+    large files.
     """
     reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
     reader = reader.option("mode", "FAILFAST")
