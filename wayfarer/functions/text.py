@@ -83,11 +83,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _words(words: Iterable[str]) -> Column:
-    ws = sorted(words)
-    return F.array(*[F.lit(w) for w in ws]) if ws else F.array().cast("array<string>")
-
-
 def tokenize(text: Column | str) -> Column:
     """Lower-case a-z tokens of a text in order; NULL text gives an empty array."""
     lowered = F.lower(_col(text))
@@ -137,7 +132,8 @@ def sentiment_score(tokens: Column | str, lexicon: Lexicon) -> Column:
 
 def lexicon_hits(tokens: Column | str, words: Iterable[str]) -> Column:
     """Number of distinct tokens that are in ``words``."""
-    return F.size(F.array_intersect(_col(tokens), _words(words))).cast("int")
+    listed = sorted(words)
+    return F.size(F.array_distinct(F.filter(_col(tokens), lambda t: t.isin(listed)))).cast("int") if listed else F.lit(0)
 
 
 def char_count(text: Column | str) -> Column:

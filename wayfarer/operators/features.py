@@ -100,10 +100,11 @@ def cleaned_reviews(reviews: DataFrame) -> DataFrame:
     return with_clean_district(reviews).where(F.col("district_clean").isNotNull() & ~is_malformed_key("district_clean"))
 
 
-def destination_review_stats(enriched: DataFrame) -> DataFrame:
-    """Fifteen review aggregates per (destination, clean district); sample deviations, 0 for one row."""
+def destination_review_stats(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Fifteen review aggregates per (destination, clean district) and the columns ``by``; sample
+    deviations, 0 for one row."""
     keyed = enriched.where(F.col("destination").isNotNull() & F.col("district_clean").isNotNull())
-    return keyed.groupBy("destination", F.col("district_clean").alias("district")).agg(
+    return keyed.groupBy("destination", F.col("district_clean").alias("district"), *by).agg(
         F.avg("sentiment_score").alias("avg_sentiment"),
         _zero(F.stddev_samp("sentiment_score")).alias("sentiment_std"),
         F.min("sentiment_score").alias("min_sentiment"),

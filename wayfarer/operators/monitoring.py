@@ -11,7 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfarer.functions.cleaning import WHITE_SPACE
+from wayfarer.functions.text import Lexicon, tokenize
 from wayfarer.operators.ordering import max_before
+from wayfarer.sources.tables import spread_small_input
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -154,3 +156,31 @@ def destination_review_velocity(enriched: DataFrame, weeks: int = 8) -> DataFram
             F.when(F.col("trailing_mean") > 0, F.col("reviews") / F.col("trailing_mean")).alias("ratio"),
         )
     )
+
+
+def complaints_of(tokens: Column, lexicon: Lexicon) -> Column:
+    """Distinct words a text complains with: negative ones as they stand, positive ones after a negation
+    (``negated``)."""
+    positive = sorted(lexicon.positive - lexicon.negations)
+    negative = sorted(lexicon.negative - lexicon.positive - lexicon.negations)
+    negations = sorted(lexicon.negations)
+    before = F.concat(F.array(F.lit("")), tokens)
+    pairs = F.arrays_zip(tokens.alias("word"), before.alias("before"))
+    pair = lambda p: F.struct(p["word"].alias("word"), p["before"].isin(negations).alias("negated"))
+    counts = lambda p: F.when(p["negated"], p["word"].isin(positive)).otherwise(p["word"].isin(negative))
+    return F.array_distinct(F.filter(F.transform(F.slice(pairs, F.lit(1), F.size(tokens)), pair), counts))
+
+
+def destination_complaints(cleaned: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Words that reviews of a destination complain with: how many reviews, their share, and how often the
+    word is used there compared with all reviews (``lift``). Each review counts once."""
+    rows = spread_small_input(cleaned).where("destination is not null").withColumn("tokens", tokenize("review"))
+    rows = rows.select("review_id", "destination", F.col("district_clean").alias("district"), complaints_of(F.col("tokens"), lexicon).alias("complaints"))
+    rows = rows.dropDuplicates(["review_id"])
+    totals = rows.groupBy("destination", "district").agg(F.count(F.lit(1)).alias("all_reviews"))
+    used = rows.select("destination", "district", F.inline("complaints")).groupBy("destination", "district", "word", "negated").agg(F.count(F.lit(1)).alias("reviews"))
+    everywhere = used.groupBy("word").agg(F.sum("reviews").alias("word_reviews")).crossJoin(totals.agg(F.sum("all_reviews").alias("total")))
+    share = F.col("reviews") / F.col("all_reviews")
+    return used.join(totals, ["destination", "district"]).join(everywhere, "word").select(
+        "destination", "district", "word", "negated", "reviews", share.alias("share"), (share / (F.col("word_reviews") / F.col("total"))).alias("lift")
+    )

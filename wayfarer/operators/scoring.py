@@ -33,14 +33,15 @@ KEYS = ("destination", "district")
 TARGETS = ("experience_score", "experience_category", "experience_class")
 
 
-def min_max_scaled(df: DataFrame, factors: Sequence[str], caps: Mapping[str, float] = SCORE_CAPS, prefix: str = "s_") -> DataFrame:
-    """Adds ``prefix + factor`` = (x - min) / (max - min) over the whole table, 0.5 for a constant column."""
+def min_max_scaled(df: DataFrame, factors: Sequence[str], caps: Mapping[str, float] = SCORE_CAPS, prefix: str = "s_", by: Sequence[str] = ()) -> DataFrame:
+    """Adds ``prefix + factor`` = (x - min) / (max - min) over the whole table, or over the rows that share the
+    columns ``by``; 0.5 for a constant column."""
     capped = {f: (F.least(F.col(f), F.lit(caps[f])) if f in caps else F.col(f)).cast("double") for f in factors}
-    bounds = df.agg(
+    bounds = df.groupBy(*by).agg(
         *[F.min(capped[f]).alias(f"__min_{f}") for f in factors],
         *[F.max(capped[f]).alias(f"__max_{f}") for f in factors],
     )
-    j = df.crossJoin(F.broadcast(bounds))
+    j = df.join(bounds, list(by)) if by else df.crossJoin(F.broadcast(bounds))
     out = {}
     for f in factors:
         lo, hi = F.col(f"__min_{f}"), F.col(f"__max_{f}")
@@ -57,10 +58,11 @@ def experience_category(score: Column, cuts=CATEGORY_CUTS, lowest=LOWEST_CATEGOR
     return label.otherwise(F.lit(lowest[0])), code.otherwise(F.lit(lowest[1])).cast("int")
 
 
-def experience_classes(features: DataFrame, weights: Mapping[str, float] = SCORE_WEIGHTS, caps: Mapping[str, float] = SCORE_CAPS) -> DataFrame:
-    """Adds experience_score, experience_category and experience_class to a zero-filled feature table."""
+def experience_classes(features: DataFrame, weights: Mapping[str, float] = SCORE_WEIGHTS, caps: Mapping[str, float] = SCORE_CAPS, by: Sequence[str] = ()) -> DataFrame:
+    """Adds experience_score, experience_category and experience_class to a zero-filled feature table,
+    scaled over the whole table or within the columns ``by``."""
     factors = list(weights)
-    scaled = min_max_scaled(features, factors, caps)
+    scaled = min_max_scaled(features, factors, caps, by=by)
     score = sum((F.lit(w) * F.col("s_" + f) for f, w in weights.items()), F.lit(0.0))
     scored = scaled.withColumn("experience_score", score)
     label, code = experience_category(F.col("experience_score"))

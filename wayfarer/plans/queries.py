@@ -14,20 +14,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfarer.functions.cleaning import clean_key, grade_code, is_malformed_key
-from wayfarer.functions.text import char_count
-from wayfarer.operators import advisor, explain, ml, monitoring, planner, reports, scoring, treeshap, whatif
+from wayfarer.functions.text import caps_ratio, char_count, exclamation_count, question_count, word_count
+from wayfarer.operators import advisor, explain, ml, monitoring, planner, reports, scoring, treeshap, whatif, yearly
 from wayfarer.operators import features as feat
 from wayfarer.operators.planner import Taxonomy
 from wayfarer.plans import explanations, preprocess, training
 from wayfarer.plans.preprocess import ScoringInputs, load_lexicon, materialize
-from wayfarer.session import output_dir
-from wayfarer.sources.tables import COUNTRY_SCHEMA, RAW_INPUTS, read_csv_table, read_input, write_table
+from wayfarer.session import folder_state, output_dir
+from wayfarer.sources.tables import COUNTRY_SCHEMA, RAW_INPUTS, read_csv_table, read_input, spread_small_input, write_table
 
-_SCORED: dict[tuple[str, str], DataFrame] = {}
+_SCORED: dict[tuple[str, str, str], DataFrame] = {}
 
 
-def _key(spark: SparkSession, root: str) -> tuple[str, str]:
-    return (spark.sparkContext.applicationId, root.rstrip("/"))
+def _key(spark: SparkSession, root: str) -> tuple[str, str, str]:
+    """Session, folder and state of its files: new files give new results."""
+    return (spark.sparkContext.applicationId, root.rstrip("/"), folder_state(spark, root))
 
 
 def scored_table(spark: SparkSession, root: str) -> DataFrame:
@@ -62,11 +63,16 @@ def lexicon_hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def text_lengths(spark: SparkSession, root: str) -> DataFrame:
-    return _text_features(spark, root).select("review_id", "review_length", "word_count")
+    return spread_small_input(_reviews(spark, root)).select(
+        "review_id", char_count("review").alias("review_length"), word_count("review").alias("word_count")
+    )
 
 
 def review_style(spark: SparkSession, root: str) -> DataFrame:
-    return _text_features(spark, root).select("review_id", "exclamation_count", "question_count", "caps_ratio")
+    return spread_small_input(_reviews(spark, root)).select(
+        "review_id", exclamation_count("review").alias("exclamation_count"), question_count("review").alias("question_count"),
+        caps_ratio("review").alias("caps_ratio"),
+    )
 
 
 def sentiment_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -459,7 +465,7 @@ def trip_plans(spark: SparkSession, root: str) -> DataFrame:
 
 # Models ---------------------------------------------------------------------
 
-_TRAINED: dict[tuple[str, str], object] = {}
+_TRAINED: dict[tuple[str, ...], object] = {}
 
 
 def trained(spark: SparkSession, root: str):
@@ -552,7 +558,7 @@ def experience_model_training(spark: SparkSession, root: str) -> DataFrame:
 
 # Explanations ---------------------------------------------------------------
 
-_EXPLAINED: dict[tuple[str, str, str], DataFrame] = {}
+_EXPLAINED: dict[tuple[str, ...], DataFrame] = {}
 
 
 def _explanation(spark: SparkSession, root: str, part: str, build) -> DataFrame:
@@ -679,3 +685,22 @@ def district_sentiment_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def destination_review_velocity(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.destination_review_velocity(_cleaned_features(spark, root))
+
+
+def destination_complaints(spark: SparkSession, root: str) -> DataFrame:
+    return monitoring.destination_complaints(feat.cleaned_reviews(_reviews(spark, root)), load_lexicon(spark, root))
+
+
+# Years ----------------------------------------------------------------------
+
+def _yearly_features(spark: SparkSession, root: str) -> DataFrame:
+    enriched = feat.enrich_reviews(_reviews(spark, root), load_lexicon(spark, root))
+    return yearly.yearly_features(enriched, read_input(spark, root, "accommodations"), read_input(spark, root, "places"))
+
+
+def yearly_experience(spark: SparkSession, root: str) -> DataFrame:
+    return yearly.yearly_experience(_yearly_features(spark, root))
+
+
+def next_year_class_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return yearly.next_year_classes(materialize(_yearly_features(spark, root)))

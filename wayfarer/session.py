@@ -81,3 +81,10 @@ def hadoop_path(spark: SparkSession, path: str):
     sc = spark.sparkContext
     p = sc._jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(sc._jsc.hadoopConfiguration())
+
+
+def folder_state(spark: SparkSession, path: str) -> str:
+    """Names, sizes and change times of what lies in a folder; it changes when a table there does."""
+    folder, files = hadoop_path(spark, path)
+    found = files.listStatus(folder) if files.exists(folder) else []
+    return ";".join(sorted(f"{f.getPath().getName()}:{f.getLen()}:{f.getModificationTime()}" for f in found))

@@ -6,7 +6,8 @@ visible only when its marker ``_commits/<n>.<attempt>`` exists.  Each attempt
 writes to a folder of its own and the marker names the attempt that won, so a retried
 batch never has to delete what a failed attempt left behind.  A batch that
 Spark replays after a restart finds its marker and is skipped, so every batch
-is applied exactly once.  File operations go through Hadoop's FileSystem, so
+is applied exactly once.  Of the versions written in a run, only the latest
+``KEPT_VERSIONS`` stay, so readers of the one before are not cut off.  File operations go through Hadoop's FileSystem, so
 the store works on any cluster file system.
 """
 
@@ -19,10 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfarer.session import hadoop_path
 
 
+KEPT_VERSIONS = 3
+
+
 class SnapshotStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._written: list[str] = []
 
     def _hadoop(self, path: str):
         return hadoop_path(self.spark, path)
@@ -72,3 +77,8 @@ class SnapshotStore:
             df.write.parquet(self.table_path(version, name, attempt))
         m, fs = self._hadoop(f"{self.path}/_commits/{version:012d}.{attempt}")
         fs.create(m, False).close()
+        self._written.append(f"{self.path}/version-{version:012d}/{attempt}")
+        for old in self._written[:-KEPT_VERSIONS]:
+            folder, fs = self._hadoop(old)
+            fs.delete(folder, True)
+        self._written = self._written[-KEPT_VERSIONS:]
