@@ -23,3 +23,10 @@ def test_contaminated_rows_without_or_with_repeated_ids(spark, tmp_path):
     rows = [(None, LEAKED), (None, CLEAN), (4, LEAKED), (4, CLEAN), (5, COPIED)]
     kept = _kept(corpus_pipeline.drop_contaminated, spark, rows, str(tmp_path))
     assert kept == [(4, CLEAN), (5, COPIED), (None, CLEAN)]
+
+
+def test_clashing_column_names(spark, tmp_path):
+    spark.createDataFrame([(1, LEAKED)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, CLEAN, "a", "b"), (2, CLEAN, "c", "d")], "doc_id bigint, text string, row_key string, `row` string")
+    assert [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()] == [(1, CLEAN, "a", "b")]
+    assert len(corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path)).collect()) == 2

@@ -1,5 +1,7 @@
 """Main text of pages laid out for the tests, and of broken or empty ones."""
 
+import time
+
 from pyspark.sql import functions as F
 
 from wayfarer.llm.main_text import fit_main_text, main_text, read_page
@@ -44,3 +46,15 @@ def test_held_out_layouts():
         right += sum(e.chars for e, k in zip(page.elements, kept) if k == e.main)
         total += sum(e.chars for e in page.elements)
     assert right / total > 0.97
+
+
+def test_bare_and_short_pages():
+    model = fit_main_text()
+    pages = {"<body><div>Short note.</div></body>": "Short note.", "<p>One.</p><p>Two words.</p>": "One.\nTwo words."}
+    assert model.extract([read_page(html) for html in pages]) == list(pages.values())
+
+
+def test_deeply_nested_page_takes_linear_time():
+    start = time.perf_counter()
+    page = read_page("<b>x</i>" * 60_000)
+    assert len(page.elements) == 60_001 and time.perf_counter() - start < 10

@@ -23,6 +23,7 @@ from pyspark.sql.types import StringType
 from wayfarer.llm.boosting import BoostedTrees, fit_boosted_trees
 from wayfarer.llm.page_layouts import training_pages
 
+ELEMENTS_AT_ONCE = 20_000  # whose features are held in memory together
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = set("head title script style noscript template svg iframe object canvas select textarea".split())
 IN_HEAD = set("html base basefont bgsound link meta noframes noscript script style template title".split())
@@ -55,6 +56,7 @@ class Page(HTMLParser):
     def __post_init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open, self.block, self.hidden = [0], 0, 0
+        self.tags_open: Counter[str] = Counter()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
@@ -74,14 +76,18 @@ class Page(HTMLParser):
         self.elements.append(Element(tag, self.open[-1], frozenset(WORD.findall(names)), any(k == "data-main" for k, _ in attrs)))
         self.open.append(len(self.elements) - 1)
         self.hidden += tag in HIDDEN
+        self.tags_open[tag] += 1
 
     def _close(self, tags: set[str], within: set[str]) -> None:
         """Closes the innermost open element of ``tags`` unless one of ``within`` lies between."""
+        if not any(self.tags_open[tag] for tag in tags):
+            return
         for depth in range(len(self.open) - 1, 0, -1):
             tag = self.elements[self.open[depth]].tag
             if tag in tags:
                 for e in self.open[depth:]:
                     self.hidden -= self.elements[e].tag in HIDDEN
+                    self.tags_open[self.elements[e].tag] -= 1
                 del self.open[depth:]
                 return
             if tag in within:
@@ -136,7 +142,7 @@ class MainTextModel:
         elements = page.elements
         n, known = len(elements), {w: i for i, w in enumerate(self.words)}
         tags = {t: i for i, t in enumerate(TAGS)}
-        out = np.zeros((n, 12 + 2 * len(TAGS) + len(known)), np.int64)
+        out = np.zeros((n, 12 + 2 * len(TAGS) + len(known)), np.uint8)
         place = [0] * n
         for i, e in enumerate(elements):
             row = out[i]
@@ -210,8 +216,13 @@ def main_text(html: Column, spark, model: MainTextModel | None = None) -> Column
     def extract(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for pages in batches:
             out: list[str] = []
-            for low in range(0, len(pages), 64):
-                out += shared.value.extract([read_page(html or "") for html in pages.iloc[low : low + 64]])
+            read: list[Page] = []
+            for html in pages:
+                read.append(read_page(html or ""))
+                if sum(len(p.elements) for p in read) > ELEMENTS_AT_ONCE:
+                    out += shared.value.extract(read)
+                    read = []
+            out += shared.value.extract(read)
             yield pd.Series(out, dtype=object)
 
     extract.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}

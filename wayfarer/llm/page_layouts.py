@@ -78,12 +78,20 @@ def _article(rng: random.Random) -> str:
     return f"<div class='{rng.choice(['container', 'wrapper', 'page', 'row'])}' data-main>{body}</div>" if rng.random() < 0.3 else body
 
 
+def _bare_page(rng: random.Random) -> str:
+    """Nothing but an article of a few plain blocks, as notes and old pages have it."""
+    tags = [rng.choice(["p", "div", "div", "h1"]) for _ in range(rng.choice([1, 1, 2, 4]))]
+    text = "".join(f"<{t} data-main>{_words(rng, 1, rng.choice([3, 12, 60]))}</{t}>" for t in tags)
+    return f"<html><body data-main>{text}</body></html>"
+
+
 def training_pages(count: int, seed: int = 5) -> list[str]:
-    """``count`` pages with an article and a random choice of everything else around it."""
+    """``count`` pages with an article and a random choice of everything else around it, and a fifth as many
+    bare ones."""
     rng = random.Random(seed)
     pages = []
     for _ in range(count):
         before = [_boilerplate(rng, k) for k in ("header", "menu", "notice", "advert", "form", "share", "sidebar") if rng.random() < 0.4]
         after = [_boilerplate(rng, k) for k in ("comments", "sidebar", "advert", "share", "form", "notice", "menu", "footer") if rng.random() < 0.45]
         pages.append(f"<html><body data-main>{''.join(before)}{_article(rng)}{''.join(after)}</body></html>")
-    return pages
+    return pages + [_bare_page(rng) for _ in range(count // 5)]
