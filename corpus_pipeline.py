@@ -31,28 +31,29 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     return left.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
 
 
-def _with_row_key(docs: DataFrame) -> DataFrame:
-    """Adds ``row_key``, which tells rows apart by id and text. Rows with an id sort first."""
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``row`` with all columns, its ``text``, and ``row_key``, which tells rows apart by id and text. Rows
+    with an id sort first."""
     key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.unhex(F.md5("text")).alias("digest"))
-    return docs.withColumn("row_key", key)
+    return docs.select(F.struct(docs.columns).alias("row"), "text", key.alias("row_key"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the first document of each group of near duplicates, and one of several equal rows."""
-    keyed = _with_row_key(docs)
+    """Keeps the first document of each group of near duplicates, and one of several equal rows. Null and
+    empty texts are no duplicates of each other unless their whole rows have the same id."""
+    keyed = _keyed(docs)
     judged = near_duplicates(keyed, "row_key").groupBy("row_key").agg(F.first("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
     special = stored(judged.where("not kept or n > 1"), "copies")
-    unique = keyed.join(special, "row_key", "left_anti").select(docs.columns)
+    unique = keyed.join(special, "row_key", "left_anti").select("row.*")
     repeated = keyed.join(special.where("kept"), "row_key", "left_semi")
-    once = repeated.groupBy("row_key").agg(F.min(F.struct(docs.columns)).alias("row"))
-    return unique.unionByName(once.select("row.*"))
+    return unique.unionByName(repeated.groupBy("row_key").agg(F.min("row").alias("row")).select("row.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that repeat a passage of the benchmark."""
-    keyed = _with_row_key(docs)
+    """Drops documents that repeat a passage of the benchmark. A null text repeats nothing and stays."""
+    keyed = _keyed(docs)
     hits = benchmark_hits(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "row_key")
-    return keyed.join(hits.where("n_hit > 0").select("row_key"), "row_key", "left_anti").select(docs.columns)
+    return keyed.join(hits.where("n_hit > 0").select("row_key"), "row_key", "left_anti").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
