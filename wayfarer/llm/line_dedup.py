@@ -29,6 +29,7 @@ from wayfarer.llm.words import SPACE_SEPARATED, chunks, mix, set_keys, text_buff
 
 RARITY_SLOTS = 1 << 20  # words share slots by hash; a slot's count orders its words by rarity
 FILTER_WORDS = 1 << 18  # 64-bit words of the membership filters
+WORDS_AT_ONCE = 1 << 18  # words of lines that a task holds before it hands them on
 CHUNK_BYTES = 1 << 15  # holds fewer than 2^16 lines, whose numbers fit above the 48 bits of a word
 BUCKET_SEEDS = np.array([0x2545F4914F6CDD1D, 0x369DEA0F31A53F85, 0x5DEECE66D1234567], np.uint64)
 SLICES = 4  # joins of rare words and of full sets run slice by slice, so a shuffle needs a quarter of the disk
@@ -92,6 +93,23 @@ def _lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def _line_batch(parts: list[tuple], ids: pa.Array, text: np.ndarray, number: np.ndarray) -> pa.RecordBatch:
+    """Rows of the lines of some chunks."""
+    lines, sizes, parity, words, buckets = (np.concatenate([part[i] for part in parts]) for i in range(5))
+    return pa.RecordBatch.from_arrays(
+        [
+            ids.take(pa.array(text[lines])),
+            pa.array(number[lines].astype(np.int32)),
+            pa.array(sizes.astype(np.int32)),
+            pa.array(parity.view(np.int64)),
+            pa.array([key for part in parts for key in part[5]], pa.binary()),
+            _lists(buckets.ravel(), np.arange(len(lines) + 1) * len(BUCKET_SEEDS)),
+            _lists(words, np.concatenate([[0], np.cumsum(sizes)])),
+        ],
+        names=["id", "line", "n", "parity", "key", "buckets", "words"],
+    )
+
+
 def _word_sets(levels):
     """Turns rows (``id``, ``text``) into one row per line with words, ordered from rare to frequent."""
 
@@ -103,7 +121,7 @@ def _word_sets(levels):
                 continue
             starts, text, number = _line_starts(data, offsets)
             edges = np.append(starts, offsets[-1])
-            parts = []
+            parts, held = [], 0
             for low, high in chunks(edges, CHUNK_BYTES):
                 words, begins = word_hashes(data, edges[low : high + 1], SPACE_SEPARATED)
                 if not len(words):
@@ -115,22 +133,12 @@ def _word_sets(levels):
                 parity = np.bitwise_xor.reduceat(np.uint64(1) << (ranked & np.uint64(63)), first)
                 buckets = np.stack([np.minimum.reduceat(mix(ranked ^ seed), first) for seed in BUCKET_SEEDS], axis=1)
                 parts.append((line[first] + low, np.diff(first, append=len(line)), parity, ranked, buckets, set_keys(ranked, first)))
-            if not parts:
-                continue
-            lines, sizes, parity, words, buckets = (np.concatenate([part[i] for part in parts]) for i in range(5))
-            ends = np.concatenate([[0], np.cumsum(sizes)])
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column(0).take(pa.array(text[lines])),
-                    pa.array(number[lines].astype(np.int32)),
-                    pa.array(sizes.astype(np.int32)),
-                    pa.array(parity.view(np.int64)),
-                    pa.array([key for part in parts for key in part[5]], pa.binary()),
-                    _lists(buckets.ravel(), np.arange(len(lines) + 1) * len(BUCKET_SEEDS)),
-                    _lists(words, ends),
-                ],
-                names=["id", "line", "n", "parity", "key", "buckets", "words"],
-            )
+                held += len(ranked)
+                if held > WORDS_AT_ONCE:
+                    yield _line_batch(parts, batch.column(0), text, number)
+                    parts, held = [], 0
+            if parts:
+                yield _line_batch(parts, batch.column(0), text, number)
 
     return produce
 
