@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.cleaning import clean_key, grade_code, is_malformed_key
 from wayfarer.functions.text import caps_ratio, char_count, exclamation_count, question_count, word_count
-from wayfarer.operators import advisor, explain, ml, monitoring, planner, reports, scoring, treeshap, whatif, yearly
+from wayfarer.operators import advisor, explain, ml, monitoring, outlook, planner, reports, scoring, standing, treeshap, whatif, wording, yearly
 from wayfarer.operators import features as feat
 from wayfarer.operators.planner import Taxonomy
 from wayfarer.plans import explanations, preprocess, training
@@ -192,6 +192,10 @@ def tourist_by_country(spark: SparkSession, root: str) -> DataFrame:
     return read_csv_table(spark, path, COUNTRY_SCHEMA)
 
 
+def arrivals_outlook(spark: SparkSession, root: str) -> DataFrame:
+    return outlook.arrivals_outlook(read_input(spark, root, "arrivals"))
+
+
 def national_context(spark: SparkSession, root: str) -> DataFrame:
     return feat.national_context(read_input(spark, root, "listings"), read_input(spark, root, "arrivals"))
 
@@ -308,6 +312,14 @@ def district_gaps(spark: SparkSession, root: str) -> DataFrame:
     return advisor.district_gaps(scored_table(spark, root))
 
 
+def class_certainty(spark: SparkSession, root: str) -> DataFrame:
+    return standing.class_certainty(scored_table(spark, root))
+
+
+def next_class_targets(spark: SparkSession, root: str) -> DataFrame:
+    return standing.next_class_targets(scored_table(spark, root))
+
+
 # Tagging and trip planning --------------------------------------------------
 
 _PLANS: dict[tuple[str, str], object] = {}
@@ -691,6 +703,14 @@ def destination_complaints(spark: SparkSession, root: str) -> DataFrame:
     return monitoring.destination_complaints(feat.cleaned_reviews(_reviews(spark, root)), load_lexicon(spark, root))
 
 
+def lexicon_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return wording.lexicon_suggestions(_reviews(spark, root), read_input(spark, root, "lexicon"))
+
+
+def similar_destinations(spark: SparkSession, root: str) -> DataFrame:
+    return wording.similar_destinations(_reviews(spark, root))
+
+
 # Years ----------------------------------------------------------------------
 
 def _yearly_features(spark: SparkSession, root: str) -> DataFrame:

@@ -461,3 +461,64 @@ t AS (
 )
 SELECT destination, district, week, reviews, trailing_mean,
        CASE WHEN trailing_mean > 0 THEN reviews / trailing_mean END AS ratio FROM t"""
+
+LEXICON_SUGGESTIONS_SQL = f"""WITH {REVIEW_FEATURES_CTE},
+once AS (SELECT review_id, min(rid) AS rid FROM base GROUP BY review_id),
+kinds AS (
+  SELECT o.rid, f.sentiment_score > 0 AS pos, f.sentiment_score < 0 AS neg, coalesce(s.tot, 0) = 0 AS silent
+  FROM once o JOIN features f ON f.rid = o.rid LEFT JOIN senti s ON s.rid = o.rid
+),
+n AS (SELECT count(*) FILTER (pos) AS all_pos, count(*) FILTER (neg) AS all_neg FROM kinds),
+w AS (
+  SELECT t.tok AS word, count(*) FILTER (k.pos) AS p, count(*) FILTER (k.neg) AS q, count(*) FILTER (k.silent) AS s
+  FROM (SELECT DISTINCT rid, tok FROM toks) t JOIN kinds k ON k.rid = t.rid
+  WHERE t.tok NOT IN (SELECT word FROM lexicon) GROUP BY t.tok
+),
+l AS (SELECT *, ln(((p + 0.5) / (all_pos + 1)) / ((q + 0.5) / (all_neg + 1))) AS lean FROM w, n)
+SELECT word, p AS positive_reviews, q AS negative_reviews, s AS silent_reviews, lean, lean / sqrt(1 / (p + 0.5) + 1 / (q + 0.5)) AS strength FROM l"""
+
+NEXT_CLASS_TARGETS_SQL = f"""WITH {SCORED_CTE},
+lower_classes AS (
+  SELECT *, CASE WHEN experience_score >= 0.45 THEN 3 WHEN experience_score >= 0.25 THEN 2 ELSE 1 END AS next_class FROM sc WHERE experience_score < 0.65
+),
+factors AS (
+  SELECT destination, district, next_class, CASE next_class WHEN 3 THEN 0.65 WHEN 2 THEN 0.45 ELSE 0.25 END - experience_score AS missing,
+         unnest([{{'factor': 'avg_sentiment', 'w': 0.45::DOUBLE, 'v': f1::DOUBLE, 'lo': l1::DOUBLE, 'hi': h1::DOUBLE}},
+                 {{'factor': 'review_count', 'w': 0.15::DOUBLE, 'v': f2::DOUBLE, 'lo': l2::DOUBLE, 'hi': h2::DOUBLE}},
+                 {{'factor': 'num_accommodations', 'w': 0.15::DOUBLE, 'v': f3::DOUBLE, 'lo': l3::DOUBLE, 'hi': h3::DOUBLE}},
+                 {{'factor': 'avg_accommodation_grade', 'w': 0.10::DOUBLE, 'v': f4::DOUBLE, 'lo': l4::DOUBLE, 'hi': h4::DOUBLE}},
+                 {{'factor': 'total_places', 'w': 0.10::DOUBLE, 'v': f5::DOUBLE, 'lo': l5::DOUBLE, 'hi': h5::DOUBLE}},
+                 {{'factor': 'sentiment_consistency', 'w': 0.05::DOUBLE, 'v': f6::DOUBLE, 'lo': l6::DOUBLE, 'hi': h6::DOUBLE}}], recursive := true)
+  FROM lower_classes, b
+),
+targets AS (SELECT *, CASE WHEN hi > lo THEN v + missing / w * (hi - lo) END AS needed_value FROM factors)
+SELECT destination, district, factor, next_class, v AS current_value, needed_value, coalesce(needed_value <= hi, false) AS reachable FROM targets"""
+
+SIMILAR_DESTINATIONS_SQL = f"""WITH {ENRICHED_CTE},
+named AS (
+  SELECT review_id, rid, destination, district_clean AS district, lower(regexp_replace(regexp_replace(destination, '^{WS}+|{WS}+$', '', 'g'), '{WS}+', ' ', 'g')) AS name
+  FROM enriched WHERE destination IS NOT NULL AND district_clean IS NOT NULL
+),
+spellings AS (SELECT district, name, destination, count(DISTINCT review_id) AS n FROM named GROUP BY ALL),
+preferred AS (SELECT district, name, first(destination ORDER BY n DESC, destination) AS destination FROM spellings GROUP BY ALL),
+once AS (SELECT review_id, min(rid) AS rid FROM named GROUP BY review_id),
+used AS (
+  SELECT p.destination, p.district, t.tok AS word, count(DISTINCT n.rid) AS reviews
+  FROM once o JOIN named n ON n.rid = o.rid JOIN preferred p ON p.district = n.district AND p.name = n.name JOIN toks t ON t.rid = n.rid GROUP BY ALL
+),
+total AS (SELECT count(*) AS places FROM (SELECT DISTINCT destination, district FROM used)),
+rarity AS (SELECT word, ln(any_value(places) / count(*)) AS idf FROM used, total GROUP BY word),
+weights AS (SELECT destination, district, word, reviews * idf AS w FROM used JOIN rarity USING (word)),
+norms AS (SELECT destination, district, sqrt(sum(w * w)) AS norm FROM weights GROUP BY ALL),
+pairs AS (
+  SELECT a.destination, a.district, b.destination AS other_destination, b.district AS other_district, sum(a.w * b.w) AS dot
+  FROM weights a JOIN weights b ON a.word = b.word AND (a.destination, a.district) <> (b.destination, b.district) GROUP BY ALL
+),
+alike AS (
+  SELECT p.*, dot / (x.norm * y.norm) AS similarity FROM pairs p JOIN norms x ON x.destination = p.destination AND x.district = p.district
+  JOIN norms y ON y.destination = p.other_destination AND y.district = p.other_district WHERE dot > 0
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY destination, district ORDER BY round(similarity, 12) DESC, other_destination, other_district) AS rank FROM alike
+)
+SELECT destination, district, CAST(rank AS INTEGER) AS rank, other_destination, other_district, similarity FROM ranked WHERE rank <= 5"""
