@@ -187,7 +187,7 @@ def _floors_passed(cls: Column) -> Column:
     return F.array_compact(F.array(F.lit(0), F.when(cls >= 1, F.lit(1)), F.when(cls >= 2, F.lit(2)), F.when(cls == 3, F.lit(3))))
 
 
-def _group() -> Column:
+def group_key() -> Column:
     """Class and tags of a destination. A profile takes all destinations of a group or none."""
     return F.concat_ws("\u001f", F.col("experience_class").cast("string"), F.array_join("tags", "\u001e"))
 
@@ -196,7 +196,7 @@ def profile_groups(cat: DataFrame, profiles: DataFrame) -> DataFrame:
     """The groups of destinations that are candidates of each profile, with their sizes: those that match
     the interests when interests were given and at least three destinations match, else all that pass
     the floor.  Matches are counted by group, so no profile meets the catalogue row by row."""
-    groups = cat.groupBy(_group().alias("group"), "experience_class", "tags").agg(F.count(F.lit(1)).alias("rows"))
+    groups = cat.groupBy(group_key().alias("group"), "experience_class", "tags").agg(F.count(F.lit(1)).alias("rows"))
     floored = groups.withColumn("floor", F.explode(_floors_passed(F.col("experience_class"))))
     pairs = floored.join(profiles, "floor").withColumn("is_match", F.arrays_overlap("tags", "known_interests") & (F.size("known_interests") > 0))
     matches = pairs.groupBy("profile_id").agg(F.sum(F.when(F.col("is_match"), F.col("rows")).otherwise(0)).alias("matches"))
@@ -207,7 +207,7 @@ def profile_groups(cat: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def profile_candidates(cat: DataFrame, groups: DataFrame) -> DataFrame:
     """Every candidate of every profile."""
-    return groups.drop("rows").join(cat.withColumn("group", _group()), "group").drop("group")
+    return groups.drop("rows").join(cat.withColumn("group", group_key()), "group").drop("group")
 
 
 def stop_target(days: Column, pace: Column, candidates: Column) -> Column:
@@ -219,7 +219,7 @@ def walk_index(numbered: DataFrame) -> DataFrame:
     """Destinations in walk order (``place``), cut into blocks of one group, zone and district each, with
     the first and last place of each block."""
     block = F.floor(F.col("place") / BLOCK_PLACES)
-    blocks = numbered.groupBy(_group().alias("group"), "zone", "district", block.alias("block")).agg(F.array_sort(F.collect_list("place")).alias("places"))
+    blocks = numbered.groupBy(group_key().alias("group"), "zone", "district", block.alias("block")).agg(F.array_sort(F.collect_list("place")).alias("places"))
     return blocks.select("group", "zone", "district", "places", F.array_min("places").alias("low"), F.array_max("places").alias("high"))
 
 
@@ -261,7 +261,7 @@ def greedy_picks(index: DataFrame, groups: DataFrame, plans: DataFrame, max_roun
 
 def median_reviews(cat: DataFrame, groups: DataFrame) -> DataFrame:
     """Exact median ``review_count`` of the candidates of each profile, from counts per group and value."""
-    counts = cat.where("review_count is not null").groupBy(_group().alias("group"), "review_count").agg(F.count(F.lit(1)).alias("n"))
+    counts = cat.where("review_count is not null").groupBy(group_key().alias("group"), "review_count").agg(F.count(F.lit(1)).alias("n"))
     merged = groups.join(counts, "group").groupBy("profile_id", "review_count").agg(F.sum("n").alias("n"))
     by_profile = Window.partitionBy("profile_id")
     ranked = merged.withColumn("upto", F.sum("n").over(by_profile.orderBy("review_count"))).withColumn("all", F.sum("n").over(by_profile))
@@ -287,7 +287,7 @@ def first_gems(cat: DataFrame, groups: DataFrame, medians: DataFrame, k: int = G
 
     Whatever the median, the first gem of a group has fewer reviews than all rows before it; the second
     is such a row once these are taken away, and so on.  Only these few rows meet the profiles."""
-    left = cat.where("experience_class >= 2 and review_count is not null").select(_group().alias("group"), "destination", "district", "zone", "review_count")
+    left = cat.where("experience_class >= 2 and review_count is not null").select(group_key().alias("group"), "destination", "district", "zone", "review_count")
     left = left.withColumn("__part", F.pmod(F.hash("destination", "district"), F.lit(64)))
     keys = ["group", "destination", "district"]
     layers = []
@@ -392,8 +392,9 @@ class TripPlan:
         return self.requests.select("request_id", "plan_id", "days", "hidden_gems").join(plan_table, "plan_id")
 
 
-def plan_trips(scored: DataFrame, requests: DataFrame, tax: Taxonomy) -> TripPlan:
-    """Plans every valid request against the whole catalogue (see the module notes)."""
+def requests_and_candidates(scored: DataFrame, requests: DataFrame, tax: Taxonomy) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The catalogue numbered in walk order, the groups of destinations that each profile may visit, and the
+    valid requests with their profile, number of candidates and stops to plan (``n``)."""
     from wayfarer.plans.preprocess import materialize
 
     order = [F.desc("experience_score"), F.asc("destination"), F.asc("district")]
@@ -403,8 +404,15 @@ def plan_trips(scored: DataFrame, requests: DataFrame, tax: Taxonomy) -> TripPla
     groups = materialize(profile_groups(cat, profiles))
     counts = groups.groupBy("profile_id").agg(F.sum("rows").alias("candidates"))
     reqs = reqs.join(counts, "profile_id", "left").withColumn("candidates", F.coalesce("candidates", F.lit(0)).cast("bigint"))
+    return cat, groups, reqs.withColumn("n", stop_target(F.col("days"), F.col("pace"), F.col("candidates")))
+
+
+def plan_trips(scored: DataFrame, requests: DataFrame, tax: Taxonomy) -> TripPlan:
+    """Plans every valid request against the whole catalogue (see the module notes)."""
+    from wayfarer.plans.preprocess import materialize
+
+    cat, groups, reqs = requests_and_candidates(scored, requests, tax)
     gems_wanted = F.coalesce(F.col("hidden_gems"), F.lit(False))
-    reqs = reqs.withColumn("n", stop_target(F.col("days"), F.col("pace"), F.col("candidates")))
     reqs = reqs.withColumn("plan_id", F.concat_ws("\u001d", "profile_id", F.col("n").cast("string"), gems_wanted.cast("string")))
     reqs = materialize(reqs)
     plans = reqs.select("plan_id", "profile_id", "n", gems_wanted.alias("gems")).distinct()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wayfarer.functions.cleaning import clean_key, grade_code, is_malformed_key
 from wayfarer.functions.text import caps_ratio, char_count, exclamation_count, question_count, word_count
-from wayfarer.operators import advisor, explain, ml, monitoring, outlook, planner, reports, scoring, standing, treeshap, whatif, wording, yearly
+from wayfarer.operators import advisor, balancing, explain, ml, monitoring, outlook, planner, reports, scoring, standing, treeshap, whatif, wording, yearly
 from wayfarer.operators import features as feat
 from wayfarer.operators.planner import Taxonomy
 from wayfarer.plans import explanations, preprocess, training
@@ -475,6 +475,11 @@ def trip_plans(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def balanced_trip_plans(spark: SparkSession, root: str) -> DataFrame:
+    found = planner.requests_and_candidates(scored_table(spark, root), read_input(spark, root, "trip_requests"), _taxonomy(spark, root))
+    return balancing.balanced_stops(*found)
+
+
 # Models ---------------------------------------------------------------------
 
 _TRAINED: dict[tuple[str, ...], object] = {}
