@@ -65,6 +65,14 @@ def test_equal_items_are_searched_once(spark, monkeypatch):
     assert (got[1].n_hit, got[2].n_hit, got[3].n_hit) == (4, 7, 0)
 
 
+def test_one_word_repeated_on_both_sides(spark):
+    # Made up so that every window of the item occurs at nearly every word of the long text.
+    items = [(1, "ha " * 300), (2, "ha " * 12), (3, "ha ho " * 20), (4, "ha ha")]
+    docs = spark.createDataFrame([(1, "ha " * 400_000 + "end"), (2, "ha ho " * 6), (3, "ha")], "doc_id bigint, text string")
+    got = {r.doc_id: (r.n_words, r.n_hit, r["items"]) for r in benchmark_hits(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()}
+    assert got == {1: (400_001, 400_000, ["1", "2", "4"]), 2: (12, 12, ["3"]), 3: (1, 0, [])}
+
+
 def test_empty_tables_and_clashing_columns(spark):
     docs = spark.createDataFrame([(1, "one two", 5, "x")], "doc_id bigint, text string, n_words int, items string")
     benchmark = spark.createDataFrame([(None, "One, two", 5)], "item_id bigint, text string, hits int")

@@ -129,6 +129,20 @@ def _search(tests_of: Broadcast):
     return search
 
 
+def _distinct(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The different pairs of two columns, in order."""
+    base = int(right.max(initial=0)) + 1
+    pairs = np.unique(left.astype(np.int64) * base + right)
+    return np.stack([pairs // base, pairs % base], axis=1)
+
+
+def _through(owners: np.ndarray, items: np.ndarray) -> np.ndarray:
+    """The different (document, item) pairs that share a range, from (range, document) and (range, item)."""
+    low, high = np.searchsorted(items[:, 0], owners[:, 0]), np.searchsorted(items[:, 0], owners[:, 0], "right")
+    n = high - low
+    return _distinct(np.repeat(owners[:, 1], n), items[np.repeat(low - np.cumsum(n) + n, n) + np.arange(n.sum()), 1])
+
+
 def _shard_hits(ids: pa.Array, hashes: np.ndarray, first: np.ndarray, tests: TestSuffixes) -> pa.RecordBatch:
     n_docs = len(ids)
     doc = np.repeat(np.arange(n_docs), np.diff(first))
@@ -139,21 +153,25 @@ def _shard_hits(ids: pa.Array, hashes: np.ndarray, first: np.ndarray, tests: Tes
     window = tests.window[found]
     begin = _insertion(words, order, tests, found, window, False)
     count = _insertion(words, order, tests, found, window, True) - begin
-    which = np.repeat(np.arange(len(found)), count)
-    at = order[np.repeat(begin - np.r_[0, np.cumsum(count)[:-1]], count) + np.arange(len(which))] if len(which) else np.zeros(0, np.int64)
+    # Equal windows share one range of the array. Ranges of one window length never overlap otherwise, so the
+    # locations are at most as many as the words, once for each length.
+    ranges, first_of, which = np.unique(begin * (window.max(initial=0) + 1) + window, return_index=True, return_inverse=True)
+    begin, count, window = begin[first_of], count[first_of], window[first_of]
+    place = np.repeat(np.arange(len(ranges)), count)
+    at = order[np.repeat(begin - np.cumsum(count) + count, count) + np.arange(len(place))]
     doc_starts = first[:-1] + np.arange(n_docs)
     owner = np.searchsorted(doc_starts, at, "right") - 1
 
     change = np.zeros(len(words) + 1, np.int64)
     np.add.at(change, at, 1)
-    np.add.at(change, at + window[which], -1)
+    np.add.at(change, at + window[place], -1)
     hit = np.r_[False, np.cumsum(change[:-1]) > 0, False]
     span_starts, span_ends = np.flatnonzero(hit[1:] & ~hit[:-1]), np.flatnonzero(~hit[1:] & hit[:-1])
     span_owner = np.searchsorted(doc_starts, span_starts, "right") - 1
     spans = pa.StructArray.from_arrays(
         [pa.array(span_starts - doc_starts[span_owner], pa.int64()), pa.array(span_ends - doc_starts[span_owner], pa.int64())], ["start", "end"]
     )
-    pairs = np.unique(np.stack([owner, tests.item[found][which]], axis=1), axis=0)
+    pairs = _through(_distinct(place, owner), _distinct(which, tests.item[found]))
     edges = np.arange(n_docs + 1)
     return pa.RecordBatch.from_arrays(
         [
