@@ -231,9 +231,13 @@ def remove_duplicate_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     gone = duplicate_lines(docs, id_column, text_column, percent)
     rows = docs.select(F.struct(docs.columns).alias("row"))
     touched = F.coalesce(_maybe(_members(gone.select("id")), f"row.{id_column}"), F.lit(False))
-    lines = F.split(f"row.{text_column}", "\n", -1)
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "lines")
-    text = F.array_join(F.transform(kept, lambda i: F.element_at(lines, i + 1)), "\n")
+
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "lines")
+        return F.array_join(F.transform(kept, lambda i: F.element_at(lines, i + 1)), "\n")
+
+    # As the argument of a function the split text is kept; written out, it would be split again for each line.
+    text = F.transform(F.array(F.split(f"row.{text_column}", "\n", -1)), rest)[0]
     changed = rows.where(touched).join(gone, F.col(f"row.{id_column}") == F.col("id"), "left")
     text = F.when(F.col("lines").isNull(), F.col(f"row.{text_column}")).otherwise(text)
     others = [c for c in docs.columns if c != "removed_lines"]
