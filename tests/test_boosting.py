@@ -82,6 +82,19 @@ def test_spread_rows_grow_the_same_trees(spark):
         assert len(one.nodes) > 4 and one.nodes.equals(many.nodes) and (one.base == many.base).all()
 
 
+def test_spread_rows_may_lie_in_nodes_without_a_split(spark):
+    # Made-up rows: after the first split one side is constant and the other can be split again.
+    x = np.array([[0.0, 0.0]] * 10 + [[1.0, float(i % 2)] for i in range(20)])
+    y = x[:, 0] * 5 + x[:, 0] * x[:, 1]
+    df = spark.createDataFrame([(*map(float, r), float(t), False) for r, t in zip(x, y)], "a double, b double, y double, holdout boolean")
+    bins = find_bins(df, ["a", "b"])
+    local = binned(df, ["a", "b"], bins).toPandas()
+    setting = Setting(0.5, 2, 4, 2, 255)
+    one = fit_group(packed_matrix(local["bins"]), local["y"].to_numpy(), local["holdout"].to_numpy(), None, setting, bins)
+    many = fit_spread(binned(df, ["a", "b"], bins), None, setting, bins)
+    assert len(one.nodes) == 10 and one.nodes.equals(many.nodes)
+
+
 def test_sweep_equals_direct_scoring():
     x, y = numbers(80)
     model = fitted(x, y, None, Setting(0.3, 20, 5, 2, 255))
