@@ -9,12 +9,16 @@ from wayfarer.operators import explain
 from wayfarer.operators.boosting import (
     Bins,
     Ensemble,
+    OpenRows,
+    RowSplitter,
     Setting,
+    best_splits,
     binned,
     find_bins,
     fit_group,
     fit_spread,
     gradients,
+    node_sums,
     packed_matrix,
 )
 
@@ -95,6 +99,26 @@ def test_spread_rows_may_lie_in_nodes_without_a_split(spark):
     assert len(one.nodes) == 10 and one.nodes.equals(many.nodes)
 
 
+def test_joined_columns_give_the_splits_of_single_features():
+    # Made-up districts: the last three features depend on the district alone.
+    x, y = numbers(500)
+    district = np.random.default_rng(5).integers(0, 12, size=500)
+    x = np.column_stack([x, district % 3, district // 3, district]).astype(float)
+    y = y + district % 4
+    layout = layout_of(x)
+    bins, setting = layout.place(x), Setting(0.3, 1, 3, 4, 255)
+    splitter = RowSplitter(bins, setting, layout)
+    assert [len(c.cells) for c in splitter.columns][-1] == 3 + 4 + 12 and splitter.columns[-1].size == 12
+    g, h = gradients(np.zeros((500, 1)), y)
+    slot = (x[:, 0] > 0).astype(int)
+    rows = OpenRows(np.arange(500), np.arange(500), slot, g[:, 0], h[:, 0])
+    found = splitter.splits(rows, 2, None)
+    sums = node_sums(bins, slot[:, None], g, h, 2, layout).reshape(3, -1)
+    at = np.flatnonzero(sums[2])
+    wanted = best_splits(at, sums[:, at], layout, layout.usable(255), 4)
+    assert (found.cell == wanted.cell).all() and (found.left == wanted.left).all() and (found.total == wanted.total).all()
+
+
 def test_sweep_equals_direct_scoring():
     x, y = numbers(80)
     model = fitted(x, y, None, Setting(0.3, 20, 5, 2, 255))
