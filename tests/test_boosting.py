@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from wayfarer.operators import explain
+from wayfarer.operators import boosting, explain
 from wayfarer.operators.boosting import (
     Bins,
     Ensemble,
@@ -99,7 +99,8 @@ def test_spread_rows_may_lie_in_nodes_without_a_split(spark):
     assert len(one.nodes) == 10 and one.nodes.equals(many.nodes)
 
 
-def test_joined_columns_give_the_splits_of_single_features():
+def test_joined_columns_give_the_splits_of_single_features(monkeypatch):
+    monkeypatch.setattr(boosting, "FEW_CELLS", 0)
     # Made-up districts: the last three features depend on the district alone.
     x, y = numbers(500)
     district = np.random.default_rng(5).integers(0, 12, size=500)
@@ -119,6 +120,18 @@ def test_joined_columns_give_the_splits_of_single_features():
     assert (found.cell == wanted.cell).all() and (found.left == wanted.left).all() and (found.total == wanted.total).all()
 
 
+def test_large_and_small_tables_grow_the_same_trees(monkeypatch):
+    x, y = numbers(600)
+    x = np.column_stack([x, np.arange(600) % 5, np.arange(600) % 5 // 2])
+    label = np.digitize(y, [-0.5, 0.5]).astype(float)
+    for target, classes in ((y, None), (label, 3)):
+        at_once = fitted(x, target, classes, Setting(0.3, 6, 7, 3, 127))
+        with monkeypatch.context() as changed:
+            changed.setattr(boosting, "FEW_CELLS", 0)
+            by_column = fitted(x, target, classes, Setting(0.3, 6, 7, 3, 127))
+        assert len(at_once.nodes) > 100 and at_once.nodes.equals(by_column.nodes)
+
+
 def test_sweep_equals_direct_scoring():
     x, y = numbers(80)
     model = fitted(x, y, None, Setting(0.3, 20, 5, 2, 255))
