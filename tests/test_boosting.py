@@ -120,6 +120,28 @@ def test_joined_columns_give_the_splits_of_single_features(monkeypatch):
     assert (found.cell == wanted.cell).all() and (found.left == wanted.left).all() and (found.total == wanted.total).all()
 
 
+def test_counts_and_sums_of_one_pass_are_exact(monkeypatch):
+    x, y = numbers(9_000)
+    layout = layout_of(x)
+    bins, setting = layout.place(x), Setting(0.3, 1, 3, 4, 255)
+    g, h = gradients(np.zeros((9_000, 3)), np.digitize(y, [-0.5, 0.5]).astype(float))
+    rows = OpenRows(np.arange(9_000), np.arange(9_000), (x[:, 0] > 1).astype(int), g[:, 0], h[:, 0])
+    splitter = RowSplitter(bins, setting, layout)
+    counted = list(splitter._sums(rows, 2))
+    monkeypatch.setattr(boosting, "COUNTED_ROWS", 0)
+    assert all((a == b).all() for a, b in zip(counted, splitter._sums(rows, 2), strict=True))
+    assert all(sums[2].sum() == 9_000 and sums[1].sum() == h[:, 0].sum() for sums in counted)
+
+
+def test_outputs_of_a_fit_are_those_of_its_model():
+    x, y = numbers(600)
+    layout, holdout = layout_of(x), np.arange(600) % 10 == 0
+    label = np.digitize(y, [-0.5, 0.5]).astype(float)
+    model, outputs = boosting.fit_and_outputs(layout.place(x), label, holdout, 3, Setting(0.3, 200, 4, 3, 127), layout)
+    assert len(model.root) < 600, "growth should have ended early"
+    assert (outputs == model.margins(x)).all()
+
+
 def test_large_and_small_tables_grow_the_same_trees(monkeypatch):
     x, y = numbers(600)
     x = np.column_stack([x, np.arange(600) % 5, np.arange(600) % 5 // 2])
