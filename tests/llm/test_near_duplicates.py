@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from wayfarer.llm import components
 from wayfarer.llm.near_duplicates import near_duplicates
 from wayfarer.session import output_dir
 
@@ -80,3 +81,12 @@ def test_intermediate_tables_are_removed(spark):
     before = set(os.listdir(root)) if os.path.isdir(root) else set()
     near_duplicates(spark.createDataFrame([(1, "a b c"), (2, "a b c")], "doc_id bigint, text string"), width=2).collect()
     assert [name.split("-")[0] for name in set(os.listdir(root)) - before] == ["groups"]
+
+
+def test_components_of_chains_and_stars(spark):
+    star, chain = [("b", "a"), ("c", "a"), ("y", "x")], [(f"n{i}", f"n{i + 1}") for i in range(6)]
+    links = spark.createDataFrame(star, "a string, b string")
+    assert components._all_stars(links) and not components._all_stars(spark.createDataFrame(chain, links.schema))
+    assert not components._all_stars(spark.createDataFrame([("c", "a"), ("c", "b")], links.schema))
+    found = components.connected_components(links.union(spark.createDataFrame(chain, links.schema)))
+    assert {tuple(r) for r in found.collect()} == {(n, "a") for n in "abc"} | {("x", "x"), ("y", "x")} | {(f"n{i}", "n0") for i in range(7)}

@@ -27,8 +27,7 @@ def _labelled(links: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
     )
     edges = stored(edges.distinct(), "edges")
-    before = _state(edges)
-    while True:
+    while not _all_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
         large = both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -39,15 +38,13 @@ def _labelled(links: DataFrame) -> DataFrame:
             lowest.select("a", F.col("low").alias("b"))
         )
         edges = stored(small.where("a <> b").distinct(), "edges")
-        after = _state(edges)
-        if after == before:
-            break
-        before = after
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
 
 
-def _state(edges: DataFrame) -> tuple:
-    """Size and order-free checksum of a link table; equal when a step changed nothing."""
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether every larger node ``a`` has one link only, to a node ``b`` that has no smaller neighbour itself."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up")).unionByName(edges.select(F.col("b").alias("node"), F.lit(0).alias("up")))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("ups"), F.count(F.lit(1)).alias("links"))
+    return nodes.agg(F.count_if((F.col("ups") > 0) & (F.col("links") > 1))).first()[0] == 0
