@@ -181,6 +181,19 @@ def test_shuffled_feature_equals_full_rescoring():
     assert (hits[:, 4] == hits[:, 0]).all()
 
 
+def test_all_donors_of_a_row_take_one_walk_through_the_trees(monkeypatch):
+    x, y = numbers(200)
+    label = np.digitize(y, [-0.5, 0.5]).astype(float)
+    model = fitted(x, label, 3, Setting(0.3, 10, 4, 5, 255))
+    rng = np.random.default_rng(1)
+    donors = np.stack([x[rng.permutation(len(x))] for _ in range(7)], axis=1)
+    singly = np.stack([explain.shuffled_hits(model, x, donors[:, i], label) for i in range(7)], axis=1)
+    walks, swept = [], explain._swept
+    monkeypatch.setattr(explain, "_swept", lambda *a: walks.append(a[2]) or swept(*a))
+    assert (explain.shuffled_hits(model, x, donors, label) == singly).all()
+    assert len(walks) <= 3 * x.shape[1]
+
+
 def test_exact_percentiles_match_numpy(spark):
     rng = np.random.default_rng(3)
     values = {"a": rng.normal(size=101), "b": rng.integers(0, 4, size=50).astype(float), "c": np.array([2.5])}
