@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from wayfarer.operators import boosting, explain
+from wayfarer.operators import boosting, explain, ml
 from wayfarer.operators.boosting import (
     Bins,
     Ensemble,
@@ -215,3 +215,18 @@ def test_summary_levels(spark):
     assert len(got) == 303
     assert (got["d0", "wide"], got["d50", "wide"], got["d100", "wide"]) == (0.0, 0.5, 1.0)
     assert (got["d0", "rare"], got["d100", "rare"], got["d5", "flat"]) == (0.0, 1.0, None)
+
+
+def test_every_fit_of_a_search_is_a_task_of_its_own(spark):
+    rows = [(f"d{i}", "x", float(i % 10), i % 10 // 3, i % 3) for i in range(90)]
+    data = spark.createDataFrame(rows, "destination string, district string, a double, experience_class int, fold int")
+    settings = [Setting(rate, 5, 3, 2, 255) for rate in (0.3, 0.1, 0.2)]
+    spark.sparkContext.setJobGroup("search", "search")
+    try:
+        got = [(r["setting_id"], r["fold"]) for r in ml.cross_fold_scores(data.drop("fold"), data, ["a"], settings, 3).collect()]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sorted(got) == [(s, f) for s in (1, 2, 3) for f in range(3)]
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("search") for s in status.getJobInfo(j).stageIds]
+    assert 9 in [s.numTasks for s in stages if s]
