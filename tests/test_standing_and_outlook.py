@@ -110,3 +110,10 @@ def test_likeness_is_the_same_in_small_blocks(spark, sf0001):
     whole = found(1_000)
     assert len(whole) > 100 and found(7) == pytest.approx(whole, abs=1e-9)
     assert wording.similar_destinations(reviews.limit(0)).count() == 0
+
+
+def test_blocks_of_destinations_are_stored_once(spark, sf0001):
+    near = wording.similar_destinations(spark.read.parquet(f"{sf0001}/reviews.parquet"), block=7)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    # Tasks read both sides from storage, so no block is copied for each block that it is compared with.
+    assert "CartesianProduct" in plan and "Generate" not in plan

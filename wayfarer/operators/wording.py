@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -16,6 +19,9 @@ from wayfarer.sources.tables import spread_small_input
 # Stands for the review itself among its words, so that one grouping counts words and reviews.
 ANY_WORD = ""
 BLOCK = 1_000
+# Parts that the blocks are stored in, at least, and blocks in a part, at most.
+BLOCK_PARTS = 16
+BLOCKS_PER_PART = 32
 WORDS_AT_ONCE = 4_096
 
 
@@ -57,35 +63,77 @@ def destination_words(reviews: DataFrame) -> DataFrame:
     return named.groupBy("destination", "district", "word").agg(F.sum("reviews").alias("reviews"))
 
 
-def _likeness(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
+class Block(NamedTuple):
+    """The weighed words of some neighbouring destinations; ``row`` counts the destinations of the block."""
+
+    block: int
+    place: np.ndarray
+    row: np.ndarray
+    word: np.ndarray
+    weight: np.ndarray
+
+    @classmethod
+    def unpacked(cls, block: int, *packed: bytes) -> Block:
+        return cls(block, *[np.frombuffer(b, t) for b, t in zip(packed, ("int32", "int32", "int64", "float64"))])
+
+
+BLOCK_SCHEMA = "block int, place binary, row binary, word binary, weight binary"
+
+
+def _pack(group: pd.DataFrame) -> pd.DataFrame:
+    """All destinations of a block in one row."""
+    group = group.sort_values("place")
+    row = np.repeat(np.arange(len(group), dtype="int32"), group["words"].str.len())
+    word, weight = (np.concatenate(group[c].to_numpy()) for c in ("words", "weights"))
+    packed = (group["place"].to_numpy("int32"), row, word.astype("int64"), weight.astype("float64"))
+    return pd.DataFrame([(group["block"].iloc[0], *[a.tobytes() for a in packed])], columns=list(Block._fields))
+
+
+def _likeness(left: Block, right: Block) -> np.ndarray:
     """Dot products of all rows of two blocks, some thousand shared words at a time."""
-    sides = []
-    for block in (left, right):
-        rows = np.repeat(np.arange(len(block)), block["words"].str.len())
-        sides.append((rows, np.concatenate(block["words"].to_numpy()), np.concatenate(block["weights"].to_numpy())))
-    shared = np.intersect1d(sides[0][1], sides[1][1])
-    total = np.zeros((len(left), len(right)))
+    shared = np.intersect1d(left.word, right.word)
+    total = np.zeros((len(left.place), len(right.place)))
     for start in range(0, len(shared), WORDS_AT_ONCE):
         part = shared[start:start + WORDS_AT_ONCE]
         dense = []
-        for (rows, words, weights), block in zip(sides, (left, right)):
-            at = np.minimum(np.searchsorted(part, words), len(part) - 1)
-            used = part[at] == words
-            table = np.zeros((len(block), len(part)))
-            table[rows[used], at[used]] = weights[used]
+        for block in (left, right):
+            at = np.minimum(np.searchsorted(part, block.word), len(part) - 1)
+            used = part[at] == block.word
+            table = np.zeros((len(block.place), len(part)))
+            table[block.row[used], at[used]] = block.weight[used]
             dense.append(table)
         total += dense[0] @ dense[1].T
     return total
 
 
+def _nearest(pairs: Iterable[tuple[Block, Block]], k: int) -> Iterator[pd.DataFrame]:
+    """The ``k`` most similar places that each place meets in some pairs of blocks."""
+    best: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+    for left, right in pairs:
+        likeness = _likeness(left, right)
+        if left.block == right.block:
+            np.fill_diagonal(likeness, 0.0)
+        for a, b, table in ((left, right, likeness), (right, left, likeness.T))[: 1 if left.block == right.block else 2]:
+            order = np.argsort(-table.round(12), axis=1, kind="stable")[:, :k]
+            other, similarity = b.place[order], np.take_along_axis(table, order, axis=1)
+            if a.block in best:
+                other, similarity = (np.hstack(both) for both in zip(best[a.block][1:], (other, similarity)))
+                order = np.lexsort((other, -similarity.round(12)), axis=1)[:, :k]
+                other, similarity = (np.take_along_axis(c, order, axis=1) for c in (other, similarity))
+            best[a.block] = a.place, other, similarity
+    for place, other, similarity in best.values():
+        found = pd.DataFrame({"place": np.repeat(place, other.shape[1]), "other_place": other.ravel(), "similarity": similarity.ravel()})
+        yield found[found["similarity"] > 0]
+
+
 def similar_destinations(reviews: DataFrame, k: int = 5, block: int = BLOCK) -> DataFrame:
     """The ``k`` other destinations whose reviews read most like a destination's.
 
     A word weighs as many times as reviews of the destination use it, times the logarithm of how rare it is
     among destinations; likeness is the cosine of two destinations' weights. It is exact: destinations are cut
-    into blocks, every pair of blocks is multiplied in a task of its own, and only the ``k`` best of each block
-    go on. The work grows with the square of the number of destinations, not with that of reviews, and a task
-    holds two blocks whatever the size of the table. Equally similar destinations (to 12 decimals) come in
+    into blocks, every pair of blocks is multiplied, and only the ``k`` best of each task go on. The work grows
+    with the square of the number of destinations, not with that of reviews. What is shuffled does not: the
+    blocks are stored once, and tasks read them from there. Equally similar destinations (to 12 decimals) come in
     order of name and district; those that share no telling word are left out.
     """
     counts = materialize(destination_words(reviews))
@@ -96,34 +144,23 @@ def similar_destinations(reviews: DataFrame, k: int = 5, block: int = BLOCK) ->
     weighed = counts.join(words, "word").join(places, ["destination", "district"]).select("place", "word_no", (F.col("reviews") * F.col("rarity")).alias("weight"))
     vectors = weighed.groupBy("place").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"), F.collect_list(F.struct("word_no", "weight")).alias("entries"))
     vectors = vectors.select(
-        "place", F.floor((F.col("place") - 1) / block).cast("int").alias("own"), F.col("entries.word_no").alias("words"),
+        "place", F.floor((F.col("place") - 1) / block).cast("int").alias("block"), F.col("entries.word_no").alias("words"),
         F.transform("entries.weight", lambda w: w / F.col("norm")).alias("weights"),
     )
-    blocks = places.agg(F.floor((F.max("place") - 1) / block).cast("int").alias("last_block"))
-    pairs = vectors.crossJoin(F.broadcast(blocks)).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("last_block"))))
-    pairs = pairs.select(F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "place", "words", "weights")
-
-    def best(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("place")
-        low, high = group["low"].iloc[0], group["high"].iloc[0]
-        left, right = group[group["own"] == low], group[group["own"] == high]
-        found = []
-        if len(left) and len(right):
-            likeness = _likeness(left, right)
-            if low == high:
-                np.fill_diagonal(likeness, 0.0)
-            for a, b, table in ((left, right, likeness), (right, left, likeness.T))[: 1 if low == high else 2]:
-                order = np.argsort(-table.round(12), axis=1, kind="stable")[:, :k]
-                found.append(pd.DataFrame({
-                    "place": np.repeat(a["place"].to_numpy(), order.shape[1]), "other_place": b["place"].to_numpy()[order].ravel(),
-                    "similarity": np.take_along_axis(table, order, axis=1).ravel(),
-                }))
-        out = pd.concat(found) if found else pd.DataFrame({"place": [], "other_place": [], "similarity": []})
-        return out[out["similarity"] > 0]
-
-    # A fixed number of partitions: the products are heavy although their input is small.
-    tasks = int(reviews.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    near = pairs.repartition(tasks, "low", "high").groupBy("low", "high").applyInPandas(best, "place int, other_place int, similarity double")
+    blocks = -(-(places.agg(F.max("place")).first()[0] or 1) // block)
+    parts = min(blocks, max(BLOCK_PARTS, -(-blocks // BLOCKS_PER_PART)))
+    packed = vectors.groupBy("block").applyInPandas(_pack, BLOCK_SCHEMA)
+    packed = materialize(packed.repartitionById(parts, F.col("block") % parts))
+    others = packed.select(*[F.col(c).alias(f"other_{c}") for c in packed.columns])
+    # Each task multiplies the blocks of one part with those of another.
+    pairs = packed.hint("shuffle_replicate_nl").join(others, F.col("block") <= F.col("other_block"))
+    width = len(Block._fields)
+
+    def nearest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = (row for pdf in batches for row in pdf.itertuples(index=False, name=None))
+        return _nearest(((Block.unpacked(*row[:width]), Block.unpacked(*row[width:])) for row in rows), k)
+
+    near = pairs.mapInPandas(nearest, "place int, other_place int, similarity double")
     rank = F.row_number().over(Window.partitionBy("place").orderBy(F.desc(F.round("similarity", 12)), "other_place"))
     top = near.withColumn("rank", rank).where(F.col("rank") <= k)
     others = places.select(F.col("destination").alias("other_destination"), F.col("district").alias("other_district"), F.col("place").alias("other_place"))
