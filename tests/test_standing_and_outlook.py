@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+import re
 from statistics import NormalDist
 
 import pytest
 from pyspark.sql import functions as F
 
-from wayfarer.operators import outlook, standing, wording
+from wayfarer.functions.text import Lexicon
+from wayfarer.operators import features, outlook, standing, wording, yearly
 
 SCORED = """destination string, district string, avg_sentiment double, sentiment_std double, review_count bigint, num_accommodations bigint,
 avg_accommodation_grade double, total_places bigint, sentiment_consistency double, experience_score double, experience_class int"""
@@ -112,8 +114,29 @@ def test_likeness_is_the_same_in_small_blocks(spark, sf0001):
     assert wording.similar_destinations(reviews.limit(0)).count() == 0
 
 
-def test_blocks_of_destinations_are_stored_once(spark, sf0001):
-    near = wording.similar_destinations(spark.read.parquet(f"{sf0001}/reviews.parquet"), block=7)
-    plan = near._jdf.queryExecution().executedPlan().toString()
+def made_up_reviews(spark):
+    rows = [(i, f"Cove {'abcdefgh'[i % 8]}", "Kestra", f"good walk {'sand' if i % 3 else 'rain'} {'path' if i % 2 else 'boat'}", 2020 + i % 2) for i in range(40)]
+    df = spark.createDataFrame(rows, "review_id bigint, destination string, district string, review string, year int")
+    posted = F.make_timestamp("year", F.lit(5), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    return df.select("review_id", "destination", "district", "review", posted.alias("posted_at"), posted.alias("ingested_at"))
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_blocks_of_destinations_are_stored_once(spark):
+    near = wording.similar_destinations(made_up_reviews(spark), block=3)
+    assert near.count() > 8
     # Tasks read both sides from storage, so no block is copied for each block that it is compared with.
-    assert "CartesianProduct" in plan and "Generate" not in plan
+    assert "CartesianProduct" in plan_of(near) and "Generate" not in plan_of(near)
+
+
+def test_yearly_features_score_reviews_once(spark):
+    lexicon = Lexicon.of(["good"], [])
+    lodging = spark.createDataFrame([(1, "Inn", "Hotel", "Kestra", "A", 4.0)], "accommodation_id bigint, Name string, Type string, District string, Grade string, Rooms double")
+    places = spark.createDataFrame([(1, "Bar", "Cafes", "Kestra", "B")], "place_id bigint, Name string, Type string, District string, Grade string")
+    found = yearly.yearly_features(features.enrich_reviews(made_up_reviews(spark), lexicon), lodging, places)
+    assert found.count() == 8
+    # Scaling starts from the stored features, not from the texts.
+    assert not re.search(r"\breview#", plan_of(found))

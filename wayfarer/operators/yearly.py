@@ -10,6 +10,7 @@ from wayfarer.operators import ml, scoring
 from wayfarer.operators.boosting import Setting
 from wayfarer.operators.monitoring import utc_day
 from wayfarer.operators.scoring import KEYS
+from wayfarer.plans.preprocess import materialize
 
 NOT_INPUTS = ("experience_category", "target", "year")
 # Shallow trees: a year holds few destinations, and most keep their class.
@@ -25,7 +26,8 @@ def yearly_features(enriched: DataFrame, accommodations: DataFrame, places: Data
     stats = feat.sentiment_indicators(feat.destination_review_stats(dated, by=["year"]))
     wide = stats.join(feat.accommodation_stats(accommodations), "district", "left").join(feat.place_profile(places), "district", "left")
     numeric = [c for c in wide.columns if c not in KEYS]
-    return scoring.experience_classes(wide.na.fill(0, subset=numeric), by=["year"])
+    # Scaling reads the table twice, and the reviews should be scored once.
+    return scoring.experience_classes(materialize(wide.na.fill(0, subset=numeric)), by=["year"])
 
 
 def yearly_experience(features: DataFrame) -> DataFrame:
